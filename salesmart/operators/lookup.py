@@ -1,0 +1,34 @@
+"""Lookups of attributes in dimension tables."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Above this many rows a dimension is joined by shuffling both sides.
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_lookup(df: DataFrame, dim: DataFrame, left_key: str, right_key: str,
+                     how: str = "left", max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Join ``dim`` on ``left_key = right_key``, broadcasting it only when small.
+
+    The dimension's row count is measured first; below ``max_rows`` it is
+    shipped to every task, otherwise the join falls back to a shuffle join that
+    the adaptive planner may still convert at run time.
+    """
+    small = dim.count() <= max_rows
+    right = F.broadcast(dim) if small else dim
+    return df.join(right, df[left_key] == right[right_key], how)
+
+
+def lookup(df: DataFrame, dim: DataFrame, left_key: str, right_key: str,
+           how: str = "left") -> DataFrame:
+    """Plain equi-join; adaptive execution broadcasts ``dim`` if it measures small."""
+    return df.join(dim, df[left_key] == dim[right_key], how)
+
+
+def select_prefixed(dim: DataFrame, cols: Sequence[str], prefix: str) -> DataFrame:
+    return dim.select(*[F.col(c).alias(prefix + c) for c in cols])
