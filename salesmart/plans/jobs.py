@@ -10,9 +10,11 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..operators.profile import column_profile
 from ..sources.records import read_person_records, read_store_records
 from ..sources.tables import ExportTables
-from . import clean, marts, model
+from ..streaming import events as ev
+from . import analytics, audits, clean, marts, model, recommend
 
 
 class SalesModel:
@@ -96,6 +98,21 @@ class SalesModel:
     def fact(self) -> DataFrame:
         return model.fact_order_lines(self.lines, self.orders)
 
+    @cached_property
+    def latest_orders(self) -> DataFrame:
+        return analytics.latest_order_revision(self.raw("sales_order_header"))
+
+    @cached_property
+    def events(self) -> DataFrame:
+        return self.raw("interaction_events")
+
+    def dims(self) -> dict[str, DataFrame]:
+        return {"dim_customer": self.dim_customer, "dim_date": self.dim_date, "dim_product": self.dim_product,
+                "dim_territory": self.dim_territory, "dim_salesperson": self.dim_salesperson}
+
+    def trending(self, as_of="2025-07-01 00:00:00") -> DataFrame:
+        return analytics.trending_products(self.fact, self.reviews, self.raw("cart_item"), self.dim_product, as_of)
+
 
 def clean_orders(spark, root):
     return SalesModel(spark, root).orders
@@ -200,3 +217,222 @@ def salesperson_performance(spark, root):
 def customer_value(spark, root):
     m = SalesModel(spark, root)
     return marts.customer_value(m.fact, m.dim_customer, m.dim_territory)
+
+
+def latest_order_revision(spark, root):
+    return SalesModel(spark, root).latest_orders
+
+
+def order_fulfilment_lag(spark, root):
+    return analytics.order_fulfilment_lag(SalesModel(spark, root).latest_orders)
+
+
+def header_amounts_monthly(spark, root):
+    return analytics.header_amounts_monthly(SalesModel(spark, root).latest_orders)
+
+
+def order_total_reconciliation(spark, root):
+    m = SalesModel(spark, root)
+    return analytics.order_total_reconciliation(m.latest_orders, m.lines)
+
+
+def late_arriving_lines(spark, root):
+    m = SalesModel(spark, root)
+    lines = clean.clean_order_lines(m.raw("sales_order_detail"), extra=("export_file",))
+    return analytics.late_arriving_lines(model.fact_order_lines(lines, m.orders, extra=("line_export_date",)))
+
+
+def customer_cohort_retention(spark, root):
+    return analytics.customer_cohort_retention(SalesModel(spark, root).fact)
+
+
+def new_vs_returning_revenue(spark, root):
+    return analytics.new_vs_returning_revenue(SalesModel(spark, root).fact)
+
+
+def territory_year_over_year(spark, root):
+    return analytics.territory_year_over_year(SalesModel(spark, root).fact)
+
+
+def salesperson_monthly_rank(spark, root):
+    return analytics.salesperson_monthly_rank(SalesModel(spark, root).fact)
+
+
+def top_customers_per_territory(spark, root):
+    return analytics.top_customers_per_territory(SalesModel(spark, root).fact)
+
+
+def channel_monthly_mix(spark, root):
+    return analytics.channel_monthly_mix(SalesModel(spark, root).fact)
+
+
+def approx_monthly_active_customers(spark, root):
+    return analytics.approx_monthly_active_customers(SalesModel(spark, root).fact)
+
+
+def order_value_percentiles(spark, root):
+    return analytics.order_value_percentiles(SalesModel(spark, root).fact)
+
+
+def category_revenue_trend(spark, root):
+    m = SalesModel(spark, root)
+    return analytics.category_revenue_trend(m.fact, m.dim_product)
+
+
+def territory_aov_trend(spark, root):
+    m = SalesModel(spark, root)
+    return analytics.territory_aov_trend(m.fact, m.dim_customer)
+
+
+def daily_sales_summary(spark, root):
+    m = SalesModel(spark, root)
+    return analytics.daily_sales_summary(m.fact, m.dim_product, m.dim_customer)
+
+
+def price_realization(spark, root):
+    m = SalesModel(spark, root)
+    return analytics.price_realization(m.fact, m.dim_product)
+
+
+def promotion_impact(spark, root):
+    return analytics.promotion_impact(SalesModel(spark, root).fact)
+
+
+def top_products(spark, root):
+    m = SalesModel(spark, root)
+    return analytics.top_products(m.fact, m.dim_product)
+
+
+def product_performance(spark, root):
+    m = SalesModel(spark, root)
+    return analytics.product_performance(m.fact, m.reviews, m.dim_product)
+
+
+def offer_products(spark, root):
+    m = SalesModel(spark, root)
+    return analytics.offer_products(m.lines, m.dim_product)
+
+
+def online_orders(spark, root):
+    m = SalesModel(spark, root)
+    return analytics.online_orders(m.orders, m.lines)
+
+
+def cart_item_details(spark, root):
+    m = SalesModel(spark, root)
+    return analytics.cart_item_details(m.raw("cart_item"), m.dim_product)
+
+
+def review_ratings(spark, root):
+    m = SalesModel(spark, root)
+    return analytics.review_ratings(m.reviews, m.dim_product)
+
+
+def lowest_rated_products(spark, root):
+    m = SalesModel(spark, root)
+    return analytics.lowest_rated_products(m.reviews, m.dim_product)
+
+
+def product_price_changes(spark, root):
+    return analytics.product_price_changes(SalesModel(spark, root).product_history)
+
+
+def product_as_of(spark, root, at="2025-03-15 00:00:00"):
+    return analytics.product_as_of(SalesModel(spark, root).product_history, at)
+
+
+def snapshot_change_log(spark, root):
+    return analytics.snapshot_change_log(SalesModel(spark, root).products)
+
+
+def sales_at_historical_attributes(spark, root):
+    m = SalesModel(spark, root)
+    return analytics.sales_at_historical_attributes(m.fact, m.product_history)
+
+
+def customer_rfm(spark, root, as_of="2025-07-01"):
+    return analytics.customer_rfm(SalesModel(spark, root).fact, as_of)
+
+
+def approx_customer_rfm(spark, root, as_of="2025-07-01"):
+    return analytics.customer_rfm(SalesModel(spark, root).fact, as_of, exact=False)
+
+
+def rfm_segment_share(spark, root):
+    return analytics.rfm_segment_share(customer_rfm(spark, root))
+
+
+def customer_segment_transitions(spark, root):
+    return analytics.customer_segment_transitions(SalesModel(spark, root).fact)
+
+
+def trending_products(spark, root, as_of="2025-07-01 00:00:00"):
+    return SalesModel(spark, root).trending(as_of)
+
+
+def trending_comparison(spark, root):
+    return analytics.trending_comparison(SalesModel(spark, root).trending())
+
+
+def raw_column_profile(spark, root):
+    m = SalesModel(spark, root)
+    return column_profile(m.raw("sales_order_header"), "sales_order_header").unionByName(
+        column_profile(m.raw("sales_order_detail"), "sales_order_detail"))
+
+
+def rule_audit(spark, root):
+    m = SalesModel(spark, root)
+    return audits.rule_audit(m.dims(), m.fact)
+
+
+def primary_key_audit(spark, root):
+    m = SalesModel(spark, root)
+    return audits.primary_key_audit({**m.dims(), "fact_order_lines": m.fact})
+
+
+def foreign_key_audit(spark, root):
+    m = SalesModel(spark, root)
+    return audits.foreign_key_audit(m.dims(), m.fact)
+
+
+def copurchase_pairs(spark, root):
+    return recommend.copurchase_pairs(SalesModel(spark, root).fact)
+
+
+def recommend_products(spark, root):
+    m = SalesModel(spark, root)
+    return recommend.recommend_products(m.fact, m.dim_customer, m.trending())
+
+
+def learned_recommendations(spark, root):
+    m = SalesModel(spark, root)
+    picks, _ = recommend.learned_recommendations(m.events, m.fact)
+    return picks
+
+
+def interaction_features(spark, root):
+    return ev.interaction_features(SalesModel(spark, root).events)
+
+
+def deduplicate_events(spark, root):
+    return ev.first_arrivals(SalesModel(spark, root).events)
+
+
+def late_event_report(spark, root):
+    return ev.late_events(ev.first_arrivals(SalesModel(spark, root).events))
+
+
+def latest_customer_features(spark, root):
+    return ev.latest_features(ev.interaction_features(SalesModel(spark, root).events))
+
+
+def point_in_time_features(spark, root):
+    return ev.point_in_time_features(SalesModel(spark, root).events)
+
+
+def interaction_conversion(spark, root):
+    return ev.interaction_conversion(SalesModel(spark, root).events)
+
+
+def approx_product_reach(spark, root):
+    return ev.approx_product_reach(SalesModel(spark, root).events)

@@ -1,0 +1,12 @@
+"""DuckDB SQL stating what some queries return, used to check the Spark jobs.
+
+Each statement reads the raw tables as views named after them and spells
+out the typing rules and the query's semantics independently of the Spark
+code.
+"""
+
+from __future__ import annotations
+
+
+def all_queries() -> dict[str, str]:
+    return {}
