@@ -436,3 +436,15 @@ def interaction_conversion(spark, root):
 
 def approx_product_reach(spark, root):
     return ev.approx_product_reach(SalesModel(spark, root).events)
+
+
+def ingest_raw_exports(spark, root, ingested_at="2025-07-01 00:00:00"):
+    from ..session import new_run_dir
+    from . import warehouse
+    return warehouse.ingest_raw_exports(spark, root, new_run_dir(spark, "warehouse"), ingested_at)
+
+
+def refresh_warehouse(spark, root, ingested_at="2025-07-01 00:00:00"):
+    from ..session import new_run_dir
+    from . import warehouse
+    return warehouse.refresh_warehouse(spark, root, new_run_dir(spark, "warehouse"), ingested_at)
