@@ -1,12 +1,224 @@
 """DuckDB SQL stating what some queries return, used to check the Spark jobs.
 
-Each statement reads the raw tables as views named after them and spells
-out the typing rules and the query's semantics independently of the Spark
-code.
+The statements read the raw tables as views named after them.  They spell out
+the typing rules and each query's semantics independently of the Spark code;
+shared steps (typing, the fact) are common table expressions composed below.
 """
 
 from __future__ import annotations
 
+from pathlib import Path
+
+SQL_DIR = Path(__file__).with_name("sql")
+
+
+def _ts(x: str) -> str:
+    return (f"CASE WHEN regexp_full_match({x}, '\\d{{4}}-\\d{{2}}-\\d{{2}}( \\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d{{3}})?)?') "
+            f"THEN try_strptime({x}, ['%Y-%m-%d %H:%M:%S.%g', '%Y-%m-%d %H:%M:%S', '%Y-%m-%d']) END")
+
+
+def _int(x: str, t: str = "INTEGER") -> str:
+    return f"CASE WHEN regexp_full_match(trim({x}), '[+-]?[0-9]+') THEN TRY_CAST(trim({x}) AS {t}) END"
+
+
+def _money(x: str) -> str:
+    return (f"CASE WHEN regexp_full_match(trim({x}), '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)') "
+            f"THEN TRY_CAST(trim({x}) AS DECIMAL(19,4)) END")
+
+
+def _flag(x: str) -> str:
+    return f"CASE WHEN {x} IN ('1','true','TRUE') THEN true WHEN {x} IN ('0','false','FALSE') THEN false END"
+
+
+TYPED_ORDERS_SQL = f"""
+SELECT sales_order_id, {_int('revision_number')} AS revision_number, {_ts('order_date')} AS order_date,
+       {_ts('due_date')} AS due_date, {_ts('ship_date')} AS ship_date, {_int('status')} AS status,
+       {_flag('online_order_flag')} AS online_order_flag, sales_order_number, purchase_order_number, account_number,
+       customer_id, sales_person_id, territory_id, bill_to_address_id, ship_to_address_id, ship_method_id,
+       credit_card_id, credit_card_approval_code, currency_rate_id, {_money('sub_total')} AS sub_total,
+       {_money('tax_amt')} AS tax_amt, {_money('freight')} AS freight, {_money('total_due')} AS total_due, comment,
+       {_ts('modified_date')} AS modified_date, export_file
+FROM sales_order_header"""
+
+CLEAN_ORDERS_SQL = f"""
+SELECT * EXCLUDE (modified_date, export_file) FROM ({TYPED_ORDERS_SQL})
+WHERE sales_order_id IS NOT NULL AND customer_id IS NOT NULL AND order_date IS NOT NULL"""
+
+TYPED_LINES_SQL = f"""
+SELECT sales_order_id, sales_order_detail_id, carrier_tracking_number, {_int('order_qty')} AS order_qty, product_id,
+       special_offer_id, {_money('unit_price')} AS unit_price, {_money('unit_price_discount')} AS unit_price_discount,
+       {_money('line_total')} AS line_total
+FROM sales_order_detail"""
+
+CLEAN_ORDER_LINES_SQL = f"""
+SELECT * FROM ({TYPED_LINES_SQL})
+WHERE sales_order_id IS NOT NULL AND sales_order_detail_id IS NOT NULL AND order_qty IS NOT NULL
+  AND product_id IS NOT NULL AND unit_price IS NOT NULL"""
+
+CLEAN_CUSTOMERS_SQL = """
+SELECT customer_id, person_id, store_id, territory_id, account_number,
+       CAST(regexp_extract(export_file, '(\\d{4}-\\d{2}-\\d{2})', 1) AS DATE) AS export_date
+FROM customer_export WHERE customer_id IS NOT NULL AND (person_id IS NOT NULL OR store_id IS NOT NULL)"""
+
+CLEAN_TERRITORIES_SQL = f"""
+SELECT * FROM (
+  SELECT {_int('territory_id', 'BIGINT')} AS territory_id, name AS territory_name, country_region_code,
+         territory_group, {_money('sales_ytd')} AS sales_ytd, {_money('sales_last_year')} AS sales_last_year,
+         {_money('cost_ytd')} AS cost_ytd, {_money('cost_last_year')} AS cost_last_year,
+         {_ts('modified_date')} AS modified_date
+  FROM sales_territory)
+WHERE territory_id IS NOT NULL AND territory_name IS NOT NULL"""
+
+READ_STORE_RECORDS_SQL = """
+WITH p AS (SELECT export_file, string_split(regexp_replace(value, '&\\|$', ''), '+|') AS f FROM store_lines)
+SELECT export_file, f[1] AS store_id, f[2] AS store_name, f[3] AS sales_person_id, f[4] AS demographics,
+       f[5] AS row_guid, f[6] AS modified_date FROM p"""
+
+FACT_SQL = f"""
+SELECT CAST(l.sales_order_id AS VARCHAR) || '-' || CAST(l.sales_order_detail_id AS VARCHAR) AS sales_order_line_key,
+       l.sales_order_id, l.sales_order_detail_id, o.sales_order_number, o.purchase_order_number,
+       CAST(strftime(o.order_date, '%Y%m%d') AS INTEGER) AS order_date_key,
+       CAST(strftime(o.due_date, '%Y%m%d') AS INTEGER) AS due_date_key,
+       CAST(strftime(o.ship_date, '%Y%m%d') AS INTEGER) AS ship_date_key,
+       o.customer_id AS customer_key, l.product_id AS product_key, o.territory_id AS territory_key,
+       o.sales_person_id AS salesperson_key, l.special_offer_id, o.status AS order_status, o.online_order_flag,
+       l.order_qty, l.unit_price, l.unit_price_discount,
+       CAST(l.order_qty * l.unit_price AS DECIMAL(19,4)) AS gross_sales_amount,
+       CAST(round(round(CAST(l.order_qty * l.unit_price AS DECIMAL(19,4)) * l.unit_price_discount, 7), 4)
+            AS DECIMAL(19,4)) AS discount_amount,
+       l.line_total AS net_sales_amount
+FROM ({CLEAN_ORDER_LINES_SQL}) l JOIN ({CLEAN_ORDERS_SQL}) o ON l.sales_order_id = o.sales_order_id"""
+
+
+def _with_fact(body: str) -> str:
+    return f"WITH fact AS ({FACT_SQL}),\n fm AS (SELECT *, make_date(order_date_key // 10000, " \
+           f"(order_date_key // 100) % 100, 1) AS month_start_date FROM fact)\n{body}"
+
+
+def _aov(net: str, n: str) -> str:
+    """Half-up rounding of net / n to 4 places, exactly, via integers."""
+    u = f"CAST({net} * 10000 AS HUGEINT)"
+    return (f"CAST(CASE WHEN {net} IS NULL OR {n} = 0 THEN NULL WHEN {u} >= 0 "
+            f"THEN (2 * {u} + {n}) // (2 * {n}) ELSE -((2 * (-{u}) + {n}) // (2 * {n})) END "
+            f"AS DECIMAL(38,0)) / 10000")
+
+
+MONTHLY_REVENUE_SQL = _with_fact("""
+SELECT CAST(year(month_start_date) AS INTEGER) AS year_number, CAST(month(month_start_date) AS INTEGER) AS month_number,
+       monthname(month_start_date) AS month_name, month_start_date,
+       count(DISTINCT sales_order_id) AS order_count, CAST(sum(order_qty) AS BIGINT) AS total_order_qty,
+       CAST(sum(gross_sales_amount) AS DECIMAL(29,4)) AS gross_revenue,
+       CAST(sum(discount_amount) AS DECIMAL(29,4)) AS discount_amount,
+       CAST(sum(net_sales_amount) AS DECIMAL(29,4)) AS net_revenue
+FROM fm GROUP BY month_start_date""")
+
+MONTHLY_TERRITORY_SALES_SQL = _with_fact(f"""
+, t AS ({CLEAN_TERRITORIES_SQL}),
+agg AS (
+  SELECT fm.month_start_date, t.territory_id AS territory_key, t.territory_name, t.country_region_code,
+         t.territory_group, count(DISTINCT fm.sales_order_id) AS order_count,
+         count(DISTINCT fm.customer_key) AS customer_count, CAST(sum(fm.order_qty) AS BIGINT) AS total_order_qty,
+         CAST(sum(fm.gross_sales_amount) AS DECIMAL(29,4)) AS gross_revenue,
+         CAST(sum(fm.discount_amount) AS DECIMAL(29,4)) AS discount_amount,
+         CAST(sum(fm.net_sales_amount) AS DECIMAL(29,4)) AS net_revenue
+  FROM fm LEFT JOIN t ON fm.territory_key = t.territory_id
+  GROUP BY ALL)
+SELECT CAST(year(month_start_date) AS INTEGER) AS year_number, CAST(month(month_start_date) AS INTEGER) AS month_number,
+       monthname(month_start_date) AS month_name, month_start_date, territory_key, territory_name,
+       country_region_code, territory_group, order_count, customer_count, total_order_qty, gross_revenue,
+       discount_amount, net_revenue, CAST({_aov('net_revenue', 'order_count')} AS DECIMAL(19,4)) AS avg_order_value
+FROM agg""").replace("\n, t AS", ",\n t AS")
+
+DIM_DATE_SQL = f"""
+WITH d AS (
+  SELECT DISTINCT CAST(x AS DATE) AS d FROM ({CLEAN_ORDERS_SQL}) o,
+  LATERAL (SELECT unnest([o.order_date, o.due_date, o.ship_date]) AS x) WHERE x IS NOT NULL)
+SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_key, d AS calendar_date, CAST(year(d) AS INTEGER) AS year_number,
+       CAST(quarter(d) AS INTEGER) AS quarter_number, CAST(month(d) AS INTEGER) AS month_number,
+       monthname(d) AS month_name, CAST(weekofyear(d) AS INTEGER) AS week_of_year,
+       CAST(day(d) AS INTEGER) AS day_of_month, CAST(dayofweek(d) + 1 AS INTEGER) AS day_of_week_number,
+       dayname(d) AS day_of_week_name, CAST(date_trunc('month', d) AS DATE) AS month_start_date,
+       CAST(last_day(d) AS DATE) AS month_end_date, d = last_day(d) AS is_month_end,
+       dayofweek(d) IN (0, 6) AS is_weekend
+FROM d"""
+
+CHANNEL_MONTHLY_MIX_SQL = _with_fact("""
+, per AS (
+  SELECT month_start_date, CASE WHEN online_order_flag THEN 'online' WHEN NOT online_order_flag THEN 'offline'
+         ELSE 'unknown' END AS channel, count(DISTINCT sales_order_id) AS order_count,
+         CAST(sum(net_sales_amount) AS DECIMAL(29,4)) AS net_revenue
+  FROM fm GROUP BY ALL)
+SELECT *, CAST(net_revenue AS DOUBLE) / NULLIF(CAST(sum(net_revenue) OVER (PARTITION BY month_start_date) AS DOUBLE), 0)
+       AS net_share FROM per""").replace("\n, per AS", ",\n per AS")
+
+TOP_CUSTOMERS_PER_TERRITORY_SQL = _with_fact("""
+, per AS (
+  SELECT territory_key, customer_key, CAST(sum(net_sales_amount) AS DECIMAL(29,4)) AS net_revenue
+  FROM fm WHERE customer_key IS NOT NULL GROUP BY ALL),
+ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY territory_key ORDER BY net_revenue DESC NULLS LAST, customer_key)
+         AS INTEGER) AS position FROM per)
+SELECT territory_key, position, customer_key, net_revenue FROM ranked WHERE position <= 10""").replace(
+    "\n, per AS", ",\n per AS")
+
+COPURCHASE_PAIRS_SQL = _with_fact("""
+, op AS (SELECT DISTINCT sales_order_id, product_key FROM fact WHERE product_key IS NOT NULL)
+SELECT a.product_key AS product_a, b.product_key AS product_b, count(*) AS order_count
+FROM op a JOIN op b ON a.sales_order_id = b.sales_order_id AND a.product_key < b.product_key
+GROUP BY ALL HAVING count(*) >= 2""").replace("\n, op AS", ",\n op AS")
+
+QUARANTINE_REJECTED_ROWS_SQL = f"""
+SELECT 'order' AS entity, sales_order_id AS record_id,
+       list_sort(list_filter([CASE WHEN sales_order_id IS NULL THEN 'order_id_not_null' END,
+                              CASE WHEN customer_id IS NULL THEN 'customer_id_not_null' END,
+                              CASE WHEN order_date IS NULL THEN 'order_date_not_null' END], lambda x: x IS NOT NULL))
+         AS failed_rules
+FROM ({TYPED_ORDERS_SQL}) WHERE sales_order_id IS NULL OR customer_id IS NULL OR order_date IS NULL
+UNION ALL
+SELECT 'line', sales_order_detail_id,
+       list_sort(list_filter([CASE WHEN sales_order_id IS NULL THEN 'order_id_not_null' END,
+                              CASE WHEN sales_order_detail_id IS NULL THEN 'line_id_not_null' END,
+                              CASE WHEN order_qty IS NULL THEN 'quantity_not_null' END,
+                              CASE WHEN product_id IS NULL THEN 'product_id_not_null' END,
+                              CASE WHEN unit_price IS NULL THEN 'unit_price_not_null' END], lambda x: x IS NOT NULL))
+FROM ({TYPED_LINES_SQL}) WHERE sales_order_id IS NULL OR sales_order_detail_id IS NULL OR order_qty IS NULL
+  OR product_id IS NULL OR unit_price IS NULL"""
+
+PROMOTION_IMPACT_SQL = _with_fact("""
+, per AS (
+  SELECT special_offer_id, count(DISTINCT sales_order_id) AS order_count, count(*) AS line_count,
+         CAST(sum(order_qty) AS BIGINT) AS units, CAST(sum(gross_sales_amount) AS DECIMAL(29,4)) AS gross_revenue,
+         CAST(sum(discount_amount) AS DECIMAL(29,4)) AS discount_amount,
+         CAST(sum(net_sales_amount) AS DECIMAL(29,4)) AS net_revenue,
+         avg(CAST(unit_price_discount AS DOUBLE)) AS avg_discount_rate
+  FROM fact GROUP BY ALL)
+SELECT *, CAST(net_revenue AS DOUBLE) / NULLIF(order_count, 0) AS net_per_order,
+       CAST(net_revenue AS DOUBLE) / NULLIF(CAST(sum(net_revenue) OVER () AS DOUBLE), 0) AS net_share
+FROM per""").replace("\n, per AS", ",\n per AS")
+
+ONLINE_ORDERS_SQL = f"""
+SELECT l.sales_order_id, l.sales_order_detail_id, o.order_date, o.customer_id, o.territory_id, o.status,
+       l.product_id, l.special_offer_id, l.order_qty, l.unit_price, l.unit_price_discount, l.line_total
+FROM ({CLEAN_ORDER_LINES_SQL}) l JOIN ({CLEAN_ORDERS_SQL}) o ON l.sales_order_id = o.sales_order_id
+WHERE o.online_order_flag"""
+
 
 def all_queries() -> dict[str, str]:
-    return {}
+    """Query name to DuckDB SQL, for the queries whose answer SQL can state exactly."""
+    return {
+        "clean_orders": CLEAN_ORDERS_SQL,
+        "clean_order_lines": CLEAN_ORDER_LINES_SQL,
+        "clean_customers": CLEAN_CUSTOMERS_SQL,
+        "clean_territories": CLEAN_TERRITORIES_SQL,
+        "read_store_records": READ_STORE_RECORDS_SQL,
+        "fact_order_lines": FACT_SQL,
+        "dim_date": DIM_DATE_SQL,
+        "monthly_revenue": MONTHLY_REVENUE_SQL,
+        "monthly_territory_sales": MONTHLY_TERRITORY_SALES_SQL,
+        "channel_monthly_mix": CHANNEL_MONTHLY_MIX_SQL,
+        "top_customers_per_territory": TOP_CUSTOMERS_PER_TERRITORY_SQL,
+        "copurchase_pairs": COPURCHASE_PAIRS_SQL,
+        "quarantine_rejected_rows": QUARANTINE_REJECTED_ROWS_SQL,
+        "promotion_impact": PROMOTION_IMPACT_SQL,
+        "online_orders": ONLINE_ORDERS_SQL,
+    }
