@@ -16,6 +16,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import shared_dir
+
 Order = tuple[str, bool]  # (column, descending)
 
 
@@ -29,7 +31,7 @@ def _bucket_count(df: DataFrame) -> int:
 
 
 def global_dense_rank(df: DataFrame, order: Sequence[Order], rank_col: str,
-                      buckets: int | None = None) -> DataFrame:
+                      buckets: int | None = None, cut_lineage: bool = True) -> DataFrame:
     """``df`` plus the dense rank of each row over all rows in ``order``.
 
     NULLs sort last; rows tie only when every ordering column is equal.
@@ -37,6 +39,11 @@ def global_dense_rank(df: DataFrame, order: Sequence[Order], rank_col: str,
     names = [n for n, _ in order]
     lead, lead_desc = order[0]
     buckets = buckets or _bucket_count(df)
+    if cut_lineage:
+        # The input is read twice (cut points, then ranks); materialise it once
+        # in the shared checkpoint folder instead of recomputing its plan.
+        shared_dir(df.sparkSession)
+        df = df.checkpoint(eager=True)
     keys = df.select(*names).distinct()
 
     lead_num = F.col(lead).cast("double")

@@ -542,3 +542,22 @@ def trending_comparison(trending: DataFrame) -> DataFrame:
     both = w7.join(w30, "product_id", "full_outer")
     return both.select("product_id", F.coalesce("_n7", "_n30").alias("product_name"), "interactions_7d",
                        "rank_7d", "interactions_30d", "rank_30d")
+
+
+def customer_geography(customers: DataFrame, persons: DataFrame, territories: DataFrame) -> DataFrame:
+    """Current customers with their person (latest export) and territory.
+
+    The exports carry no address or state tables, so location stops at the
+    territory, its country or region code and its group.
+    """
+    latest = persons.agg(F.max("export_date").alias("export_date"))
+    p = persons.join(latest, "export_date").select(
+        c("business_entity_id").alias("_pid"), "person_type", "email_promotion")
+    p = p.dropDuplicates(["_pid"])
+    t = territories.select(c("territory_key").alias("_tk"), "territory_name", "country_region_code",
+                           "territory_group").dropDuplicates(["_tk"])
+    joined = (customers.join(p, c("person_id") == c("_pid"), "left")
+              .join(t, c("territory_id") == c("_tk"), "left"))
+    return joined.select("customer_id", "customer_type", "customer_name", "person_id", "person_name", "person_type",
+                         "store_id", "store_name", "territory_id", "territory_name", "country_region_code",
+                         "territory_group")

@@ -448,3 +448,18 @@ def refresh_warehouse(spark, root, ingested_at="2025-07-01 00:00:00"):
     from ..session import new_run_dir
     from . import warehouse
     return warehouse.refresh_warehouse(spark, root, new_run_dir(spark, "warehouse"), ingested_at)
+
+
+def customer_geography(spark, root):
+    m = SalesModel(spark, root)
+    return analytics.customer_geography(m.dim_customer, m.persons, m.dim_territory)
+
+
+def feature_versions(spark, root, version="v1", reference_time="2025-07-01 00:00:00", rfm_as_of="2025-07-01"):
+    from ..session import new_run_dir
+    from . import feature_store
+    m = SalesModel(spark, root)
+    interaction = ev.interaction_features(m.events)
+    rfm = analytics.customer_rfm(m.fact, rfm_as_of)
+    return feature_store.feature_versions(spark, interaction, rfm, new_run_dir(spark, "features"), version,
+                                          reference_time, rfm_as_of)
