@@ -21,7 +21,7 @@ def column_profile(df: DataFrame, table_name: str) -> DataFrame:
         col = F.col(name)
         aggs.append(F.count_if(col.isNull()).alias(f"n{i}"))
         if isinstance(df.schema[name].dataType, StringType):
-            aggs.append(F.count_if(col.isNotNull() & (F.trim(col) == "")).alias(f"b{i}"))
+            aggs.append(F.count_if(col.isNotNull() & col.rlike(r"^\s*$")).alias(f"b{i}"))
         else:
             aggs.append(F.lit(0).cast("bigint").alias(f"b{i}"))
     counts = df.agg(*aggs).select(F.inline(F.array(*[

@@ -70,10 +70,19 @@ def customer_history(snapshots: DataFrame) -> DataFrame:
                                   keys=["customer_id"], at="export_date")
 
 
+def product_versions(products: DataFrame) -> DataFrame:
+    """Type 2 versions of every cleaned product column; ``modified_date`` is untracked.
+
+    Every cleaned column is compared, including stock levels and unit codes
+    that the published history does not show, so two consecutive versions may
+    look alike in ``product_history``.
+    """
+    return history_from_snapshots(products, keys=["product_id"], at="export_date", untracked=["modified_date"])
+
+
 def product_history(products: DataFrame) -> DataFrame:
     """Type 2 product history; a change of ``modified_date`` alone opens no version."""
-    return history_from_snapshots(products.select("export_date", *PRODUCT_HISTORY_COLUMNS),
-                                  keys=["product_id"], at="export_date", untracked=["modified_date"])
+    return product_versions(products).select(*PRODUCT_HISTORY_COLUMNS, "valid_from", "valid_to")
 
 
 def dim_customer(history: DataFrame) -> DataFrame:

@@ -146,8 +146,8 @@ def refresh_warehouse(spark: SparkSession, source_root: str, warehouse_root: str
                                                    "star", "customer_snapshot"))
     snap_cols = snapshots.select("export_date", *model.SNAPSHOT_COLUMNS)
     c_hist = keep("customer_history", wh.refresh_history("customer", snap_cols, "customer_id"))
-    p_hist = keep("product_history", wh.refresh_history(
-        "product", products.select("export_date", *model.PRODUCT_HISTORY_COLUMNS), "product_id", ("modified_date",)))
+    p_versions = wh.refresh_history("product", products, "product_id", ("modified_date",))
+    p_hist = keep("product_history", p_versions.select(*model.PRODUCT_HISTORY_COLUMNS, "valid_from", "valid_to"))
 
     dims = {
         "dim_customer": model.dim_customer(c_hist),
