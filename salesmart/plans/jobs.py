@@ -110,6 +110,17 @@ class SalesModel:
         return {"dim_customer": self.dim_customer, "dim_date": self.dim_date, "dim_product": self.dim_product,
                 "dim_territory": self.dim_territory, "dim_salesperson": self.dim_salesperson}
 
+    def register_views(self, prefix: str = "") -> list[str]:
+        """Name every layer as a temporary view, so it can be queried with SQL."""
+        layers = ("orders", "lines", "customers", "persons", "stores", "territories", "products", "reviews",
+                  "snapshots", "customer_history", "product_history", "dim_customer", "dim_product", "dim_date",
+                  "dim_territory", "dim_salesperson", "fact")
+        names = []
+        for layer in layers:
+            getattr(self, layer).createOrReplaceTempView(prefix + layer)
+            names.append(prefix + layer)
+        return names
+
     def trending(self, as_of="2025-07-01 00:00:00") -> DataFrame:
         return analytics.trending_products(self.fact, self.reviews, self.raw("cart_item"), self.dim_product, as_of)
 

@@ -13,6 +13,7 @@ from ..functions.calendar import calendar_attributes, date_key
 from ..functions.labels import PRODUCT_CLASS_NAMES, PRODUCT_LINE_NAMES, STYLE_NAMES, decode, full_name
 from ..functions.parsing import export_date
 from ..operators.history import current_rows, history_from_snapshots
+from ..operators.shaping import enforce_schema
 
 c = F.col
 
@@ -151,6 +152,15 @@ def dim_salesperson(orders: DataFrame, persons: DataFrame) -> DataFrame:
     )
 
 
+FACT_DDL = (
+    "sales_order_line_key string, sales_order_id bigint, sales_order_detail_id bigint, "
+    "sales_order_number string, purchase_order_number string, order_date_key int, due_date_key int, "
+    "ship_date_key int, customer_key bigint, product_key bigint, territory_key bigint, salesperson_key bigint, "
+    "special_offer_id bigint, order_status int, online_order_flag boolean, order_qty int, "
+    "unit_price decimal(19,4), unit_price_discount decimal(19,4), gross_sales_amount decimal(19,4), "
+    "discount_amount decimal(19,4), net_sales_amount decimal(19,4)"
+)
+
 FACT_COLUMNS = (
     "sales_order_line_key", "sales_order_id", "sales_order_detail_id", "sales_order_number",
     "purchase_order_number", "order_date_key", "due_date_key", "ship_date_key", "customer_key",
@@ -196,11 +206,14 @@ def fact_order_lines(lines: DataFrame, orders: DataFrame, extra: tuple[str, ...]
         discount_amount(gross, c("unit_price_discount")).alias("discount_amount"),
         c("line_total").alias("net_sales_amount"),
     ]
+    ddl = FACT_DDL
     if "order_date" in extra:
         cols.append(F.to_date("order_date").alias("order_date"))
+        ddl += ", order_date date"
     if "line_export_date" in extra:
         cols.append(export_date(c("export_file")).alias("line_export_date"))
-    return joined.select(*cols)
+        ddl += ", line_export_date date"
+    return enforce_schema(joined.select(*cols), ddl)
 
 
 def order_month(key_col: str = "order_date_key") -> F.Column:

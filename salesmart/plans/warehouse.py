@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.history import apply_snapshot, history_from_snapshots
-from ..sources.lineage import INGESTED_AT, SOURCE_FILE
+from ..sources.lineage import INGESTED_AT, SOURCE_FILE, with_lineage
 from ..sources.tables import WAREHOUSE_SOURCES, ExportTables
 from ..session import use_utc
 from . import audits, clean, marts, model
@@ -42,8 +42,8 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def land_source(spark: SparkSession, df: DataFrame, raw_path: str, ingested_at) -> int:
     """Append the rows of source files not yet landed in ``raw_path``; return its row count."""
     source = c("export_file") if "export_file" in df.columns else c("_metadata.file_path")
-    text = df.select(*[c(x).cast("string").alias(x) for x in df.columns],
-                     F.lit(ingested_at).cast("timestamp").alias(INGESTED_AT), source.alias(SOURCE_FILE))
+    stamped = with_lineage(df, source, ingested_at)
+    text = stamped.select(*[c(x).cast("string").alias(x) for x in df.columns], INGESTED_AT, SOURCE_FILE)
     if _exists(spark, raw_path):
         landed = spark.read.parquet(raw_path).select(SOURCE_FILE).distinct()
         text = text.join(landed, SOURCE_FILE, "left_anti")

@@ -94,3 +94,11 @@ def read_terminated(spark: SparkSession, path: str, names: Sequence[str],
     """Records with a multi-character separator and end marker, one per line."""
     lines = spark.read.text(path).withColumn(SOURCE_FILE, F.col("_metadata.file_path"))
     return lines.select(*split_record(F.col("value"), names, sep, end), F.col(SOURCE_FILE))
+
+
+def read_inferred(spark: SparkSession, path: str) -> DataFrame:
+    """A delimited file with a header and inferred types, for exploring an export.
+
+    Inference reads the data an extra time; loading jobs pass a schema instead.
+    """
+    return spark.read.csv(path, header=True, inferSchema=True)
