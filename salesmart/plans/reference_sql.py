@@ -203,6 +203,131 @@ FROM ({CLEAN_ORDER_LINES_SQL}) l JOIN ({CLEAN_ORDERS_SQL}) o ON l.sales_order_id
 WHERE o.online_order_flag"""
 
 
+TERRITORY_YEAR_OVER_YEAR_SQL = _with_fact("""
+, y AS (SELECT territory_key, CAST(order_date_key // 10000 AS INTEGER) AS year_number,
+               CAST(sum(net_sales_amount) AS DECIMAL(29,4)) AS net_revenue FROM fact GROUP BY ALL)
+SELECT a.territory_key, a.year_number, a.net_revenue, b.net_revenue AS previous_year_net,
+       CASE WHEN b.net_revenue IS NULL OR b.net_revenue = 0 THEN NULL
+            ELSE CAST(a.net_revenue - b.net_revenue AS DOUBLE) / CAST(b.net_revenue AS DOUBLE) END AS growth
+FROM y a LEFT JOIN y b ON a.territory_key IS NOT DISTINCT FROM b.territory_key AND b.year_number = a.year_number - 1
+""").replace("\n, y AS", ",\n y AS")
+
+NEW_VS_RETURNING_REVENUE_SQL = _with_fact("""
+, per AS (SELECT customer_key, month_start_date, sum(net_sales_amount) AS net FROM fm
+          WHERE customer_key IS NOT NULL GROUP BY ALL),
+f AS (SELECT *, month_start_date = min(month_start_date) OVER (PARTITION BY customer_key) AS is_new FROM per)
+SELECT month_start_date, count(*) FILTER (WHERE is_new) AS new_customers,
+       count(*) FILTER (WHERE NOT is_new) AS returning_customers,
+       CAST(coalesce(sum(net) FILTER (WHERE is_new), 0) AS DECIMAL(29,4)) AS new_net,
+       CAST(coalesce(sum(net) FILTER (WHERE NOT is_new), 0) AS DECIMAL(29,4)) AS returning_net
+FROM f GROUP BY month_start_date""").replace("\n, per AS", ",\n per AS")
+
+CUSTOMER_COHORT_RETENTION_SQL = _with_fact("""
+, act AS (SELECT DISTINCT customer_key, month_start_date FROM fm WHERE customer_key IS NOT NULL),
+c AS (SELECT *, min(month_start_date) OVER (PARTITION BY customer_key) AS cohort_month FROM act),
+o AS (SELECT cohort_month, CAST(date_diff('month', cohort_month, month_start_date) AS INTEGER) AS month_offset,
+             count(*) AS active_customers FROM c GROUP BY ALL),
+s AS (SELECT cohort_month, active_customers AS cohort_size FROM o WHERE month_offset = 0)
+SELECT o.cohort_month, o.month_offset, s.cohort_size, o.active_customers,
+       o.active_customers / s.cohort_size AS retention
+FROM o JOIN s USING (cohort_month)""").replace("\n, act AS", ",\n act AS")
+
+SALESPERSON_MONTHLY_RANK_SQL = _with_fact("""
+, m AS (SELECT month_start_date, salesperson_key, CAST(sum(net_sales_amount) AS DECIMAL(29,4)) AS net_revenue,
+               count(DISTINCT sales_order_id) AS order_count FROM fm WHERE salesperson_key IS NOT NULL GROUP BY ALL)
+SELECT *, CAST(dense_rank() OVER (PARTITION BY month_start_date ORDER BY net_revenue DESC NULLS LAST) AS INTEGER)
+       AS month_rank FROM m""").replace("\n, m AS", ",\n m AS")
+
+CUSTOMER_RFM_SQL = _with_fact("""
+, po AS (SELECT customer_key, sales_order_id, make_date(order_date_key // 10000, (order_date_key // 100) % 100,
+                order_date_key % 100) AS d, sum(net_sales_amount) AS net
+         FROM fact WHERE customer_key IS NOT NULL GROUP BY customer_key, sales_order_id, order_date_key),
+m AS (SELECT customer_key, CAST(date_diff('day', max(d), DATE '2025-07-01') AS INTEGER) AS recency_days,
+             count(DISTINCT sales_order_id) AS frequency, CAST(sum(net) AS DECIMAL(29,4)) AS monetary
+      FROM po WHERE d < DATE '2025-07-01' GROUP BY customer_key),
+q AS (SELECT quantile_cont(recency_days, [0.2, 0.4, 0.6, 0.8]) AS rc, quantile_cont(frequency, [0.2, 0.4, 0.6, 0.8]) AS fc,
+             quantile_cont(CAST(monetary AS DOUBLE), [0.2, 0.4, 0.6, 0.8]) AS mc FROM m),
+s AS (SELECT m.*, CAST(1 + len(list_filter(q.rc, lambda x: x > recency_days)) AS INTEGER) AS r_score,
+             CAST(1 + len(list_filter(q.fc, lambda x: x < frequency)) AS INTEGER) AS f_score,
+             CAST(CASE WHEN monetary IS NULL THEN 1
+                  ELSE 1 + len(list_filter(q.mc, lambda x: x < CAST(monetary AS DOUBLE))) END AS INTEGER) AS m_score
+      FROM m, q)
+SELECT *, CASE WHEN r_score >= 4 AND f_score >= 4 AND m_score >= 4 THEN 'Champion' WHEN r_score >= 3 THEN 'Loyal'
+               WHEN f_score >= 3 OR m_score >= 3 THEN 'At-Risk' ELSE 'Lost' END AS segment
+FROM s""").replace("\n, po AS", ",\n po AS")
+
+LATEST_ORDER_REVISION_SQL = f"""
+WITH t AS (SELECT * FROM ({TYPED_ORDERS_SQL})
+           WHERE sales_order_id IS NOT NULL AND customer_id IS NOT NULL AND order_date IS NOT NULL),
+r AS (SELECT *, row_number() OVER (PARTITION BY sales_order_id ORDER BY modified_date DESC NULLS LAST,
+             revision_number DESC NULLS LAST, export_file DESC NULLS LAST, status DESC NULLS LAST,
+             order_date DESC NULLS LAST) AS rn FROM t)
+SELECT sales_order_id, revision_number, order_date, due_date, ship_date, status, online_order_flag, customer_id,
+       sales_person_id, territory_id, sub_total, tax_amt, freight, total_due FROM r WHERE rn = 1"""
+
+HEADER_AMOUNTS_MONTHLY_SQL = f"""
+WITH l AS ({LATEST_ORDER_REVISION_SQL})
+SELECT CAST(date_trunc('month', order_date) AS DATE) AS month_start_date, count(*) AS order_count,
+       CAST(sum(sub_total) AS DECIMAL(29,4)) AS sub_total, CAST(sum(tax_amt) AS DECIMAL(29,4)) AS tax_amt,
+       CAST(sum(freight) AS DECIMAL(29,4)) AS freight, CAST(sum(total_due) AS DECIMAL(29,4)) AS total_due,
+       count(*) FILTER (WHERE sub_total IS NULL OR tax_amt IS NULL OR freight IS NULL OR total_due IS NULL)
+         AS null_amount_orders
+FROM l GROUP BY ALL"""
+
+ORDER_FULFILMENT_LAG_SQL = f"""
+WITH l AS ({LATEST_ORDER_REVISION_SQL})
+SELECT CAST(date_trunc('month', order_date) AS DATE) AS month_start_date, territory_id, count(*) AS shipped_orders,
+       avg(date_diff('day', CAST(order_date AS DATE), CAST(ship_date AS DATE))) AS avg_days_to_ship,
+       CAST(max(date_diff('day', CAST(order_date AS DATE), CAST(ship_date AS DATE))) AS INTEGER) AS max_days_to_ship,
+       count(*) FILTER (WHERE ship_date > due_date) AS late_orders
+FROM l WHERE order_date IS NOT NULL AND ship_date IS NOT NULL GROUP BY ALL"""
+
+ORDER_TOTAL_RECONCILIATION_SQL = f"""
+WITH h AS ({LATEST_ORDER_REVISION_SQL}),
+l AS (SELECT sales_order_id, CAST(coalesce(sum(line_total), 0) AS DECIMAL(29,4)) AS lines_total,
+             count(*) FILTER (WHERE line_total IS NULL) AS null_line_totals, count(*) AS line_count
+      FROM (SELECT DISTINCT * FROM ({CLEAN_ORDER_LINES_SQL})) GROUP BY sales_order_id)
+SELECT h.sales_order_id, h.sub_total, l.lines_total, l.null_line_totals, l.line_count,
+       CAST(h.sub_total - l.lines_total AS DECIMAL(30,4)) AS difference
+FROM h JOIN l USING (sales_order_id)
+WHERE h.sub_total IS NULL OR l.null_line_totals > 0 OR h.sub_total <> l.lines_total"""
+
+_EVENTS = """
+first AS (SELECT event_id, arg_min(customer_id, arrived_at) AS customer_id, arg_min(product_id, arrived_at) AS product_id,
+                 arg_min(interaction_type, arrived_at) AS interaction_type,
+                 timezone('UTC', arg_min(event_timestamp, arrived_at)) AS event_timestamp,
+                 timezone('UTC', min(arrived_at)) AS arrived_at
+          FROM interaction_events GROUP BY event_id),
+counted AS (SELECT event_id, customer_id, product_id, lower(trim(interaction_type)) AS interaction_type, event_timestamp
+            FROM first WHERE lower(trim(interaction_type)) IN ('view', 'add_to_cart', 'purchase')
+              AND customer_id IS NOT NULL AND arrived_at <= event_timestamp + INTERVAL 10 MINUTE)"""
+
+DEDUPLICATE_EVENTS_SQL = f"WITH {_EVENTS}\nSELECT * FROM first"
+
+LATE_EVENT_REPORT_SQL = f"""WITH {_EVENTS}
+SELECT event_id, customer_id, product_id, event_timestamp, arrived_at,
+       CAST(floor(epoch(arrived_at) - epoch(event_timestamp)) AS BIGINT) AS delay_seconds
+FROM first WHERE arrived_at > event_timestamp + INTERVAL 10 MINUTE"""
+
+INTERACTION_CONVERSION_SQL = f"""WITH {_EVENTS},
+t AS (SELECT DISTINCT product_id, customer_id, interaction_type FROM counted),
+p AS (SELECT product_id, count(*) FILTER (WHERE interaction_type = 'view') AS viewers,
+             count(*) FILTER (WHERE interaction_type = 'add_to_cart') AS carters,
+             count(*) FILTER (WHERE interaction_type = 'purchase') AS buyers FROM t GROUP BY product_id)
+SELECT *, CASE WHEN viewers = 0 THEN NULL ELSE carters / viewers END AS view_to_cart,
+       CASE WHEN viewers = 0 THEN NULL ELSE buyers / viewers END AS view_to_purchase FROM p"""
+
+INTERACTION_FEATURES_SQL = f"""WITH {_EVENTS},
+w AS (SELECT c.*, date_trunc('minute', event_timestamp) - to_minutes(i) AS window_start
+      FROM counted c, range(0, 5) r(i))
+SELECT customer_id, window_start, window_start + INTERVAL 5 MINUTE AS window_end,
+       list_sort(list_distinct(list(product_id))) AS recent_product_ids,
+       count(*) FILTER (WHERE interaction_type = 'view') AS view_count,
+       count(*) FILTER (WHERE interaction_type = 'add_to_cart') AS add_to_cart_count,
+       count(*) FILTER (WHERE interaction_type = 'purchase') AS purchase_count
+FROM w GROUP BY customer_id, window_start"""
+
+
 def all_queries() -> dict[str, str]:
     """Query name to DuckDB SQL, for the queries whose answer SQL can state exactly."""
     return {
@@ -221,4 +346,17 @@ def all_queries() -> dict[str, str]:
         "quarantine_rejected_rows": QUARANTINE_REJECTED_ROWS_SQL,
         "promotion_impact": PROMOTION_IMPACT_SQL,
         "online_orders": ONLINE_ORDERS_SQL,
+        "territory_year_over_year": TERRITORY_YEAR_OVER_YEAR_SQL,
+        "new_vs_returning_revenue": NEW_VS_RETURNING_REVENUE_SQL,
+        "customer_cohort_retention": CUSTOMER_COHORT_RETENTION_SQL,
+        "salesperson_monthly_rank": SALESPERSON_MONTHLY_RANK_SQL,
+        "customer_rfm": CUSTOMER_RFM_SQL,
+        "latest_order_revision": LATEST_ORDER_REVISION_SQL,
+        "header_amounts_monthly": HEADER_AMOUNTS_MONTHLY_SQL,
+        "order_fulfilment_lag": ORDER_FULFILMENT_LAG_SQL,
+        "order_total_reconciliation": ORDER_TOTAL_RECONCILIATION_SQL,
+        "deduplicate_events": DEDUPLICATE_EVENTS_SQL,
+        "late_event_report": LATE_EVENT_REPORT_SQL,
+        "interaction_conversion": INTERACTION_CONVERSION_SQL,
+        "interaction_features": INTERACTION_FEATURES_SQL,
     }
