@@ -1,4 +1,4 @@
-"""Spark jobs against the DuckDB statements of what they return, on the smallest sample."""
+"""Spark jobs against DuckDB statements of what they return, on the two smallest samples."""
 
 import datetime as dt
 import math
@@ -8,7 +8,7 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from salesmart.plans import jobs, reference_sql
+from salesmart.plans import jobs, duckdb_statements
 from salesmart.sources.tables import WAREHOUSE_SOURCES
 
 JOB_FOR = {"read_store_records": jobs.read_store_lines}
@@ -48,10 +48,10 @@ def duck(data_dir):
 
 
 @pytest.mark.parametrize("scale", SCALES)
-@pytest.mark.parametrize("name", sorted(reference_sql.all_queries()))
-def test_matches_reference_sql(spark, data_dir, duck, name, scale):
+@pytest.mark.parametrize("name", sorted(duckdb_statements.all_queries()))
+def test_matches_duckdb_statements(spark, data_dir, duck, name, scale):
     job = JOB_FOR.get(name) or getattr(jobs, name)
     df = job(spark, os.path.join(data_dir, scale))
     got = _bag(tuple(r) for r in df.collect())
-    want = _bag(duck[scale].execute(reference_sql.all_queries()[name]).fetchall())
+    want = _bag(duck[scale].execute(duckdb_statements.all_queries()[name]).fetchall())
     assert got == want
