@@ -32,9 +32,27 @@ def _any_differs(left: Sequence[Column], right: Sequence[Column]) -> Column:
     return reduce(lambda a, b: a | b, [~l.eqNullSafe(r) for l, r in zip(left, right)])
 
 
+def snapshot_positions(snapshots: DataFrame, at: str) -> tuple[list, Column, Column]:
+    """The sorted snapshot dates, and map expressions from a date to its position and successor.
+
+    There is one date per snapshot, so the list is small and is collected once.
+    """
+    dates = sorted(r[0] for r in snapshots.select(at).distinct().collect())
+    position = F.create_map(*[x for i, d in enumerate(dates) for x in (F.lit(d), F.lit(i + 1))]) if dates \
+        else F.create_map()
+    following = F.create_map(*[x for d, n in zip(dates, dates[1:]) for x in (F.lit(d), F.lit(n))]) \
+        if len(dates) > 1 else None
+    return dates, position, following
+
+
 def _checked_snapshots(snapshots: DataFrame, keys: Sequence[str], at: str) -> DataFrame:
-    """Exact copies count once; a key with two different rows in one snapshot fails."""
-    distinct = snapshots.dropDuplicates()
+    """Exact copies count once; a key with two different rows in one snapshot fails.
+
+    Rows are hash-partitioned by key once; the deduplication, the windows and
+    the grouping that follow all cluster on the key plus other columns, so
+    Spark reuses that partitioning instead of shuffling again.
+    """
+    distinct = snapshots.repartition(*keys).dropDuplicates()
     w = Window.partitionBy(*keys, at)
     unique = F.when(F.count(F.lit(1)).over(w) > 1,
                     F.raise_error(F.lit(f"key {list(keys)} repeated with different values in one snapshot"))
@@ -53,13 +71,13 @@ def history_from_snapshots(snapshots: DataFrame, keys: Sequence[str], at: str,
     snaps = _checked_snapshots(snapshots, keys, at)
     tracked = [col for col in snaps.columns if col not in keys and col != at and col not in untracked]
 
-    # One row per snapshot date with its position and the next date.  This
-    # table has one row per snapshot, so its global window is tiny.
-    order = Window.orderBy(at)
-    dates = (snaps.select(at).distinct()
-             .withColumn("_idx", F.row_number().over(order))
-             .withColumn("_next", F.lead(at).over(order)))
-    rows = snaps.join(dates, on=at, how="inner")
+    dates, position, following = snapshot_positions(snaps, at)
+    if not dates:
+        return snaps.select(*keys, *tracked, *untracked,
+                            F.lit(None).cast("timestamp").alias(VALID_FROM), F.lit(None).cast("timestamp").alias(VALID_TO))
+    rows = snaps.withColumn("_idx", position[F.col(at)])
+    nxt = following[F.col(at)] if following is not None else F.lit(None).cast(snaps.schema[at].dataType)
+    rows = rows.withColumn("_next", nxt)
 
     by_key = Window.partitionBy(*keys).orderBy("_idx")
     prev_idx = F.lag("_idx").over(by_key)

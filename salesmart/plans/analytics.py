@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ..functions.amounts import average_order_value
 from ..functions.parsing import parse_timestamp
 from ..operators.dedup import latest_per_key
-from ..operators.history import rows_as_of
+from ..operators.history import rows_as_of, snapshot_positions
 from ..operators.quantiles import count_above, count_below, cut_points
 from ..operators.ranking import top_k_per_group
 from .clean import order_rules, type_orders
@@ -374,17 +374,18 @@ def product_as_of(history: DataFrame, at="2025-03-15 00:00:00") -> DataFrame:
 def snapshot_change_log(products: DataFrame, key: str = "product_id", at: str = "export_date",
                         untracked: Sequence[str] = ("modified_date",)) -> DataFrame:
     """Inserted, deleted, updated and touched keys between consecutive snapshots."""
-    snaps = products.dropDuplicates()
+    snaps = products.repartition(key).dropDuplicates()
     values = [x for x in snaps.columns if x not in (key, at)]
     tracked = [x for x in values if x not in untracked]
-    order = Window.orderBy(at)
-    dates = snaps.select(at).distinct().withColumn("_idx", F.row_number().over(order))
-    rows = snaps.join(dates, at)
-    cur = rows.select(key, "_idx", at, *[c(v).alias(f"_n_{v}") for v in values])
+    dates, position, _ = snapshot_positions(snaps, at)
+    date_at = F.create_map(*[x for i, d in enumerate(dates) for x in (F.lit(i + 1), F.lit(d))]) if dates \
+        else F.create_map()
+    rows = snaps.withColumn("_idx", position[c(at)])
+    cur = rows.select(key, "_idx", *[c(v).alias(f"_n_{v}") for v in values])
     prev = rows.select(key, (c("_idx") + 1).alias("_idx"), *[c(v).alias(f"_o_{v}") for v in values],
                        F.lit(True).alias("_was"))
     both = cur.withColumn("_is", F.lit(True)).join(prev, [key, "_idx"], "full_outer")
-    both = both.join(dates.select(c("_idx"), c(at).alias("_date")), "_idx", "inner").where(c("_idx") > 1)
+    both = both.withColumn("_date", date_at[c("_idx")]).where((c("_idx") > 1) & c("_date").isNotNull())
     diff = F.lit(False)
     for t in tracked:
         diff = diff | ~c(f"_n_{t}").eqNullSafe(c(f"_o_{t}"))
