@@ -62,3 +62,13 @@ def test_conflicting_key_in_one_snapshot_fails(spark):
     bad = spark.createDataFrame([(D1, "A", 1, "m"), (D1, "A", 2, "m")], SCHEMA)
     with pytest.raises(Exception):
         history_from_snapshots(bad, ["k"], "at").collect()
+
+
+def test_snapshot_change_log(spark):
+    from salesmart.plans.analytics import snapshot_change_log
+
+    snaps = spark.createDataFrame(SNAPSHOTS, SCHEMA).withColumnRenamed("k", "product_id").withColumnRenamed(
+        "at", "export_date").withColumnRenamed("modified", "modified_date")
+    got = {tuple(r) for r in snapshot_change_log(snaps).collect()}
+    assert got == {("A", D2, "touched"), ("B", D2, "updated"), ("C", D2, "deleted"), ("D", D2, "inserted"),
+                   ("A", D3, "updated"), ("C", D3, "inserted"), ("D", D3, "deleted")}
