@@ -7,18 +7,26 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import shared_dir
+
 # Above this many rows a dimension is joined by shuffling both sides.
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
 def broadcast_lookup(df: DataFrame, dim: DataFrame, left_key: str, right_key: str,
-                     how: str = "left", max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                     how: str = "left", max_rows: int = DEFAULT_BROADCAST_ROWS,
+                     materialise: bool = True) -> DataFrame:
     """Join ``dim`` on ``left_key = right_key``, broadcasting it only when small.
 
     The dimension's row count is measured first; below ``max_rows`` it is
     shipped to every task, otherwise the join falls back to a shuffle join that
-    the adaptive planner may still convert at run time.
+    the adaptive planner may still convert at run time.  With ``materialise``
+    the dimension is checkpointed to the shared folder first, so measuring it
+    does not compute it twice.
     """
+    if materialise:
+        shared_dir(dim.sparkSession)
+        dim = dim.checkpoint(eager=True)
     small = dim.count() <= max_rows
     right = F.broadcast(dim) if small else dim
     return df.join(right, df[left_key] == right[right_key], how)

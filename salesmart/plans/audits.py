@@ -39,10 +39,11 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def rule_audit(dims: dict[str, DataFrame], fact: DataFrame) -> DataFrame:
-    """Passed and failed row counts of every watched rule."""
+def rule_audit(dims: dict[str, DataFrame], fact: DataFrame | None) -> DataFrame:
+    """Passed and failed row counts of every watched rule (the fact's too, when given)."""
     frames = [audit_rules(dims[name], rules, name) for name, rules in dimension_rules().items()]
-    frames.append(audit_rules(fact, fact_rules(), "fact_order_lines"))
+    if fact is not None:
+        frames.append(audit_rules(fact, fact_rules(), "fact_order_lines"))
     return _union(frames)
 
 

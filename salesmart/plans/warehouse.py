@@ -19,7 +19,7 @@ import datetime as dt
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.history import apply_snapshot, history_from_snapshots
@@ -159,8 +159,17 @@ def refresh_warehouse(spark: SparkSession, source_root: str, warehouse_root: str
     dims = {name: keep(name, wh.write(df, "star", name)) for name, df in dims.items()}
     fact_df = model.fact_order_lines(lines, orders).withColumn(
         "order_month", (c("order_date_key") / 100).cast("int"))
-    fact = wh.write(fact_df, "star", "fact_order_lines", partition_by=("order_month",)).drop("order_month")
+    # The fact's watched rules are counted while it is written, not by a second scan.
+    fact_rules = audits.fact_rules()
+    observation = Observation("fact_rules")
+    observed = fact_df.observe(observation, F.count(F.lit(1)).alias("rows"), *[
+        F.count_if(~F.coalesce(p, F.lit(False))).alias(name) for name, p in fact_rules])
+    fact = wh.write(observed, "star", "fact_order_lines", partition_by=("order_month",)).drop("order_month")
     keep("fact_order_lines", fact)
+    seen = observation.get
+    fact_audit = spark.createDataFrame(
+        [("fact_order_lines", name, seen["rows"] - seen[name], seen[name]) for name, _ in fact_rules],
+        "dataset string, rule string, passed bigint, failed bigint")
 
     keep("monthly_revenue", wh.write(marts.monthly_revenue(fact), "marts", "monthly_revenue"))
     keep("product_popularity", wh.write(marts.product_popularity(fact, dims["dim_product"]), "marts", "product_popularity"))
@@ -171,7 +180,8 @@ def refresh_warehouse(spark: SparkSession, source_root: str, warehouse_root: str
     keep("customer_value", wh.write(marts.customer_value(fact, dims["dim_customer"], dims["dim_territory"]),
                                     "marts", "customer_value"))
 
-    wh.write(audits.rule_audit(dims, fact), "audits", "rule_audit")
+    dim_audit = audits.rule_audit(dims, None)
+    wh.write(dim_audit.unionByName(fact_audit), "audits", "rule_audit")
     wh.write(audits.primary_key_audit({**dims, "fact_order_lines": fact}), "audits", "primary_key_audit")
     wh.write(audits.foreign_key_audit(dims, fact), "audits", "foreign_key_audit")
     return spark.createDataFrame(counts, "dataset string, row_count bigint")
