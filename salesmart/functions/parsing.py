@@ -16,6 +16,7 @@ MONEY = DecimalType(19, 4)
 # Accepted date-time layouts, tried in this order.
 TIMESTAMP_FORMATS = ("yyyy-MM-dd HH:mm:ss.SSS", "yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd")
 _TIMESTAMP_SHAPE = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2}(\.\d{3})?)?$"
+_MIDNIGHT_TAIL = " 00:00:00.000"
 _INTEGER_SHAPE = r"^[+-]?[0-9]+$"
 _AMOUNT_SHAPE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
 # Flag spellings: the only texts read as true, and the only ones read as false.
@@ -35,8 +36,11 @@ def parse_timestamp(c) -> Column:
     """
     text = _col(c)
     shaped = text.rlike(_TIMESTAMP_SHAPE)
-    parsed = F.coalesce(*[F.try_to_timestamp(text, F.lit(fmt)) for fmt in TIMESTAMP_FORMATS])
-    return F.when(shaped, parsed)
+    # The three accepted shapes are 10, 19 and 23 characters long; padding the
+    # shorter ones with the missing ' 00:00:00.000' tail lets one parse with the
+    # longest layout handle all of them.
+    padded = F.concat(text, F.lit(_MIDNIGHT_TAIL).substr(F.length(text) - 9, F.lit(len(_MIDNIGHT_TAIL))))
+    return F.when(shaped, F.try_to_timestamp(padded, F.lit(TIMESTAMP_FORMATS[0])))
 
 
 def parse_int(c, wide: bool = False) -> Column:

@@ -18,6 +18,7 @@ from ..functions.parsing import parse_timestamp
 from ..operators.dedup import latest_per_key
 from ..operators.history import rows_as_of, snapshot_positions
 from ..operators.quantiles import count_above, count_below, cut_points
+from ..operators.materialise import materialise
 from ..operators.ranking import top_k_per_group
 from .clean import order_rules, type_orders
 from ..operators.quality import drop_invalid
@@ -138,8 +139,8 @@ def new_vs_returning_revenue(fact: DataFrame) -> DataFrame:
 
 def territory_year_over_year(fact: DataFrame) -> DataFrame:
     """Net per order territory and year against the same territory's previous year."""
-    yearly = fact.groupBy("territory_key", (c("order_date_key") / 10000).cast("int").alias("year_number")).agg(
-        _sum_net())
+    yearly = materialise(fact.groupBy(
+        "territory_key", (c("order_date_key") / 10000).cast("int").alias("year_number")).agg(_sum_net()))
     prev = yearly.select(c("territory_key").alias("_pk"), (c("year_number") + 1).alias("_py"),
                          c("net_revenue").alias("previous_year_net"))
     joined = yearly.join(prev, c("territory_key").eqNullSafe(c("_pk")) & (c("year_number") == c("_py")), "left")
@@ -194,8 +195,9 @@ def category_revenue_trend(fact: DataFrame, products: DataFrame) -> DataFrame:
     per = _with_month(fact).groupBy("month_start_date", "product_key").agg(
         F.sum("net_sales_amount").alias("net"))
     dim = products.select(c("product_key").alias("_pk"), "product_category_name")
-    monthly = (per.join(dim, c("product_key") == c("_pk"), "left")
-               .groupBy("month_start_date", "product_category_name").agg(F.sum("net").cast(DEC).alias("net_revenue")))
+    monthly = materialise(per.join(dim, c("product_key") == c("_pk"), "left")
+                          .groupBy("month_start_date", "product_category_name").agg(
+                              F.sum("net").cast(DEC).alias("net_revenue")))
     share = _ratio(c("net_revenue"), F.sum("net_revenue").over(Window.partitionBy("month_start_date")))
     prev = monthly.select(F.add_months("month_start_date", 1).alias("_pm"), c("product_category_name").alias("_pc"),
                           c("net_revenue").alias("previous_month_net"))
@@ -442,6 +444,7 @@ def rfm_measures(fact: DataFrame, as_of_dates: Sequence) -> DataFrame:
 
 def rfm_scores(measures: DataFrame, exact: bool = True) -> DataFrame:
     """Scores 1..5 from each ``as_of``'s own 20/40/60/80th percentile cut points, and segments."""
+    measures = materialise(measures)
     cuts = (cut_points(measures, ["as_of"], "recency_days", RFM_PROBS, exact, "_rc")
             .join(cut_points(measures, ["as_of"], "frequency", RFM_PROBS, exact, "_fc"), "as_of", "full_outer")
             .join(cut_points(measures, ["as_of"], "monetary", RFM_PROBS, exact, "_mc"), "as_of", "full_outer"))
@@ -484,7 +487,7 @@ def month_starts(first, last) -> list[dt.date]:
 def customer_segment_transitions(fact: DataFrame, first="2025-02-01", last="2025-07-01") -> DataFrame:
     """Customers moving between segments from one month start to the next."""
     dates = month_starts(first, last)
-    scored = rfm_scores(rfm_measures(fact, dates)).select("as_of", "customer_key", "segment")
+    scored = materialise(rfm_scores(rfm_measures(fact, dates)).select("as_of", "customer_key", "segment"))
     nxt = {a: b for a, b in zip(dates, dates[1:])}
     mapping = F.create_map(*[x for a, b in nxt.items() for x in (F.lit(a), F.lit(b))])
     before = scored.where(c("as_of") < F.lit(dates[-1])).select(
@@ -498,9 +501,19 @@ def customer_segment_transitions(fact: DataFrame, first="2025-02-01", last="2025
 
 # ---------------------------------------------------------------- trending
 
-def interactions(fact: DataFrame, reviews: DataFrame, cart: DataFrame) -> DataFrame:
-    """Product interactions with their time: order lines, reviews and cart items."""
-    sales = fact.select(c("product_key").alias("product_id"), key_date("order_date_key").cast("timestamp").alias("t"))
+def interactions(fact: DataFrame, reviews: DataFrame, cart: DataFrame, since=None, until=None) -> DataFrame:
+    """Product interactions with their time: order lines, reviews and cart items.
+
+    ``since`` and ``until`` (dates, exclusive and inclusive) bound order lines
+    by their integer date key before the date is rebuilt, which keeps the
+    filter cheap where it is pushed below the fact's join.
+    """
+    lines = fact
+    if since is not None:
+        lines = lines.where(c("order_date_key") > int(_as_date(since).strftime("%Y%m%d")))
+    if until is not None:
+        lines = lines.where(c("order_date_key") <= int(_as_date(until).strftime("%Y%m%d")))
+    sales = lines.select(c("product_key").alias("product_id"), key_date("order_date_key").cast("timestamp").alias("t"))
     rev = reviews.select("product_id", c("review_date").alias("t"))
     carts = cart.select(c("product_id").cast("bigint").alias("product_id"),
                         parse_timestamp("date_created").alias("t"))
@@ -516,12 +529,17 @@ def trending_products(fact: DataFrame, reviews: DataFrame, cart: DataFrame, prod
     product.
     """
     t_as_of = F.lit(as_of).cast("timestamp")
-    rows = interactions(fact, reviews, cart).where(
+    as_of_ts = dt.datetime.fromisoformat(str(as_of))
+    horizon = as_of_ts - dt.timedelta(days=max(window_days))
+    # Order lines carry a date; as_of is midnight, so their day bounds are exact.
+    rows = interactions(fact, reviews, cart, since=horizon.date() if horizon.time() == dt.time() else None,
+                        until=as_of_ts.date() if as_of_ts.time() == dt.time() else None).where(
         (c("t") <= t_as_of) & (c("t") > t_as_of - F.expr(f"INTERVAL {max(window_days)} DAYS")))
     days = F.explode(F.array(*[F.lit(int(d)) for d in window_days]))
     windowed = rows.withColumn("window_days", days).where(
         c("t") > t_as_of - F.make_dt_interval(c("window_days")))
-    totals = windowed.groupBy("product_id", "window_days").agg(F.count(F.lit(1)).alias("total_interactions"))
+    totals = materialise(windowed.groupBy("product_id", "window_days").agg(
+        F.count(F.lit(1)).alias("total_interactions")))
     levels = totals.select("window_days", "total_interactions").distinct()
     levels = levels.withColumn("rank", F.dense_rank().over(
         Window.partitionBy("window_days").orderBy(c("total_interactions").desc())))
@@ -534,6 +552,7 @@ def trending_products(fact: DataFrame, reviews: DataFrame, cart: DataFrame, prod
 
 def trending_comparison(trending: DataFrame) -> DataFrame:
     """Seven-day and thirty-day trending side by side."""
+    trending = materialise(trending)
     w7 = trending.where(c("window_days") == 7).select(
         "product_id", c("product_name").alias("_n7"), c("total_interactions").alias("interactions_7d"),
         c("rank").alias("rank_7d"))

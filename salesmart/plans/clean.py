@@ -274,8 +274,7 @@ def clean_reviews(raw: DataFrame) -> DataFrame:
     """Reviews with a whole-number rating 1..5 and comment text ready for analysis.
 
     Tags are removed, white-space runs become one space, the ends are trimmed
-    and the text is lower-cased.  Exact copies collapse, then one row is kept
-    per review id (the smallest remaining row, so reruns agree).
+    and the text is lower-cased.  Exact copies collapse to one row per review id.
     """
     rating_text = F.trim(c("rating"))
     rating = F.when(rating_text.rlike(r"^[0-9]+$"), rating_text.try_cast("int"))
@@ -290,6 +289,7 @@ def clean_reviews(raw: DataFrame) -> DataFrame:
         comment.alias("comment_text"),
     )
     kept = drop_invalid(typed, review_rules())
-    one = kept.groupBy("product_review_id").agg(
-        F.min(F.struct("product_id", "reviewer_name", "review_date", "rating", "comment_text")).alias("r"))
-    return one.select("product_review_id", "r.*")
+    # Rows sharing a review id are exact copies, so any one of them is the
+    # review; keeping columns separate lets unused ones (the long comment
+    # text) be pruned by jobs that only need ids and dates.
+    return kept.dropDuplicates(["product_review_id"])
