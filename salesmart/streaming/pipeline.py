@@ -7,9 +7,9 @@ current rows.
 
 * ``start_event_dedup``: keeps the first arrival of every event id.  Within a
   micro-batch the earliest copy wins; copies from earlier batches are found in
-  the deduplicated table itself (restricted to the batch's event-time range,
-  which Parquet statistics prune), so state never depends on a redelivery
-  horizon.  Late events are also written to a quarantine table.
+  the deduplicated table itself, which is partitioned by event date so the
+  lookup reads only the dates present in the batch.  State therefore never
+  depends on a redelivery horizon.  Late events also go to a quarantine table.
 * ``start_feature_stream``: sliding 5-minute windows in update mode, so a
   window is re-emitted whenever an event changes it.  The 10-minute watermark
   on event time never drops a counted event, because a counted event arrives
@@ -35,8 +35,11 @@ c = F.col
 BATCH = "batch_id"
 
 
-def _write_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(os.path.join(table_dir, f"{BATCH}={batch_id}"))
+def _write_batch(df: DataFrame, table_dir: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(os.path.join(table_dir, f"{BATCH}={batch_id}"))
 
 
 def _has_data(spark: SparkSession, path: str) -> bool:
@@ -57,6 +60,7 @@ def read_log(spark: SparkSession, table_dir: str, schema: str | None = None) ->
 EVENT_SCHEMA = ("event_id bigint, customer_id bigint, product_id bigint, interaction_type string, "
                 "event_timestamp timestamp, arrived_at timestamp")
 EVENT_COLUMNS = ev.EVENT_COLUMNS
+EVENT_DATE = "event_date"
 
 
 def start_event_dedup(spark: SparkSession, source_dir: str, dedup_dir: str, late_dir: str, checkpoint: str,
@@ -66,19 +70,20 @@ def start_event_dedup(spark: SparkSession, source_dir: str, dedup_dir: str, late
               .parquet(source_dir).select(*EVENT_COLUMNS))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        first = ev.first_arrivals(batch).persist()
-        span = first.agg(F.min("event_timestamp").alias("lo"), F.max("event_timestamp").alias("hi")).collect()[0]
-        if span["lo"] is None:
+        first = ev.first_arrivals(batch).withColumn(EVENT_DATE, F.to_date("event_timestamp")).persist()
+        # A re-delivered copy has its first copy's event time, so earlier copies
+        # can only sit in the event-date partitions present in this batch.
+        days = [r[0] for r in first.select(EVENT_DATE).distinct().collect()]
+        if not days:
             first.unpersist()
             return
         fresh = first
         if _has_data(spark, dedup_dir):
-            seen = (read_log(spark, dedup_dir).where((c(BATCH) < batch_id)
-                                                     & c("event_timestamp").between(span["lo"], span["hi"]))
+            seen = (read_log(spark, dedup_dir).where((c(BATCH) < batch_id) & c(EVENT_DATE).isin(days))
                     .select("event_id"))
             fresh = first.join(seen, "event_id", "left_anti")
         fresh = fresh.persist()
-        _write_batch(fresh, dedup_dir, batch_id)
+        _write_batch(fresh, dedup_dir, batch_id, partition_by=(EVENT_DATE,))
         _write_batch(ev.late_events(fresh), late_dir, batch_id)
         fresh.unpersist()
         first.unpersist()
@@ -95,8 +100,8 @@ def start_feature_stream(spark: SparkSession, dedup_dir: str, features_dir: str,
     Each micro-batch's updated windows are appended to the feature log; the
     per-customer latest window is upserted into ``latest_dir`` the same way.
     """
-    stream = spark.readStream.schema(EVENT_SCHEMA + f", {BATCH} bigint").parquet(dedup_dir)
-    counted = ev.counted(stream.drop(BATCH)).withWatermark("event_timestamp", ev.LATENESS)
+    stream = spark.readStream.schema(EVENT_SCHEMA + f", {BATCH} bigint, {EVENT_DATE} date").parquet(dedup_dir)
+    counted = ev.counted(stream.drop(BATCH, EVENT_DATE)).withWatermark("event_timestamp", ev.LATENESS)
     windows = ev.feature_windows(counted)
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -124,7 +129,7 @@ def current_latest_features(spark: SparkSession, latest_dir: str) -> DataFrame:
 
 
 def current_dedup(spark: SparkSession, dedup_dir: str) -> DataFrame:
-    return read_log(spark, dedup_dir).drop(BATCH)
+    return read_log(spark, dedup_dir).drop(BATCH, EVENT_DATE)
 
 
 LINE_SOURCE_SCHEMA = ("sales_order_id bigint, sales_order_detail_id bigint, carrier_tracking_number string, "
