@@ -29,6 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ..operators.dedup import latest_per_key
 from ..operators.quality import all_hold, rejected_rows
 from ..plans.clean import line_rules, type_order_lines
+from ..session import use_utc
 from . import events as ev
 
 c = F.col
@@ -66,6 +67,7 @@ EVENT_DATE = "event_date"
 def start_event_dedup(spark: SparkSession, source_dir: str, dedup_dir: str, late_dir: str, checkpoint: str,
                       files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
     """Stream events from ``source_dir`` into a deduplicated table and a late-event table."""
+    use_utc(spark)
     stream = (spark.readStream.schema(EVENT_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
               .parquet(source_dir).select(*EVENT_COLUMNS))
 
@@ -100,6 +102,7 @@ def start_feature_stream(spark: SparkSession, dedup_dir: str, features_dir: str,
     Each micro-batch's updated windows are appended to the feature log; the
     per-customer latest window is upserted into ``latest_dir`` the same way.
     """
+    use_utc(spark)
     stream = spark.readStream.schema(EVENT_SCHEMA + f", {BATCH} bigint, {EVENT_DATE} date").parquet(dedup_dir)
     counted = ev.counted(stream.drop(BATCH, EVENT_DATE)).withWatermark("event_timestamp", ev.LATENESS)
     windows = ev.feature_windows(counted)
@@ -141,6 +144,7 @@ def start_order_line_ingest(spark: SparkSession, landing_dir: str, lines_dir: st
                             checkpoint: str, available_now: bool = True,
                             files_per_trigger: int = 256) -> StreamingQuery:
     """Ingest new order-line export files, oldest first, into the cleaned lines table."""
+    use_utc(spark)
     stream = (spark.readStream.schema(LINE_SOURCE_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
               .parquet(landing_dir).select(*[f.split()[0] for f in LINE_SOURCE_SCHEMA.split(", ")]))
 
