@@ -328,6 +328,169 @@ SELECT customer_id, window_start, window_start + INTERVAL 5 MINUTE AS window_end
 FROM w GROUP BY customer_id, window_start"""
 
 
+def _export_date(x: str) -> str:
+    return f"CAST(regexp_extract({x}, '(\\d{{4}}-\\d{{2}}-\\d{{2}})', 1) AS DATE)"
+
+
+CLEAN_PRODUCTS_SQL = f"""
+WITH sub AS (SELECT {_int('product_subcategory_id')} AS sid, name AS product_subcategory_name,
+                    {_int('product_category_id')} AS product_category_id FROM product_subcategory),
+cat AS (SELECT {_int('product_category_id')} AS cid, name AS product_category_name FROM product_category),
+p AS (
+  SELECT product_id, name AS product_name, product_number, {_flag('make_flag')} AS make_flag,
+         {_flag('finished_goods_flag')} AS finished_goods_flag, color,
+         {_int('safety_stock_level')} AS safety_stock_level, {_int('reorder_point')} AS reorder_point,
+         {_money('standard_cost')} AS standard_cost, {_money('list_price')} AS list_price, size,
+         size_unit_measure_code, weight_unit_measure_code, {_money('weight')} AS weight,
+         {_int('days_to_manufacture')} AS days_to_manufacture, product_line, class AS product_class, style,
+         {_int('product_subcategory_id')} AS product_subcategory_id, {_ts('sell_start_date')} AS sell_start_date,
+         {_ts('sell_end_date')} AS sell_end_date, {_ts('discontinued_date')} AS discontinued_date,
+         {_ts('modified_date')} AS modified_date, {_export_date('export_file')} AS export_date
+  FROM product_export WHERE product_id IS NOT NULL AND name IS NOT NULL)
+SELECT p.product_id, p.product_name, p.product_number, p.make_flag, p.finished_goods_flag, p.color,
+       p.safety_stock_level, p.reorder_point, p.standard_cost, p.list_price, p.size, p.size_unit_measure_code,
+       p.weight_unit_measure_code, p.weight, p.days_to_manufacture, p.product_line, p.product_class, p.style,
+       p.product_subcategory_id, sub.product_subcategory_name, sub.product_category_id, cat.product_category_name,
+       p.sell_start_date, p.sell_end_date, p.discontinued_date, p.modified_date, p.export_date
+FROM p LEFT JOIN sub ON p.product_subcategory_id = sub.sid LEFT JOIN cat ON sub.product_category_id = cat.cid"""
+
+_PRODUCT_TRACKED = ("product_name, product_number, make_flag, finished_goods_flag, color, safety_stock_level, "
+                    "reorder_point, standard_cost, list_price, size, size_unit_measure_code, "
+                    "weight_unit_measure_code, weight, days_to_manufacture, product_line, product_class, style, "
+                    "product_subcategory_id, product_subcategory_name, product_category_id, "
+                    "product_category_name, sell_start_date, sell_end_date, discontinued_date")
+
+
+def _history_sql(snapshots: str, key: str, tracked: str, untracked: tuple[str, ...]) -> str:
+    """Gaps and islands over snapshot positions: a version starts where a key appears or changes."""
+    cols = [x.strip() for x in tracked.split(",")]
+    changed = " OR ".join(f"{x} IS DISTINCT FROM lag({x}) OVER w" for x in cols)
+    keep = ", ".join(f"any_value({x}) AS {x}" for x in cols)
+    last = "".join(f", arg_max_null({u}, idx) AS {u}" for u in untracked)
+    return f"""
+WITH s AS (SELECT DISTINCT * FROM ({snapshots})),
+d AS (SELECT export_date, row_number() OVER (ORDER BY export_date) AS idx,
+             lead(export_date) OVER (ORDER BY export_date) AS nxt FROM (SELECT DISTINCT export_date FROM s)),
+r AS (SELECT s.*, d.idx, d.nxt FROM s JOIN d USING (export_date)),
+f AS (SELECT *, CASE WHEN lag(idx) OVER w IS NULL OR lag(idx) OVER w <> idx - 1 OR {changed} THEN 1 ELSE 0 END AS st
+      FROM r WINDOW w AS (PARTITION BY {key} ORDER BY idx)),
+v AS (SELECT *, sum(st) OVER (PARTITION BY {key} ORDER BY idx ROWS UNBOUNDED PRECEDING) AS ver FROM f)
+SELECT {key}, {keep}{last}, CAST(min(export_date) AS TIMESTAMP) AS valid_from,
+       CAST(arg_max_null(nxt, idx) AS TIMESTAMP) AS valid_to
+FROM v GROUP BY {key}, ver"""
+
+
+PRODUCT_VERSIONS_SQL = _history_sql(CLEAN_PRODUCTS_SQL, "product_id", _PRODUCT_TRACKED, ("modified_date",))
+
+PRODUCT_HISTORY_SQL = f"""
+SELECT product_id, product_name, product_number, make_flag, finished_goods_flag, color, list_price, standard_cost,
+       size, weight, days_to_manufacture, product_line, product_class, style, product_subcategory_id,
+       product_subcategory_name, product_category_id, product_category_name, sell_start_date, sell_end_date,
+       discontinued_date, modified_date, valid_from, valid_to
+FROM ({PRODUCT_VERSIONS_SQL})"""
+
+
+def _decode(x: str, pairs: dict[str, str]) -> str:
+    return "CASE " + " ".join(f"WHEN {x} = '{k}' THEN '{v}'" for k, v in pairs.items()) + " END"
+
+
+DIM_PRODUCT_SQL = f"""
+SELECT product_id AS product_key, product_id, product_name, product_number, product_category_id,
+       product_category_name, product_subcategory_id, product_subcategory_name, make_flag, finished_goods_flag,
+       color, size, weight, standard_cost, list_price, days_to_manufacture,
+       product_line, {_decode('product_line', {'R': 'Road', 'M': 'Mountain', 'T': 'Touring', 'S': 'Standard'})}
+         AS product_line_name,
+       product_class, {_decode('product_class', {'H': 'High', 'M': 'Medium', 'L': 'Low'})} AS product_class_name,
+       style, {_decode('style', {'W': 'Women', 'M': 'Men', 'U': 'Universal'})} AS style_name,
+       sell_start_date, sell_end_date, discontinued_date
+FROM ({PRODUCT_HISTORY_SQL}) WHERE valid_to IS NULL"""
+
+PRODUCT_POPULARITY_SQL = _with_fact(f"""
+, d AS ({DIM_PRODUCT_SQL}),
+g AS (
+  SELECT d.product_key, d.product_name, d.product_category_name, d.product_subcategory_name,
+         count(DISTINCT fact.sales_order_id) AS distinct_order_count, count(*) AS line_count,
+         CAST(sum(fact.order_qty) AS BIGINT) AS total_order_qty,
+         CAST(sum(fact.gross_sales_amount) AS DECIMAL(29,4)) AS gross_sales_amount,
+         CAST(sum(fact.discount_amount) AS DECIMAL(29,4)) AS discount_amount,
+         CAST(sum(fact.net_sales_amount) AS DECIMAL(29,4)) AS net_sales_amount
+  FROM fact LEFT JOIN d ON fact.product_key = d.product_key GROUP BY ALL)
+SELECT *, CAST(dense_rank() OVER (ORDER BY total_order_qty DESC NULLS LAST, net_sales_amount DESC NULLS LAST)
+              AS INTEGER) AS popularity_rank_by_qty,
+       CAST(dense_rank() OVER (ORDER BY net_sales_amount DESC NULLS LAST, total_order_qty DESC NULLS LAST)
+              AS INTEGER) AS popularity_rank_by_revenue
+FROM g""").replace("\n, d AS", ",\n d AS")
+
+_PERSON_FIELDS = ("business_entity_id", "person_type", "name_style", "title", "first_name", "middle_name",
+                  "last_name", "suffix", "email_promotion", "additional_contact_info", "demographics", "row_guid",
+                  "modified_date")
+
+READ_PERSON_RECORDS_SQL = f"""
+WITH p AS (SELECT export_file, string_split(regexp_replace(value, '&\\|$', ''), '+|') AS f FROM person_lines)
+SELECT export_file, {", ".join(f"f[{i + 1}] AS {n}" for i, n in enumerate(_PERSON_FIELDS))} FROM p"""
+
+CLEAN_PERSONS_SQL = f"""
+SELECT * FROM (
+  SELECT {_int('business_entity_id', 'BIGINT')} AS business_entity_id, person_type,
+         {_flag('name_style')} AS name_style, title, first_name, middle_name, last_name, suffix,
+         {_int('email_promotion')} AS email_promotion, demographics, {_ts('modified_date')} AS modified_date,
+         {_export_date('export_file')} AS export_date
+  FROM ({READ_PERSON_RECORDS_SQL}))
+WHERE business_entity_id IS NOT NULL AND (first_name IS NOT NULL OR last_name IS NOT NULL)"""
+
+CLEAN_STORES_SQL = f"""
+SELECT * FROM (
+  SELECT {_int('store_id', 'BIGINT')} AS store_id, store_name, {_int('sales_person_id', 'BIGINT')} AS sales_person_id,
+         demographics, {_ts('modified_date')} AS modified_date, {_export_date('export_file')} AS export_date
+  FROM ({READ_STORE_RECORDS_SQL}))
+WHERE store_id IS NOT NULL AND store_name IS NOT NULL"""
+
+_NAME = "trim(concat_ws(' ', p.title, p.first_name, p.middle_name, p.last_name, p.suffix))"
+
+CUSTOMER_SNAPSHOT_SQL = f"""
+WITH c AS ({CLEAN_CUSTOMERS_SQL}), p AS ({CLEAN_PERSONS_SQL}), s AS ({CLEAN_STORES_SQL}),
+j AS (SELECT c.*, {_NAME} AS pname, s.store_name AS sname, p.business_entity_id AS pid
+      FROM c LEFT JOIN p ON c.person_id = p.business_entity_id AND c.export_date = p.export_date
+             LEFT JOIN s ON c.store_id = s.store_id AND c.export_date = s.export_date)
+SELECT export_date, customer_id, CASE WHEN store_id IS NOT NULL THEN 'Store' ELSE 'Individual' END AS customer_type,
+       account_number, person_id, store_id, territory_id,
+       CASE WHEN store_id IS NOT NULL THEN sname ELSE coalesce(pname, '') END AS customer_name,
+       coalesce(pname, '') AS person_name, sname AS store_name
+FROM j"""
+
+CUSTOMER_HISTORY_SQL = _history_sql(
+    CUSTOMER_SNAPSHOT_SQL, "customer_id",
+    "customer_type, account_number, person_id, store_id, territory_id, customer_name, person_name, store_name", ())
+
+DIM_CUSTOMER_SQL = f"""
+SELECT customer_id AS customer_key, customer_id, customer_type, account_number, person_id, store_id, territory_id,
+       customer_name, person_name, store_name
+FROM ({CUSTOMER_HISTORY_SQL}) WHERE valid_to IS NULL"""
+
+CUSTOMER_VALUE_SQL = _with_fact(f"""
+, dc AS ({DIM_CUSTOMER_SQL}), t AS ({CLEAN_TERRITORIES_SQL}),
+g AS (
+  SELECT dc.customer_key, dc.customer_name, dc.customer_type, dc.store_name, t.territory_id AS territory_key,
+         t.territory_name, t.territory_group, count(DISTINCT fact.sales_order_id) AS order_count,
+         CAST(sum(fact.order_qty) AS BIGINT) AS total_order_qty,
+         CAST(sum(fact.gross_sales_amount) AS DECIMAL(29,4)) AS gross_revenue,
+         CAST(sum(fact.discount_amount) AS DECIMAL(29,4)) AS discount_amount,
+         CAST(sum(fact.net_sales_amount) AS DECIMAL(29,4)) AS net_revenue,
+         min(make_date(fact.order_date_key // 10000, (fact.order_date_key // 100) % 100, fact.order_date_key % 100))
+           AS first_order_date,
+         max(make_date(fact.order_date_key // 10000, (fact.order_date_key // 100) % 100, fact.order_date_key % 100))
+           AS last_order_date
+  FROM fact LEFT JOIN dc ON fact.customer_key = dc.customer_key LEFT JOIN t ON fact.territory_key = t.territory_id
+  GROUP BY ALL)
+SELECT customer_key, customer_name, customer_type, store_name, territory_key, territory_name, territory_group,
+       order_count, total_order_qty, gross_revenue, discount_amount, net_revenue,
+       CAST({_aov('net_revenue', 'order_count')} AS DECIMAL(19,4)) AS avg_order_value, first_order_date,
+       last_order_date,
+       CAST(dense_rank() OVER (ORDER BY net_revenue DESC NULLS LAST, order_count DESC NULLS LAST) AS INTEGER)
+         AS rank_by_customer_value
+FROM g""").replace("\n, dc AS", ",\n dc AS")
+
+
 def all_queries() -> dict[str, str]:
     """Query name to DuckDB SQL, for the queries whose answer SQL can state exactly."""
     return {
@@ -359,4 +522,15 @@ def all_queries() -> dict[str, str]:
         "late_event_report": LATE_EVENT_REPORT_SQL,
         "interaction_conversion": INTERACTION_CONVERSION_SQL,
         "interaction_features": INTERACTION_FEATURES_SQL,
+        "clean_products": CLEAN_PRODUCTS_SQL,
+        "product_history": PRODUCT_HISTORY_SQL,
+        "dim_product": DIM_PRODUCT_SQL,
+        "product_popularity": PRODUCT_POPULARITY_SQL,
+        "read_person_records": READ_PERSON_RECORDS_SQL,
+        "clean_persons": CLEAN_PERSONS_SQL,
+        "clean_stores": CLEAN_STORES_SQL,
+        "customer_snapshot": CUSTOMER_SNAPSHOT_SQL,
+        "customer_history": CUSTOMER_HISTORY_SQL,
+        "dim_customer": DIM_CUSTOMER_SQL,
+        "customer_value": CUSTOMER_VALUE_SQL,
     }
