@@ -491,6 +491,191 @@ SELECT customer_key, customer_name, customer_type, store_name, territory_key, te
 FROM g""").replace("\n, dc AS", ",\n dc AS")
 
 
+DIM_TERRITORY_SQL = f"""
+SELECT territory_id AS territory_key, territory_id, territory_name, country_region_code, territory_group, sales_ytd,
+       sales_last_year, cost_ytd, cost_last_year FROM ({CLEAN_TERRITORIES_SQL})"""
+
+DIM_SALESPERSON_SQL = f"""
+WITH ids AS (SELECT DISTINCT sales_person_id AS salesperson_key FROM ({CLEAN_ORDERS_SQL}) WHERE sales_person_id IS NOT NULL),
+p AS (SELECT * FROM ({CLEAN_PERSONS_SQL}) WHERE export_date = (SELECT max(export_date) FROM ({CLEAN_PERSONS_SQL})))
+SELECT ids.salesperson_key, p.business_entity_id AS sales_person_id, coalesce({_NAME}, '') AS salesperson_name,
+       p.person_type, p.email_promotion
+FROM ids LEFT JOIN p ON ids.salesperson_key = p.business_entity_id"""
+
+SALESPERSON_PERFORMANCE_SQL = _with_fact(f"""
+, sp AS ({DIM_SALESPERSON_SQL}), t AS ({CLEAN_TERRITORIES_SQL}),
+g AS (
+  SELECT sp.salesperson_key, sp.salesperson_name, sp.person_type, t.territory_id AS territory_key, t.territory_name,
+         t.territory_group, count(DISTINCT fact.sales_order_id) AS order_count,
+         count(DISTINCT fact.customer_key) AS customer_count, CAST(sum(fact.order_qty) AS BIGINT) AS total_order_qty,
+         CAST(sum(fact.gross_sales_amount) AS DECIMAL(29,4)) AS gross_revenue,
+         CAST(sum(fact.discount_amount) AS DECIMAL(29,4)) AS discount_amount,
+         CAST(sum(fact.net_sales_amount) AS DECIMAL(29,4)) AS net_revenue
+  FROM fact LEFT JOIN sp ON fact.salesperson_key = sp.salesperson_key
+            LEFT JOIN t ON fact.territory_key = t.territory_id
+  WHERE fact.salesperson_key IS NOT NULL GROUP BY ALL)
+SELECT *, CAST({_aov('net_revenue', 'order_count')} AS DECIMAL(19,4)) AS avg_order_value,
+       CAST(dense_rank() OVER (ORDER BY net_revenue DESC NULLS LAST, order_count DESC NULLS LAST) AS INTEGER)
+         AS rank_by_revenue
+FROM g""").replace("\n, sp AS", ",\n sp AS")
+
+CATEGORY_REVENUE_TREND_SQL = _with_fact(f"""
+, d AS ({DIM_PRODUCT_SQL}),
+m AS (SELECT fm.month_start_date, d.product_category_name, CAST(sum(fm.net_sales_amount) AS DECIMAL(29,4)) AS net_revenue
+      FROM fm LEFT JOIN d ON fm.product_key = d.product_key GROUP BY ALL)
+SELECT a.month_start_date, a.product_category_name, a.net_revenue,
+       CAST(a.net_revenue AS DOUBLE) / NULLIF(CAST(sum(a.net_revenue) OVER (PARTITION BY a.month_start_date) AS DOUBLE), 0)
+         AS share_of_month,
+       b.net_revenue AS previous_month_net,
+       CASE WHEN b.net_revenue IS NULL OR b.net_revenue = 0 THEN NULL
+            ELSE CAST(a.net_revenue - b.net_revenue AS DOUBLE) / CAST(b.net_revenue AS DOUBLE) END AS change_pct
+FROM m a LEFT JOIN m b ON b.month_start_date = a.month_start_date - INTERVAL 1 MONTH
+  AND a.product_category_name IS NOT DISTINCT FROM b.product_category_name""").replace("\n, d AS", ",\n d AS")
+
+TERRITORY_AOV_TREND_SQL = _with_fact(f"""
+, dc AS ({DIM_CUSTOMER_SQL}),
+g AS (SELECT fm.month_start_date, dc.territory_id AS customer_territory_id,
+             count(DISTINCT fm.sales_order_id) AS order_count,
+             CAST(sum(fm.net_sales_amount) AS DECIMAL(29,4)) AS net_revenue
+      FROM fm LEFT JOIN dc ON fm.customer_key = dc.customer_key GROUP BY ALL)
+SELECT *, CAST({_aov('net_revenue', 'order_count')} AS DECIMAL(19,4)) AS avg_order_value FROM g""").replace(
+    "\n, dc AS", ",\n dc AS")
+
+DAILY_SALES_SUMMARY_SQL = _with_fact(f"""
+, d AS ({DIM_PRODUCT_SQL}), dc AS ({DIM_CUSTOMER_SQL}),
+g AS (SELECT make_date(fact.order_date_key // 10000, (fact.order_date_key // 100) % 100, fact.order_date_key % 100)
+               AS order_date, d.product_category_name, dc.territory_id AS customer_territory_id,
+             CAST(sum(fact.net_sales_amount) AS DECIMAL(29,4)) AS net_revenue,
+             count(DISTINCT fact.sales_order_id) AS order_count
+      FROM fact LEFT JOIN d ON fact.product_key = d.product_key LEFT JOIN dc ON fact.customer_key = dc.customer_key
+      GROUP BY ALL)
+SELECT *, CAST({_aov('net_revenue', 'order_count')} AS DECIMAL(19,4)) AS avg_order_value FROM g""").replace(
+    "\n, d AS", ",\n d AS")
+
+PRICE_REALIZATION_SQL = _with_fact(f"""
+, d AS ({DIM_PRODUCT_SQL}),
+g AS (SELECT product_key, CAST(sum(order_qty) AS BIGINT) AS units, CAST(sum(net_sales_amount) AS DECIMAL(29,4)) AS net_revenue
+      FROM fact WHERE net_sales_amount IS NOT NULL AND order_qty IS NOT NULL GROUP BY product_key)
+SELECT d.product_key, d.list_price, g.units, g.net_revenue,
+       CASE WHEN g.units = 0 THEN NULL ELSE CAST(g.net_revenue AS DOUBLE) / g.units END AS net_per_unit,
+       CASE WHEN g.units = 0 OR d.list_price IS NULL OR d.list_price = 0 THEN NULL
+            ELSE CAST(g.net_revenue AS DOUBLE) / g.units / CAST(d.list_price AS DOUBLE) END AS realization
+FROM g JOIN d ON g.product_key = d.product_key""").replace("\n, d AS", ",\n d AS")
+
+TOP_PRODUCTS_SQL = _with_fact(f"""
+, d AS ({DIM_PRODUCT_SQL}),
+g AS (SELECT product_key, CAST(sum(net_sales_amount) AS DECIMAL(29,4)) AS revenue,
+             CAST(sum(order_qty) AS DECIMAL(29,4)) AS units FROM fact WHERE product_key IS NOT NULL GROUP BY product_key),
+m AS (SELECT 'revenue' AS metric, product_key, revenue AS value FROM g
+      UNION ALL SELECT 'units', product_key, units FROM g),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY metric ORDER BY value DESC NULLS LAST, product_key) AS INTEGER)
+             AS position FROM m)
+SELECT r.metric, r.position, r.product_key, d.product_name, r.value
+FROM r LEFT JOIN d ON r.product_key = d.product_key WHERE r.position <= 10""").replace("\n, d AS", ",\n d AS")
+
+OFFER_PRODUCTS_SQL = f"""
+WITH d AS ({DIM_PRODUCT_SQL}),
+g AS (SELECT special_offer_id, product_id, min(unit_price_discount) AS min_discount_rate,
+             max(unit_price_discount) AS max_discount_rate, count(*) AS line_count
+      FROM ({CLEAN_ORDER_LINES_SQL}) WHERE product_id IS NOT NULL GROUP BY ALL)
+SELECT g.special_offer_id, g.product_id, d.product_name, g.min_discount_rate, g.max_discount_rate, g.line_count
+FROM g LEFT JOIN d ON g.product_id = d.product_key"""
+
+PRODUCT_PRICE_CHANGES_SQL = f"""
+WITH h AS (SELECT product_id, valid_from, valid_to, list_price,
+                  lag(list_price) OVER w AS old_price, lag(valid_to) OVER w AS prev_to, lag(valid_from) OVER w AS prev_from
+           FROM ({PRODUCT_HISTORY_SQL}) WINDOW w AS (PARTITION BY product_id ORDER BY valid_from))
+SELECT product_id, valid_from AS changed_at, old_price, list_price AS new_price,
+       CASE WHEN old_price IS NULL OR old_price = 0 THEN NULL
+            ELSE CAST(list_price - old_price AS DOUBLE) / CAST(old_price AS DOUBLE) END AS pct_change
+FROM h WHERE prev_from IS NOT NULL AND valid_from = prev_to AND list_price IS DISTINCT FROM old_price"""
+
+PRODUCT_AS_OF_SQL = f"""
+SELECT product_id, product_name, list_price, product_category_name, product_subcategory_name, valid_from, valid_to
+FROM ({PRODUCT_HISTORY_SQL})
+WHERE valid_from <= TIMESTAMP '2025-03-15 00:00:00' AND (valid_to IS NULL OR TIMESTAMP '2025-03-15 00:00:00' < valid_to)"""
+
+SALES_AT_HISTORICAL_ATTRIBUTES_SQL = _with_fact(f"""
+, h AS (SELECT *, valid_from = min(valid_from) OVER (PARTITION BY product_id) AS is_first FROM ({PRODUCT_HISTORY_SQL})),
+x AS (SELECT fm.*, CAST(make_date(fm.order_date_key // 10000, (fm.order_date_key // 100) % 100,
+                                  fm.order_date_key % 100) AS TIMESTAMP) AS day FROM fm)
+SELECT x.month_start_date, h.product_category_name, CAST(sum(x.net_sales_amount) AS DECIMAL(29,4)) AS net_revenue,
+       count(DISTINCT x.sales_order_id) AS order_count
+FROM x LEFT JOIN h ON x.product_key = h.product_id AND (h.is_first OR h.valid_from <= x.day)
+  AND (h.valid_to IS NULL OR x.day < h.valid_to)
+GROUP BY ALL""").replace("\n, h AS", ",\n h AS")
+
+LATE_ARRIVING_LINES_SQL = f"""
+WITH l AS (SELECT *, {_export_date('export_file')} AS line_export_date FROM (
+             SELECT sales_order_id, sales_order_detail_id, {_int('order_qty')} AS order_qty, product_id,
+                    {_money('unit_price')} AS unit_price, {_money('line_total')} AS line_total, export_file
+             FROM sales_order_detail)
+           WHERE sales_order_id IS NOT NULL AND sales_order_detail_id IS NOT NULL AND order_qty IS NOT NULL
+             AND product_id IS NOT NULL AND unit_price IS NOT NULL),
+f AS (SELECT CAST(date_trunc('month', o.order_date) AS DATE) AS month_start_date, l.line_total, l.line_export_date
+      FROM l JOIN ({CLEAN_ORDERS_SQL}) o ON l.sales_order_id = o.sales_order_id)
+SELECT month_start_date, count(*) AS late_lines, CAST(sum(line_total) AS DECIMAL(29,4)) AS late_net,
+       max(line_export_date) AS latest_export_date
+FROM f WHERE line_export_date > last_day(month_start_date) GROUP BY month_start_date"""
+
+CLEAN_REVIEWS_SQL = f"""
+SELECT DISTINCT product_review_id, product_id, reviewer_name, {_ts('review_date')} AS review_date,
+       CAST(trim(rating) AS INTEGER) AS rating,
+       lower(trim(regexp_replace(regexp_replace(comments, '<[^>]*>', '', 'g'), '[ \\t\\n\\x0B\\f\\r]+', ' ', 'g')))
+         AS comment_text
+FROM product_review WHERE regexp_full_match(trim(rating), '[0-9]+') AND TRY_CAST(trim(rating) AS INTEGER) BETWEEN 1 AND 5"""
+
+REVIEW_RATINGS_SQL = f"""
+WITH r AS ({CLEAN_REVIEWS_SQL}), d AS ({DIM_PRODUCT_SQL})
+SELECT d.product_category_name, count(*) AS review_count, count(DISTINCT r.product_id) AS product_count,
+       avg(r.rating) AS avg_rating
+FROM r LEFT JOIN d ON r.product_id = d.product_key GROUP BY ALL"""
+
+LOWEST_RATED_PRODUCTS_SQL = f"""
+WITH r AS ({CLEAN_REVIEWS_SQL}), d AS ({DIM_PRODUCT_SQL}),
+g AS (SELECT product_id, count(*) AS review_count, avg(rating) AS avg_rating FROM r GROUP BY product_id),
+k AS (SELECT *, CAST(row_number() OVER (ORDER BY avg_rating, review_count DESC, product_id) AS INTEGER) AS position FROM g)
+SELECT k.position, k.product_id, d.product_name, d.product_category_name, k.review_count, k.avg_rating
+FROM k LEFT JOIN d ON k.product_id = d.product_key WHERE k.position <= 10"""
+
+PRODUCT_PERFORMANCE_SQL = _with_fact(f"""
+, d AS ({DIM_PRODUCT_SQL}), r AS ({CLEAN_REVIEWS_SQL}),
+sa AS (SELECT product_key, CAST(sum(order_qty) AS BIGINT) AS units_sold,
+              CAST(sum(gross_sales_amount) AS DECIMAL(29,4)) AS gross_revenue,
+              CAST(sum(discount_amount) AS DECIMAL(29,4)) AS discount_amount,
+              CAST(sum(net_sales_amount) AS DECIMAL(29,4)) AS net_revenue FROM fact GROUP BY product_key),
+ra AS (SELECT product_id, count(*) AS review_count, avg(rating) AS avg_rating FROM r GROUP BY product_id)
+SELECT d.product_key, d.product_name, d.product_category_name, sa.units_sold, sa.gross_revenue, sa.discount_amount,
+       sa.net_revenue, coalesce(ra.review_count, 0) AS review_count, ra.avg_rating
+FROM d LEFT JOIN sa ON d.product_key = sa.product_key LEFT JOIN ra ON d.product_key = ra.product_id""").replace(
+    "\n, d AS", ",\n d AS")
+
+CART_ITEM_DETAILS_SQL = f"""
+WITH d AS ({DIM_PRODUCT_SQL})
+SELECT c.shopping_cart_item_id, c.shopping_cart_id, c.product_id, {_int('c.quantity')} AS quantity,
+       {_ts('c.date_created')} AS date_created, d.product_name, d.list_price, d.product_category_name
+FROM cart_item c LEFT JOIN d ON c.product_id = d.product_key"""
+
+RFM_SEGMENT_SHARE_SQL = f"""
+WITH r AS ({CUSTOMER_RFM_SQL})
+SELECT segment, count(*) AS customer_count, count(*) / sum(count(*)) OVER () AS share FROM r GROUP BY segment"""
+
+TRENDING_PRODUCTS_SQL = _with_fact(f"""
+, d AS ({DIM_PRODUCT_SQL}),
+i AS (SELECT product_key AS product_id, CAST(make_date(order_date_key // 10000, (order_date_key // 100) % 100,
+                                                       order_date_key % 100) AS TIMESTAMP) AS t FROM fact
+      UNION ALL SELECT product_id, review_date FROM ({CLEAN_REVIEWS_SQL})
+      UNION ALL SELECT product_id, {_ts('date_created')} FROM cart_item),
+w AS (SELECT i.product_id, wd.window_days FROM i, (VALUES (7), (30)) wd(window_days)
+      WHERE i.product_id IS NOT NULL AND i.t IS NOT NULL AND i.t <= TIMESTAMP '2025-07-01 00:00:00'
+        AND i.t > TIMESTAMP '2025-07-01 00:00:00' - to_days(wd.window_days)),
+g AS (SELECT product_id, window_days, count(*) AS total_interactions FROM w GROUP BY ALL)
+SELECT g.product_id, d.product_name, d.product_category_name AS category, g.total_interactions,
+       CAST(dense_rank() OVER (PARTITION BY g.window_days ORDER BY g.total_interactions DESC) AS INTEGER) AS rank,
+       CAST(g.window_days AS INTEGER) AS window_days, TIMESTAMP '2025-07-01 00:00:00' AS computed_at
+FROM g LEFT JOIN d ON g.product_id = d.product_key""").replace("\n, d AS", ",\n d AS")
+
+
 def all_queries() -> dict[str, str]:
     """Query name to DuckDB SQL, for the queries whose answer SQL can state exactly."""
     return {
@@ -533,4 +718,24 @@ def all_queries() -> dict[str, str]:
         "customer_history": CUSTOMER_HISTORY_SQL,
         "dim_customer": DIM_CUSTOMER_SQL,
         "customer_value": CUSTOMER_VALUE_SQL,
+        "dim_territory": DIM_TERRITORY_SQL,
+        "dim_salesperson": DIM_SALESPERSON_SQL,
+        "salesperson_performance": SALESPERSON_PERFORMANCE_SQL,
+        "category_revenue_trend": CATEGORY_REVENUE_TREND_SQL,
+        "territory_aov_trend": TERRITORY_AOV_TREND_SQL,
+        "daily_sales_summary": DAILY_SALES_SUMMARY_SQL,
+        "price_realization": PRICE_REALIZATION_SQL,
+        "top_products": TOP_PRODUCTS_SQL,
+        "offer_products": OFFER_PRODUCTS_SQL,
+        "product_price_changes": PRODUCT_PRICE_CHANGES_SQL,
+        "product_as_of": PRODUCT_AS_OF_SQL,
+        "sales_at_historical_attributes": SALES_AT_HISTORICAL_ATTRIBUTES_SQL,
+        "late_arriving_lines": LATE_ARRIVING_LINES_SQL,
+        "clean_reviews": CLEAN_REVIEWS_SQL,
+        "review_ratings": REVIEW_RATINGS_SQL,
+        "lowest_rated_products": LOWEST_RATED_PRODUCTS_SQL,
+        "product_performance": PRODUCT_PERFORMANCE_SQL,
+        "cart_item_details": CART_ITEM_DETAILS_SQL,
+        "rfm_segment_share": RFM_SEGMENT_SHARE_SQL,
+        "trending_products": TRENDING_PRODUCTS_SQL,
     }
