@@ -676,6 +676,101 @@ SELECT g.product_id, d.product_name, d.product_category_name AS category, g.tota
 FROM g LEFT JOIN d ON g.product_id = d.product_key""").replace("\n, d AS", ",\n d AS")
 
 
+TRENDING_COMPARISON_SQL = f"""
+WITH t AS ({TRENDING_PRODUCTS_SQL}),
+a AS (SELECT * FROM t WHERE window_days = 7), b AS (SELECT * FROM t WHERE window_days = 30)
+SELECT coalesce(a.product_id, b.product_id) AS product_id, coalesce(a.product_name, b.product_name) AS product_name,
+       a.total_interactions AS interactions_7d, a.rank AS rank_7d, b.total_interactions AS interactions_30d,
+       b.rank AS rank_30d
+FROM a FULL OUTER JOIN b ON a.product_id = b.product_id"""
+
+
+def _rfm_at(as_of: str) -> str:
+    return CUSTOMER_RFM_SQL.replace("DATE '2025-07-01'", f"DATE '{as_of}'")
+
+
+_MONTHS = ("2025-02-01", "2025-03-01", "2025-04-01", "2025-05-01", "2025-06-01", "2025-07-01")
+
+CUSTOMER_SEGMENT_TRANSITIONS_SQL = "WITH " + ",\n".join(
+    f"s{i} AS (SELECT customer_key, segment FROM ({_rfm_at(d)}))" for i, d in enumerate(_MONTHS)) + "\n" + \
+    "\nUNION ALL\n".join(
+        f"SELECT DATE '{_MONTHS[i + 1]}' AS period_end, coalesce(a.segment, 'New') AS from_segment, "
+        f"b.segment AS to_segment, count(*) AS customers "
+        f"FROM s{i + 1} b LEFT JOIN s{i} a USING (customer_key) GROUP BY ALL" for i in range(len(_MONTHS) - 1))
+
+_DIMS = {
+    "dim_customer": (DIM_CUSTOMER_SQL, "customer_key"),
+    "dim_date": (DIM_DATE_SQL, "date_key"),
+    "dim_product": (DIM_PRODUCT_SQL, "product_key"),
+    "dim_territory": (DIM_TERRITORY_SQL, "territory_key"),
+    "dim_salesperson": (DIM_SALESPERSON_SQL, "salesperson_key"),
+}
+
+RULE_AUDIT_SQL = "\nUNION ALL\n".join(
+    [f"SELECT '{n}' AS dataset, '{k}_not_null' AS rule, count(*) FILTER (WHERE {k} IS NOT NULL) AS passed, "
+     f"count(*) FILTER (WHERE {k} IS NULL) AS failed FROM ({q})" for n, (q, k) in _DIMS.items()]
+    + [f"SELECT 'fact_order_lines', '{r}', count(*) FILTER (WHERE {cond}), count(*) FILTER (WHERE NOT coalesce({cond}, false)) "
+       f"FROM ({FACT_SQL})" for r, cond in (
+           ("line_key_not_null", "sales_order_line_key IS NOT NULL"),
+           ("grain_not_null", "sales_order_id IS NOT NULL AND sales_order_detail_id IS NOT NULL"),
+           ("customer_key_not_null", "customer_key IS NOT NULL"),
+           ("product_key_not_null", "product_key IS NOT NULL"))])
+
+PRIMARY_KEY_AUDIT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{n}' AS dataset, CAST({k} AS VARCHAR) AS key_value, count(*) AS occurrences FROM ({q}) "
+    f"GROUP BY {k} HAVING {k} IS NULL OR count(*) > 1"
+    for n, (q, k) in {**_DIMS, "fact_order_lines": (FACT_SQL, "sales_order_line_key")}.items())
+
+_REFERENCES = (("order_date_key", "order_date_key", "dim_date"), ("due_date_key", "due_date_key", "dim_date"),
+               ("ship_date_key", "ship_date_key", "dim_date"), ("customer_key", "customer_key", "dim_customer"),
+               ("product_key", "product_key", "dim_product"), ("territory_key", "territory_key", "dim_territory"),
+               ("salesperson_key", "salesperson_key", "dim_salesperson"))
+
+FOREIGN_KEY_AUDIT_SQL = "WITH fact AS (" + FACT_SQL + ")\n" + "\nUNION ALL\n".join(
+    f"SELECT '{ref}' AS reference, CAST({col} AS BIGINT) AS orphan_key, count(*) AS fact_rows FROM fact "
+    f"WHERE {col} IS NOT NULL AND {col} NOT IN (SELECT {_DIMS[dim][1]} FROM ({_DIMS[dim][0]}) "
+    f"WHERE {_DIMS[dim][1]} IS NOT NULL) GROUP BY {col}"
+    for ref, col, dim in _REFERENCES)
+
+SNAPSHOT_CHANGE_LOG_SQL = f"""
+WITH s AS (SELECT DISTINCT * FROM ({CLEAN_PRODUCTS_SQL})),
+d AS (SELECT export_date, row_number() OVER (ORDER BY export_date) AS idx FROM (SELECT DISTINCT export_date FROM s)),
+r AS (SELECT s.*, d.idx FROM s JOIN d USING (export_date)),
+j AS (SELECT coalesce(n.product_id, o.product_id) AS product_id, coalesce(n.idx, o.idx + 1) AS idx,
+             n.product_id IS NOT NULL AS is_now, o.product_id IS NOT NULL AS was,
+             ({" OR ".join(f"n.{x.strip()} IS DISTINCT FROM o.{x.strip()}" for x in _PRODUCT_TRACKED.split(","))}) AS diff,
+             n.modified_date IS DISTINCT FROM o.modified_date AS touch
+      FROM r n FULL OUTER JOIN r o ON n.product_id = o.product_id AND n.idx = o.idx + 1)
+SELECT j.product_id, d.export_date,
+       CASE WHEN NOT was THEN 'inserted' WHEN NOT is_now THEN 'deleted' WHEN diff THEN 'updated'
+            WHEN touch THEN 'touched' END AS change_type
+FROM j JOIN d USING (idx)
+WHERE idx > 1 AND (NOT was OR NOT is_now OR diff OR touch)"""
+
+RECOMMEND_PRODUCTS_SQL = _with_fact(f"""
+, dc AS ({DIM_CUSTOMER_SQL}),
+op AS (SELECT DISTINCT sales_order_id, product_key FROM fact WHERE product_key IS NOT NULL),
+w AS (SELECT a.product_key AS bought, b.product_key AS product_id, count(*) AS weight
+      FROM op a JOIN op b ON a.sales_order_id = b.sales_order_id AND a.product_key <> b.product_key GROUP BY ALL),
+bt AS (SELECT DISTINCT customer_key AS customer_id, product_key AS bought FROM fact
+       WHERE customer_key IS NOT NULL AND product_key IS NOT NULL),
+sc AS (SELECT bt.customer_id, w.product_id, sum(w.weight) AS score FROM bt JOIN w USING (bought)
+       WHERE NOT EXISTS (SELECT 1 FROM bt b2 WHERE b2.customer_id = bt.customer_id AND b2.bought = w.product_id)
+       GROUP BY ALL HAVING sum(w.weight) > 0),
+pe AS (SELECT customer_id, CAST(row_number() OVER (PARTITION BY customer_id ORDER BY score DESC, product_id) AS INTEGER)
+              AS position, product_id, 'personal' AS source, CAST(score AS BIGINT) AS score
+       FROM sc WHERE customer_id IN (SELECT customer_key FROM dc)),
+tr AS (SELECT product_id, total_interactions FROM ({TRENDING_PRODUCTS_SQL}) WHERE window_days = 30
+       ORDER BY rank, product_id LIMIT 10),
+tl AS (SELECT CAST(row_number() OVER (ORDER BY total_interactions DESC, product_id) AS INTEGER) AS position,
+              product_id, total_interactions FROM tr),
+cold AS (SELECT customer_key AS customer_id FROM dc WHERE customer_key NOT IN (SELECT customer_id FROM bt))
+SELECT * FROM pe WHERE position <= 10
+UNION ALL
+SELECT cold.customer_id, tl.position, tl.product_id, 'trending', CAST(tl.total_interactions AS BIGINT)
+FROM cold, tl""").replace("\n, dc AS", ",\n dc AS")
+
+
 def all_queries() -> dict[str, str]:
     """Query name to DuckDB SQL, for the queries whose answer SQL can state exactly."""
     return {
@@ -738,4 +833,11 @@ def all_queries() -> dict[str, str]:
         "cart_item_details": CART_ITEM_DETAILS_SQL,
         "rfm_segment_share": RFM_SEGMENT_SHARE_SQL,
         "trending_products": TRENDING_PRODUCTS_SQL,
+        "trending_comparison": TRENDING_COMPARISON_SQL,
+        "customer_segment_transitions": CUSTOMER_SEGMENT_TRANSITIONS_SQL,
+        "rule_audit": RULE_AUDIT_SQL,
+        "primary_key_audit": PRIMARY_KEY_AUDIT_SQL,
+        "foreign_key_audit": FOREIGN_KEY_AUDIT_SQL,
+        "snapshot_change_log": SNAPSHOT_CHANGE_LOG_SQL,
+        "recommend_products": RECOMMEND_PRODUCTS_SQL,
     }
