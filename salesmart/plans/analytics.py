@@ -43,10 +43,13 @@ def _sum_net(name: str = "net_revenue"):
 def latest_order_revision(raw_orders: DataFrame) -> DataFrame:
     """One cleaned header per order: latest modified date, then revision, then export."""
     typed = drop_invalid(type_orders(raw_orders, extra=("modified_date", "export_file")), order_rules())
+    # After the three ranking columns, every output column breaks remaining
+    # ties, so reruns keep the same row even when revisions disagree.
+    tiebreak = ("order_date", "due_date", "ship_date", "status", "online_order_flag", "customer_id",
+                "sales_person_id", "territory_id", "sub_total", "tax_amt", "freight", "total_due")
     newest = latest_per_key(typed, ["sales_order_id"], [
         c("modified_date").desc_nulls_last(), c("revision_number").desc_nulls_last(),
-        c("export_file").desc_nulls_last(), c("status").desc_nulls_last(),
-        c("order_date").desc_nulls_last()])
+        c("export_file").desc_nulls_last(), *[c(t).desc_nulls_last() for t in tiebreak]])
     return newest.select(
         "sales_order_id", "revision_number", "order_date", "due_date", "ship_date", "status",
         "online_order_flag", "customer_id", "sales_person_id", "territory_id", "sub_total", "tax_amt",

@@ -260,8 +260,11 @@ LATEST_ORDER_REVISION_SQL = f"""
 WITH t AS (SELECT * FROM ({TYPED_ORDERS_SQL})
            WHERE sales_order_id IS NOT NULL AND customer_id IS NOT NULL AND order_date IS NOT NULL),
 r AS (SELECT *, row_number() OVER (PARTITION BY sales_order_id ORDER BY modified_date DESC NULLS LAST,
-             revision_number DESC NULLS LAST, export_file DESC NULLS LAST, status DESC NULLS LAST,
-             order_date DESC NULLS LAST) AS rn FROM t)
+             revision_number DESC NULLS LAST, export_file DESC NULLS LAST, order_date DESC NULLS LAST,
+             due_date DESC NULLS LAST, ship_date DESC NULLS LAST, status DESC NULLS LAST,
+             online_order_flag DESC NULLS LAST, customer_id DESC NULLS LAST, sales_person_id DESC NULLS LAST,
+             territory_id DESC NULLS LAST, sub_total DESC NULLS LAST, tax_amt DESC NULLS LAST,
+             freight DESC NULLS LAST, total_due DESC NULLS LAST) AS rn FROM t)
 SELECT sales_order_id, revision_number, order_date, due_date, ship_date, status, online_order_flag, customer_id,
        sales_person_id, territory_id, sub_total, tax_amt, freight, total_due FROM r WHERE rn = 1"""
 
@@ -293,9 +296,10 @@ FROM h JOIN l USING (sales_order_id)
 WHERE h.sub_total IS NULL OR l.null_line_totals > 0 OR h.sub_total <> l.lines_total"""
 
 _EVENTS = """
-first AS (SELECT event_id, arg_min(customer_id, arrived_at) AS customer_id, arg_min(product_id, arrived_at) AS product_id,
-                 arg_min(interaction_type, arrived_at) AS interaction_type,
-                 timezone('UTC', arg_min(event_timestamp, arrived_at)) AS event_timestamp,
+first AS (SELECT event_id, arg_min_null(customer_id, arrived_at) AS customer_id,
+                 arg_min_null(product_id, arrived_at) AS product_id,
+                 arg_min_null(interaction_type, arrived_at) AS interaction_type,
+                 timezone('UTC', arg_min_null(event_timestamp, arrived_at)) AS event_timestamp,
                  timezone('UTC', min(arrived_at)) AS arrived_at
           FROM interaction_events GROUP BY event_id),
 counted AS (SELECT event_id, customer_id, product_id, lower(trim(interaction_type)) AS interaction_type, event_timestamp

@@ -12,7 +12,7 @@ from salesmart.plans import jobs, duckdb_statements
 from salesmart.sources.tables import WAREHOUSE_SOURCES
 
 JOB_FOR = {"read_store_records": jobs.read_store_lines, "read_person_records": jobs.read_person_lines}
-SCALES = ("sf0.001", "sf0.01")
+SCALES = ("sf0.001", "sf0.01", "odd")
 
 
 def _norm(v):
