@@ -1,8 +1,6 @@
 """Laws the jobs must keep on the sample data, checked against brute force where useful."""
 
-import datetime as dt
 import os
-from decimal import Decimal
 
 import numpy as np
 import pytest
