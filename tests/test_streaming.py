@@ -81,3 +81,14 @@ def test_order_line_ingest_resumes(spark, tmp_path):
     want = clean.clean_order_lines(df, extra=("export_file",))
     assert got.count() == 3 and got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     assert pipeline.read_log(spark, out + "/q").count() == 1
+
+
+def test_sliding_windows_golden(spark):
+    at = dt.datetime(2025, 6, 1, 10, 0, 30)
+    buy = dt.datetime(2025, 6, 1, 10, 2, 10)
+    events = spark.createDataFrame([(1, 5, 1, "view", at, at), (2, 5, 2, "purchase", buy, buy)],
+                                   pipeline.EVENT_SCHEMA)
+    rows = {r["window_start"].strftime("%H:%M"): (list(r["recent_product_ids"]), r["view_count"], r["purchase_count"])
+            for r in ev.interaction_features(events).collect()}
+    assert rows == {"09:56": ([1], 1, 0), "09:57": ([1], 1, 0), "09:58": ([1, 2], 1, 1), "09:59": ([1, 2], 1, 1),
+                    "10:00": ([1, 2], 1, 1), "10:01": ([2], 0, 1), "10:02": ([2], 0, 1)}
