@@ -127,3 +127,25 @@ def test_salted_pairs_equal_plain_pairs(spark):
     assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0
     assert salted.count() == 12 * 11 // 2
     assert {tuple(r) for r in salted.where("order_count > 1").collect()} == {(10, 11, 2), (11, 12, 2)}
+
+
+def test_customer_geography_keeps_current_customers(spark, small, model):
+    geo = jobs.customer_geography(spark, small)
+    assert geo.count() == model.dim_customer.count()
+    assert geo.select("customer_id").distinct().count() == geo.count()
+
+
+def test_feature_store_catalog(spark, model, tmp_path):
+    from salesmart.plans import feature_store as fs
+
+    interaction = ev.interaction_features(model.events)
+    rfm = analytics.customer_rfm(model.fact, "2025-07-01")
+    root = str(tmp_path / "features")
+    first = fs.feature_versions(spark, interaction, rfm, root, "v1", "2025-07-01 00:00:00", "2025-07-01")
+    rows = first.collect()
+    assert len(rows) == len(fs.INTERACTION_FEATURES.descriptions) + len(fs.RFM_FEATURES.descriptions)
+    assert {r["feature_set"] for r in rows} == {"customer_interaction_windows", "customer_rfm"}
+    assert all(r["row_count"] > 0 and r["owner"] for r in rows)
+    again = fs.feature_versions(spark, interaction, rfm, root, "v1", "2025-07-01 00:00:00", "2025-07-01")
+    assert {tuple(r) for r in again.collect()} == {tuple(r) for r in rows}
+    assert fs.read_latest(spark, fs.RFM_FEATURES, root).count() == rfm.count()
