@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.parsing import (export_date, parse_flag, parse_int, parse_long, parse_money,
                                  parse_timestamp)
-from ..operators.quality import drop_invalid, rejected_rows
+from ..operators.quality import drop_invalid, rejected_counts, rejected_rows
 from ..sources.records import read_person_records, read_store_records
 
 c = F.col
@@ -151,6 +151,13 @@ def quarantine_rows(raw_orders: DataFrame, raw_lines: DataFrame) -> DataFrame:
     return orders.unionByName(lines)
 
 
+def rejected_counts_per_rule(raw_orders: DataFrame, raw_lines: DataFrame) -> DataFrame:
+    """Rejected rows per entity and rule, counted in one pass over each table."""
+    orders = rejected_counts(type_orders(raw_orders), order_rules()).withColumn("entity", F.lit("order"))
+    lines = rejected_counts(type_order_lines(raw_lines), line_rules()).withColumn("entity", F.lit("line"))
+    return orders.unionByName(lines).select("entity", "rule", "rejected")
+
+
 def clean_customers(raw: DataFrame) -> DataFrame:
     """One row per customer per export with a person or a store; copies stay."""
     typed = raw.select(

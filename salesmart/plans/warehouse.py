@@ -185,3 +185,60 @@ def refresh_warehouse(spark: SparkSession, source_root: str, warehouse_root: str
     wh.write(audits.primary_key_audit({**dims, "fact_order_lines": fact}), "audits", "primary_key_audit")
     wh.write(audits.foreign_key_audit(dims, fact), "audits", "foreign_key_audit")
     return spark.createDataFrame(counts, "dataset string, row_count bigint")
+
+
+def write_replacing_partitions(df: DataFrame, path: str, partition_by: tuple[str, ...]) -> None:
+    """Write ``df`` partitioned, replacing only the partitions it holds (a rerun of one as-of date)."""
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partition_by).parquet(path))
+
+
+def publish_analytics(spark: SparkSession, source_root: str, warehouse_root: str,
+                      as_of="2025-07-01 00:00:00") -> DataFrame:
+    """Write the analytics tables next to the marts; one row per table with its rows.
+
+    Reads the stored cleaned layer, star and fact of the warehouse (so run
+    ``refresh_warehouse`` first).  RFM, trending and recommendations are
+    partitioned by their as-of time; publishing the same as-of again replaces
+    that partition only.
+    """
+    from . import analytics, recommend
+
+    wh = Warehouse(spark, warehouse_root)
+
+    def read(*parts: str) -> DataFrame:
+        return spark.read.parquet(wh.path(*parts))
+
+    fact = read("star", "fact_order_lines").drop("order_month")
+    orders, lines = read("clean", "orders"), read("clean", "order_lines")
+    products, customers = read("star", "dim_product"), read("star", "dim_customer")
+    tables = ExportTables(spark, source_root)
+    reviews = clean.clean_reviews(tables.table("product_review"))
+    counts: list[tuple[str, int]] = []
+
+    def put(name: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
+        path = wh.path("analytics", name)
+        if partition_by:
+            write_replacing_partitions(df, path, partition_by)
+        else:
+            df.write.mode("overwrite").parquet(path)
+        stored = spark.read.parquet(path)
+        counts.append((name, stored.count()))
+        return stored
+
+    raw_orders, raw_lines = _raw(spark, warehouse_root, "sales_order_header"), _raw(spark, warehouse_root,
+                                                                                   "sales_order_detail")
+    put("quarantine", clean.quarantine_rows(raw_orders, raw_lines))
+    put("rejected_counts", clean.rejected_counts_per_rule(raw_orders, raw_lines))
+    put("online_orders", analytics.online_orders(orders, lines))
+    put("daily_sales_summary", analytics.daily_sales_summary(fact, products, customers))
+    put("product_performance", analytics.product_performance(fact, reviews, products))
+    as_of_date = str(as_of)[:10]
+    put("customer_rfm", analytics.customer_rfm(fact, as_of_date).withColumn(
+        "as_of", F.lit(as_of_date).cast("date")), ("as_of",))
+    trending = put("trending_products", analytics.trending_products(
+        fact, reviews, tables.table("cart_item"), products, as_of), ("computed_at",))
+    current = trending.where(c("computed_at") == F.lit(as_of).cast("timestamp"))
+    put("recommendations", recommend.recommend_products(fact, customers, current).withColumn(
+        "computed_at", F.lit(as_of).cast("timestamp")), ("computed_at",))
+    return spark.createDataFrame(counts, "dataset string, row_count bigint")

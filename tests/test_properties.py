@@ -149,3 +149,20 @@ def test_feature_store_catalog(spark, model, tmp_path):
     again = fs.feature_versions(spark, interaction, rfm, root, "v1", "2025-07-01 00:00:00", "2025-07-01")
     assert {tuple(r) for r in again.collect()} == {tuple(r) for r in rows}
     assert fs.read_latest(spark, fs.RFM_FEATURES, root).count() == rfm.count()
+
+
+def test_publish_analytics_replaces_the_same_as_of(spark, small, tmp_path):
+    from salesmart.plans import warehouse
+
+    root = str(tmp_path / "wh")
+    warehouse.refresh_warehouse(spark, small, root)
+    first = {r[0]: r[1] for r in warehouse.publish_analytics(spark, small, root).collect()}
+    again = {r[0]: r[1] for r in warehouse.publish_analytics(spark, small, root).collect()}
+    assert first == again
+    assert first["trending_products"] == jobs.trending_products(spark, small).count()
+    assert first["customer_rfm"] == jobs.customer_rfm(spark, small).count()
+    rejected = {(r["entity"], r["rule"]): r["rejected"]
+                for r in spark.read.parquet(os.path.join(root, "analytics", "rejected_counts")).collect()}
+    quarantine = jobs.quarantine_rejected_rows(spark, small)
+    assert rejected[("order", "order_date_not_null")] == quarantine.where(
+        F.array_contains("failed_rules", "order_date_not_null") & (F.col("entity") == "order")).count()
