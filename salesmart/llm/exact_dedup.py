@@ -43,7 +43,7 @@ def find_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     body = fold_ascii_case(text_or_empty(text_col))
     head = F.substring(fold_ascii_case(F.substring(text_or_empty(text_col), 1, FIRST_BYTES)).cast("binary"), 1, FIRST_BYTES)
     rows = docs.select(F.struct(*(carry or ["*"])).alias("row"), F.col(id_col).alias("id"), head.alias("head"), body.alias("body"))
-    crowded = rows.groupBy("head").agg(F.count("*").alias("n")).where("n > 1")
+    crowded = stored(rows.groupBy("head").agg(F.count("*").alias("n")).where("n > 1"), "exact-dedup")
     rows = stored(
         rows.join(crowded, "head", "left").select(
             F.monotonically_increasing_id().alias("rid"), "row", "id",
@@ -55,7 +55,7 @@ def find_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     done, width = None, NEXT_BYTES
     while True:
         split = pending.withColumn("piece", F.substring("rest", 1, width))
-        parts = split.groupBy("part", "piece").agg(F.count("*").alias("n"), F.max(F.struct("id", "rid")).alias("top"))
+        parts = stored(split.groupBy("part", "piece").agg(F.count("*").alias("n"), F.max(F.struct("id", "rid")).alias("top")), "exact-dedup")
         goes_on = (F.col("n") > 1) & (F.length("piece") == width)
         level = stored(
             split.join(parts, ["part", "piece"]).select(
