@@ -26,6 +26,12 @@ def text_or_empty(column: str | Column) -> Column:
     return F.coalesce(F.col(column) if isinstance(column, str) else column, F.lit(""))
 
 
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """Have Python workers take 1,000 rows at a time: texts are long, and a worker holds a whole batch."""
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    return docs
+
+
 def stored(df: DataFrame, kind: str) -> DataFrame:
     """Write ``df`` to a new folder below the shared checkpoint folder and read it back.
 
@@ -90,7 +96,7 @@ class Words:
         return mixed((total[self.end - 1] - total[self.start - 1]) * down[self.start])
 
 
-def batches(texts: list[str], characters: int = 1 << 20):
+def batches(texts: list[str], characters: int = 1 << 19):
     """Cut a list of texts into ranges of about ``characters`` characters; a longer text gets its own range."""
     begin = size = 0
     for i, t in enumerate(texts):

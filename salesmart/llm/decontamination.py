@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import Words, batches, mixed, read_table, shingles, stored, text_or_empty
+from .common import Words, batches, in_small_batches, mixed, read_table, shingles, stored, text_or_empty
 
 SHINGLE_WORDS = 5
 CONTAINMENT = 0.8
@@ -129,7 +129,7 @@ def find_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """
     found = docs.sparkSession.createDataFrame([], "doc_id long, item_id long, containment double")
     for index in index_blocks(items):
-        hits = docs.select("doc_id", F.inline(items_inside(F.col("text"), index)).alias("item_id", "containment"))
+        hits = in_small_batches(docs).select("doc_id", F.inline(items_inside(F.col("text"), index)).alias("item_id", "containment"))
         found = found.union(stored(hits, "decontamination"))
     return found
 
@@ -137,7 +137,7 @@ def find_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The documents without any benchmark item, with their columns unchanged."""
     for index in index_blocks(items):
-        docs = docs.where(F.size(items_inside(F.col("text"), index)) == 0)
+        docs = in_small_batches(docs).where(F.size(items_inside(F.col("text"), index)) == 0)
     return docs
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from .common import read_table, stored
+from .common import in_small_batches, read_table, stored
 
 MIN_PAGES = 10  # a template recurs on at least this many pages of its host
 MIN_SHARE = 0.1  # and on at least this share of them
@@ -148,7 +148,7 @@ def site_templates(pages: DataFrame) -> DataFrame:
             found = [(host, s) for host, html in zip(f["host"], f["html"]) for s in (-1, *PageText(html).subtrees)]
             yield pd.DataFrame(found, columns=["host", "subtree"])
 
-    own = pages.select(host_of(F.col("url")).alias("host"), F.coalesce("html", F.lit("")).alias("html")).where("host <> ''")
+    own = in_small_batches(pages).select(host_of(F.col("url")).alias("host"), F.coalesce("html", F.lit("")).alias("html")).where("host <> ''")
     counts = stored(own.mapInPandas(subtrees, "host string, subtree long").groupBy("host", "subtree").agg(F.count("*").alias("n")).where(f"n >= {MIN_PAGES}"), "site-templates")
     total = counts.where("subtree = -1").select("host", F.col("n").alias("pages"))
     many = counts.where("subtree <> -1").join(total, "host").where(F.col("n") >= MIN_SHARE * F.col("pages"))
@@ -172,7 +172,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     templates.
     """
     found = stored(site_templates(pages), "site-templates").withColumnRenamed("host", "__host").withColumnRenamed("templates", "__templates")
-    joined = pages.withColumn("__page_host", host_of(F.col("url"))).join(found, F.col("__page_host") == F.col("__host"), "left")
+    joined = in_small_batches(pages).withColumn("__page_host", host_of(F.col("url"))).join(found, F.col("__page_host") == F.col("__host"), "left")
     return joined.withColumn("text", _main_text(F.coalesce("html", F.lit("")), F.col("__templates"))).drop("__host", "__page_host", "__templates")
 
 

@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import Words, batches, mixed, read_table, shingles, stored, text_or_empty
+from .common import Words, batches, in_small_batches, mixed, read_table, shingles, stored, text_or_empty
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -170,7 +170,7 @@ def link_texts(docs: DataFrame) -> DataFrame:
     pair of blocks in a task of its own.  Counts and one connection per text leave a task, not
     pairs.
     """
-    texts = docs.select(F.col("doc_id"), text_or_empty("text").alias("text")).withColumn("node", text_key(F.col("text")))
+    texts = in_small_batches(docs).select(F.col("doc_id"), text_or_empty("text").alias("text")).withColumn("node", text_key(F.col("text")))
     sketched = texts.select("node", "doc_id", _sketch(F.col("text")).alias("s")).select("node", "doc_id", "s.*").where("size > 0")
     sketched = stored(sketched, "near-duplicates")
     banded = sketched.select("node", F.explode("bands").alias("hub")).distinct()

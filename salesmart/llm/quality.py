@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import Words, batches, read_table, stored, text_or_empty
+from .common import Words, batches, in_small_batches, read_table, stored, text_or_empty
 
 PASSAGE_WORDS = 64
 SYMBOLS = b".,;:!?'\"()-|*#$%&@/=_<>"  # characters with a share of their own in a passage's encoding
@@ -140,7 +140,7 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, rows: int = TRAINING
             parts = np.split(x, np.cumsum(counts)[:-1])
             yield pd.DataFrame({"doc_id": f["doc_id"], "quality": f["quality"], "x": [a.tobytes() for a in parts]})
 
-    texts = docs.select("doc_id", text_or_empty("text").alias("text")).join(F.broadcast(sample), "doc_id")
+    texts = in_small_batches(docs).select("doc_id", text_or_empty("text").alias("text")).join(F.broadcast(sample), "doc_id")
     found = texts.mapInPandas(encode, "doc_id long, quality int, x binary").toPandas().sort_values(["doc_id", "x"])
     if found.empty:
         return None

@@ -14,7 +14,7 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import read_table, text_or_empty
+from .common import in_small_batches, read_table, text_or_empty
 
 SPACE = "▁"  # how pieces write a blank
 MODEL_FILE = "piece_bpe_32k.model"
@@ -136,7 +136,7 @@ def encode_documents(docs: DataFrame, model: bytes | None = None, text_col: str
     ties and NULLs in other columns change nothing; an empty table stays empty.  A text
     is encoded whole, whatever its length.
     """
-    both = docs.select("*", coded(text_or_empty(text_col), model or read_model()).alias("__coded"))
+    both = in_small_batches(docs).select("*", coded(text_or_empty(text_col), model or read_model()).alias("__coded"))
     return both.withColumns({
         "token_ids": F.col("__coded.ids"), "n_tokens": (F.octet_length("__coded.ids") / 4).cast("long"),
         "decoded": F.col("__coded.decoded")}).drop("__coded")

@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import Words, batches, read_table, shingles, stored, text_or_empty
+from .common import Words, batches, in_small_batches, read_table, shingles, stored, text_or_empty
 from .fm_index import FMIndex
 
 WINDOW = 35  # words
@@ -145,7 +145,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     pieces are looked up in it.  Copies of a piece are counted before they are shuffled.
     """
     text = text_or_empty(text_col)
-    texts = docs.select(F.col(id_col), text.alias("text"), F.unhex(F.md5(text)).alias("key"))
+    texts = in_small_batches(docs).select(F.col(id_col), text.alias("text"), F.unhex(F.md5(text)).alias("key"))
     anchors = stored(texts.select("key", _anchors(F.col("text")).alias("anchors")).where(F.size("anchors") > 0), "substring-dedup")
     single = anchors.select("key", F.explode("anchors").alias("anchor"))
     recurring = stored(single.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "substring-dedup")
