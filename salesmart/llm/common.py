@@ -58,7 +58,7 @@ class _Powers:
 
     def get(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         if len(self.up) < n:
-            size = max(n, 1 << 21)
+            size = max(n, 1 << 19)
             self.up, self.down = np.full(size, _MULTIPLIER, np.uint64), np.full(size, _INVERSE, np.uint64)
             self.up[0] = self.down[0] = 1
             np.cumprod(self.up, out=self.up)
@@ -96,7 +96,7 @@ class Words:
         return mixed((total[self.end - 1] - total[self.start - 1]) * down[self.start])
 
 
-def batches(texts: list[str], characters: int = 1 << 19):
+def batches(texts: list[str], characters: int = 1 << 18):
     """Cut a list of texts into ranges of about ``characters`` characters; a longer text gets its own range."""
     begin = size = 0
     for i, t in enumerate(texts):

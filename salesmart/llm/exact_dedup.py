@@ -45,7 +45,7 @@ def find_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     rows = docs.select(F.struct(*(carry or ["*"])).alias("row"), F.col(id_col).alias("id"), head.alias("head"), body.alias("body"))
     crowded = stored(rows.groupBy("head").agg(F.count("*").alias("n")).where("n > 1"), "exact-dedup")
     rows = stored(
-        rows.join(crowded, "head", "left").select(
+        rows.join(crowded.hint("merge"), "head", "left").select(
             F.monotonically_increasing_id().alias("rid"), "row", "id",
             F.when(F.col("n") > 1, F.col("body").cast("binary")).alias("rest")),
         "exact-dedup")

@@ -43,6 +43,13 @@ def signatures(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return np.vstack(values), np.concatenate(sizes) if sizes else np.zeros(0, int)
 
 
+def minhash_of_sets(sets: list[np.ndarray]) -> np.ndarray:
+    """MinHash values of sets of shingles, none of them empty."""
+    first = np.cumsum([0, *map(len, sets[:-1])])
+    every = np.concatenate(sets)
+    return np.stack([np.minimum.reduceat(every * m, first) & np.uint64(0xFFFFFFFF) for m in MULTIPLIERS], 1).astype(np.uint32)
+
+
 def band_keys(values: np.ndarray) -> np.ndarray:
     """One 63-bit key per text and band."""
     keys = shingles_of_rows(values[:, : BANDS * ROWS].reshape(len(values), BANDS, ROWS).astype(np.uint64))
@@ -128,11 +135,11 @@ def text_key(text: Column) -> Column:
 
 
 def _sketch(text: Column) -> Column:
-    @F.pandas_udf("minhash binary, bands array<long>, size int")
+    @F.pandas_udf("bands array<long>, size int")
     def sketch(frames: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in frames:
             values, sizes = signatures(list(texts))
-            yield pd.DataFrame({"minhash": [v.tobytes() for v in values], "bands": list(band_keys(values)), "size": sizes.astype(np.int32)})
+            yield pd.DataFrame({"bands": list(band_keys(values)), "size": sizes.astype(np.int32)})
 
     return sketch(text)
 
@@ -144,8 +151,8 @@ def _compare(block: pd.DataFrame) -> pd.DataFrame:
     one = sides[1].empty
     a, b = sides[0], sides[0] if one else sides[1]
     sets = [[np.unique(shingles(Words([t.lower()]).hashes(), SHINGLE_WORDS)) for t in s["text"]] for s in ([a] if one else [a, b])]
-    values = [np.frombuffer(b"".join(s["minhash"]), np.uint32).reshape(-1, HASHES) for s in (a, b)]
-    found = similar_pairs(sets[0], sets[-1], *values)
+    values = [minhash_of_sets(s) for s in sets]
+    found = similar_pairs(sets[0], sets[-1], values[0], values[-1])
     if one:
         np.fill_diagonal(found, False)
     names = list(a["node"]) + ([] if one else list(b["node"]))
@@ -183,12 +190,13 @@ def link_texts(docs: DataFrame) -> DataFrame:
     placed = members.join(stored(blocks, "near-duplicates"), "label").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
     placed = stored(placed.select("node", "doc_id", "label", "block", "blocks"), "near-duplicates")
     same = lambda left, right: (left["node"] == right["node"]) & left["doc_id"].eqNullSafe(right["doc_id"])
-    with_text = texts.join(placed, same(texts, placed)).select(placed["*"], "text")
-    with_sketch = with_text.join(sketched, same(with_text, sketched)).select(with_text["*"], "minhash")
+    # Texts are merged with the candidates at every size: a plan that broadcasts the candidates of
+    # a small corpus says nothing about a large one.
+    with_text = texts.join(placed.hint("merge"), same(texts, placed)).select(placed["*"], "text")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    dealt = with_sketch.withColumn("other", other).select(
+    dealt = with_text.withColumn("other", other).select(
         "label", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-        F.when(F.col("block") <= F.col("other"), "a").otherwise("b").alias("side"), "node", "text", "minhash")
+        F.when(F.col("block") <= F.col("other"), "a").otherwise("b").alias("side"), "node", "text")
     found = stored(dealt.groupBy("label", "low", "high").applyInPandas(_compare, "node binary, links long, hub binary"), "near-duplicates")
     return found.groupBy("node").agg(F.sum("links").alias("links")).join(connected(found), "node")
 

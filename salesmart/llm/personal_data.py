@@ -105,19 +105,22 @@ def find_personal_data(docs: DataFrame, text_col: str = "text", carry: list[str]
     """
     text = text_or_empty(text_col)
     found = docs.select(F.struct(*(carry or ["*"])).alias("row"), *(located(text, p).alias(k) for k, p in PATTERNS.items()), located(text, IDENTIFIER).alias("words"))
-    span = lambda x, kind: F.struct(x["start"].alias("start"), kind.alias("kind"), x["stop"].alias("stop"))
+    span = lambda x, kind: F.struct(x["start"].alias("start"), kind.alias("kind"), x["stop"].alias("stop"), x["value"].alias("value"))
     valid = lambda kind: F.transform(F.filter(kind, lambda x: is_valid(kind, x["value"])), lambda x: span(x, F.lit(KINDS.index(kind))))
     context = lambda x: F.lower(F.substring_index(F.rtrim(F.regexp_replace(x["before"], r"\s", " ")), " ", -1))
     words = F.transform("words", lambda x: F.struct(x["start"].alias("start"), x["stop"].alias("stop"), x["value"].alias("value"), context(x).alias("context")))
-    rows = stored(found.select(F.monotonically_increasing_id().alias("rid"), "row", F.array_sort(F.concat(*map(valid, KINDS))).alias("base"), words.alias("words")), "personal-data")
+    rows = stored(found.select(F.monotonically_increasing_id().alias("rid"), "row", F.array_sort(F.concat(*map(valid, KINDS))).alias("known"), words.alias("words")), "personal-data")
 
-    around = F.filter("base", lambda b: (b["start"] < F.col("word.stop")) & (b["stop"] > F.col("word.start")))
-    seen = rows.select("rid", "base", F.explode("words").alias("word")).where("word.context <> ''").select(
-        "rid", "word.*", F.try_element_at(around, F.lit(1))["kind"].alias("kind"))
+    # A word in a known span stands for the whole span, if the span begins in it.
+    around = F.filter("known", lambda b: (b["start"] < F.col("word.stop")) & (b["stop"] > F.col("word.start")))
+    seen = rows.select("rid", "known", F.explode("words").alias("word")).select("rid", "word.*", F.try_element_at(around, F.lit(1)).alias("span"))
+    seen = seen.where("context <> '' and (span is null or start <= span.start)").select(
+        "rid", "start", "stop", "context", F.coalesce("span.value", "value").alias("value"), F.col("span.kind").alias("kind"))
     contexts = learn_contexts(seen.select("context", "value", "kind"))
     more = seen.where("kind is null").drop("kind").join(contexts, "context").groupBy("rid").agg(
         F.collect_set(F.struct("start", "kind", "stop")).alias("more"))
-    return rows.join(stored(more, "personal-data"), "rid", "left").select(
+    base = F.transform("known", lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["stop"].alias("stop")))
+    return rows.join(stored(more, "personal-data"), "rid", "left").withColumn("base", base).select(
         "row", "base", F.when(F.col("more").isNull(), F.col("base")).otherwise(F.array_sort(F.concat("base", "more"))).alias("spans"))
 
 

@@ -15,7 +15,7 @@ from .fm_index import FMIndex
 
 WINDOW = 35  # words
 ANCHOR = 18  # words; every window has as many places for an anchor
-SHARD_WORDS = 400_000
+SHARD_WORDS = 200_000
 CROWD = 2_000  # different pieces around one anchor, from which on its windows are counted one by one
 WORD = re.compile(r"[^ \t-\r]+")
 
