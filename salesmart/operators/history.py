@@ -60,6 +60,17 @@ def _checked_snapshots(snapshots: DataFrame, keys: Sequence[str], at: str) -> Da
     return distinct.withColumn("_unique", unique).where(F.col("_unique")).drop("_unique")
 
 
+def newest(rows: DataFrame, at: str = "export_date") -> DataFrame:
+    """The rows of the latest ``at``; only that one date is computed beforehand."""
+    latest = rows.agg(F.max(at)).first()[0]
+    return rows.where(F.col(at) == F.lit(latest))
+
+
+def latest_snapshot(snapshot: DataFrame, keys: Sequence[str], at: str) -> DataFrame:
+    """A single snapshot, checked like those of a history: what the open rows of that history hold."""
+    return _checked_snapshots(snapshot, list(keys), at).drop(at)
+
+
 def history_from_snapshots(snapshots: DataFrame, keys: Sequence[str], at: str,
                            untracked: Sequence[str] = ()) -> DataFrame:
     """All versions implied by applying every snapshot in ``at`` order.

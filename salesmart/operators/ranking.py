@@ -77,19 +77,12 @@ def global_dense_rank(df: DataFrame, order: Sequence[Order], rank_col: str,
     return df.join(ranked, cond, "inner").drop(*[f"_k_{n}" for n in names])
 
 
-def window_dense_rank(df: DataFrame, order: Sequence[Order], rank_col: str,
-                      partition: Sequence[str] = ()) -> DataFrame:
-    """Dense rank within ``partition`` (use only when partitions are bounded)."""
-    w = Window.partitionBy(*partition).orderBy(*[_sort_expr(n, d) for n, d in order])
-    return df.withColumn(rank_col, F.dense_rank().over(w))
-
-
-def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Order], k: int,
+def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Order | Column], k: int,
                     position_col: str = "position") -> DataFrame:
-    """The first ``k`` rows of each group in ``order``, numbered 1..k.
+    """The first ``k`` rows of each group in ``order``, numbered 1..k; ``order`` also takes sort expressions.
 
     The filter on ``row_number`` lets Spark apply the limit in each map task
     before the shuffle, so a hot group sends at most ``k`` rows per task.
     """
-    w = Window.partitionBy(*group).orderBy(*[_sort_expr(n, d) for n, d in order])
+    w = Window.partitionBy(*group).orderBy(*[o if isinstance(o, Column) else _sort_expr(*o) for o in order])
     return df.withColumn(position_col, F.row_number().over(w)).where(F.col(position_col) <= k)

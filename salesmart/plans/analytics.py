@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from ..functions.amounts import average_order_value
 from ..functions.parsing import parse_timestamp
-from ..operators.dedup import latest_per_key
 from ..operators.history import rows_as_of, snapshot_positions
 from ..operators.quantiles import count_above, count_below, cut_points
 from ..operators.materialise import materialise
@@ -47,9 +46,9 @@ def latest_order_revision(raw_orders: DataFrame) -> DataFrame:
     # ties, so reruns keep the same row even when revisions disagree.
     tiebreak = ("order_date", "due_date", "ship_date", "status", "online_order_flag", "customer_id",
                 "sales_person_id", "territory_id", "sub_total", "tax_amt", "freight", "total_due")
-    newest = latest_per_key(typed, ["sales_order_id"], [
+    newest = top_k_per_group(typed, ["sales_order_id"], [
         c("modified_date").desc_nulls_last(), c("revision_number").desc_nulls_last(),
-        c("export_file").desc_nulls_last(), *[c(t).desc_nulls_last() for t in tiebreak]])
+        c("export_file").desc_nulls_last(), *[c(t).desc_nulls_last() for t in tiebreak]], 1)
     return newest.select(
         "sales_order_id", "revision_number", "order_date", "due_date", "ship_date", "status",
         "online_order_flag", "customer_id", "sales_person_id", "territory_id", "sub_total", "tax_amt",

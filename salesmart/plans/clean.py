@@ -111,7 +111,7 @@ def clean_orders(raw: DataFrame) -> DataFrame:
     """Typed order headers with an order id, a customer id and an order date.
 
     Repeated rows and repeated order ids are kept (no silent deduplication);
-    ``operators.dedup.latest_per_key`` picks one revision when that is wanted.
+    ``analytics.latest_order_revision`` picks one revision when that is wanted.
     """
     return drop_invalid(type_orders(raw), order_rules())
 

@@ -10,6 +10,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..operators.history import latest_snapshot, newest
 from ..operators.profile import column_profile
 from ..sources.records import read_person_records, read_store_records
 from ..sources.tables import ExportTables
@@ -76,11 +77,11 @@ class SalesModel:
 
     @cached_property
     def dim_customer(self) -> DataFrame:
-        return model.dim_customer(self.customer_history)
+        return model.dim_customer(latest_snapshot(model.customer_snapshot(newest(self.customers), self.persons, self.stores), ["customer_id"], "export_date"))
 
     @cached_property
     def dim_product(self) -> DataFrame:
-        return model.dim_product(self.product_history)
+        return model.dim_product(latest_snapshot(newest(self.products), ["product_id"], "export_date"))
 
     @cached_property
     def dim_date(self) -> DataFrame:

@@ -12,7 +12,8 @@ from ..functions.amounts import composite_key, discount_amount, gross_amount
 from ..functions.calendar import calendar_attributes, date_key
 from ..functions.labels import PRODUCT_CLASS_NAMES, PRODUCT_LINE_NAMES, STYLE_NAMES, decode, full_name
 from ..functions.parsing import export_date
-from ..operators.history import current_rows, history_from_snapshots
+from ..operators.history import history_from_snapshots
+from ..operators.ranking import top_k_per_group
 from ..operators.shaping import enforce_schema
 
 c = F.col
@@ -86,18 +87,20 @@ def product_history(products: DataFrame) -> DataFrame:
     return product_versions(products).select(*PRODUCT_HISTORY_COLUMNS, "valid_from", "valid_to")
 
 
-def dim_customer(history: DataFrame) -> DataFrame:
-    """Open customer versions: the customers of the latest export."""
-    return current_rows(history).select(c("customer_id").alias("customer_key"), *SNAPSHOT_COLUMNS)
+def dim_customer(current: DataFrame) -> DataFrame:
+    """The customers of the latest export, given as that snapshot or as the open rows of their history."""
+    return current.select(c("customer_id").alias("customer_key"), *SNAPSHOT_COLUMNS)
 
 
-def dim_product(history: DataFrame) -> DataFrame:
-    """Open product versions with decoded line, class and style labels.
+def dim_product(current: DataFrame) -> DataFrame:
+    """The products of the latest export with decoded line, class and style labels.
+
+    ``current`` is that snapshot, or the open rows of the product history.
 
     Codes are compared exactly: a padded ``'R '`` or a lower-case ``'r'`` decodes
     to NULL.
     """
-    return current_rows(history).select(
+    return current.select(
         c("product_id").alias("product_key"), "product_id", "product_name", "product_number",
         "product_category_id", "product_category_name", "product_subcategory_id",
         "product_subcategory_name", "make_flag", "finished_goods_flag", "color", "size", "weight",
@@ -134,7 +137,8 @@ def dim_salesperson(orders: DataFrame, persons: DataFrame) -> DataFrame:
     """Every salesperson id on a cleaned order, named from the latest person export.
 
     An id unknown to that export keeps its key with NULL attributes and an
-    empty name.
+    empty name.  Of several person rows with one id, one is taken, so that the key
+    stays unique.
     """
     ids = orders.select(c("sales_person_id").alias("salesperson_key")).where(
         c("salesperson_key").isNotNull()).distinct()
@@ -142,6 +146,8 @@ def dim_salesperson(orders: DataFrame, persons: DataFrame) -> DataFrame:
     current = persons.join(latest, on="export_date", how="inner").select(
         c("business_entity_id").alias("_pid"), person_display_name().alias("_name"),
         "person_type", "email_promotion")
+    order = [c(x).desc_nulls_last() for x in ("_name", "person_type", "email_promotion")]
+    current = top_k_per_group(current, ["_pid"], order, 1).drop("position")
     joined = ids.join(current, ids["salesperson_key"] == current["_pid"], "left")
     return joined.select(
         "salesperson_key",

@@ -22,29 +22,21 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.history import apply_snapshot, history_from_snapshots
+from ..operators.history import apply_snapshot, current_rows, history_from_snapshots
 from ..sources.lineage import INGESTED_AT, SOURCE_FILE, with_lineage
 from ..sources.tables import WAREHOUSE_SOURCES, ExportTables
-from ..session import use_utc
+from ..session import has_table, use_utc
 from . import audits, clean, marts, model
 
 c = F.col
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
-
-
 def land_source(spark: SparkSession, df: DataFrame, raw_path: str, ingested_at) -> int:
     """Append the rows of source files not yet landed in ``raw_path``; return its row count."""
     source = c("export_file") if "export_file" in df.columns else c("_metadata.file_path")
     stamped = with_lineage(df, source, ingested_at)
     text = stamped.select(*[c(x).cast("string").alias(x) for x in df.columns], INGESTED_AT, SOURCE_FILE)
-    if _exists(spark, raw_path):
+    if has_table(spark, raw_path):
         landed = spark.read.parquet(raw_path).select(SOURCE_FILE).distinct()
         text = text.join(landed, SOURCE_FILE, "left_anti")
     text.write.mode("append").parquet(raw_path)
@@ -85,18 +77,25 @@ class Warehouse:
 
     def current_history(self, entity: str) -> tuple[DataFrame | None, dt.datetime | None]:
         log = self.path("history", f"{entity}_versions")
-        if not _exists(self.spark, log):
+        if not has_table(self.spark, log):
             return None, None
-        row = self.spark.read.parquet(log).orderBy(c("created_at").desc()).limit(1).collect()[0]
+        row = self.spark.read.parquet(log).orderBy(c("created_at").desc(), c("last_applied").desc()).limit(1).collect()[0]
         return self.spark.read.parquet(row["path"]), row["last_applied"]
 
     def refresh_history(self, entity: str, snapshots: DataFrame, key: str, untracked: tuple[str, ...] = ()) -> DataFrame:
-        """Apply snapshots newer than the last applied one; write a new version only if any."""
+        """Apply snapshots newer than the last applied one; write a new version only if any.
+
+        Raises ``ValueError`` for a snapshot that was not applied before and is older than
+        the last one that was: a history cannot take it in between.
+        """
         history, last = self.current_history(entity)
-        dates = snapshots.select("export_date").distinct()
+        dates = {r[0] for r in snapshots.select("export_date").distinct().collect()}
         if last is not None:
-            dates = dates.where(c("export_date") > F.lit(last.date()))
-        new_dates = sorted(r[0] for r in dates.collect())
+            log = self.spark.read.parquet(self.path("history", f"{entity}_versions"))
+            dates -= {r[0].date() for r in log.select("last_applied").distinct().collect()}
+            if late := sorted(d for d in dates if d <= last.date()):
+                raise ValueError(f"{entity} exports of {', '.join(map(str, late))} arrived after that of {last.date()} was applied")
+        new_dates = sorted(dates)
         if not new_dates:
             return history
         if history is None:
@@ -110,8 +109,8 @@ class Warehouse:
                                          check_order=False)
         version = self.path("history", entity, f"v-{dt.datetime.now(dt.timezone.utc):%Y%m%d%H%M%S}-{uuid.uuid4().hex[:8]}")
         updated.write.parquet(version)
-        applied = dt.datetime.combine(new_dates[-1], dt.time())
-        self.spark.createDataFrame([(version, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), applied)],
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        self.spark.createDataFrame([(version, now, dt.datetime.combine(d, dt.time())) for d in new_dates],
                                    "path string, created_at timestamp, last_applied timestamp").write.mode(
             "append").parquet(self.path("history", f"{entity}_versions"))
         return self.spark.read.parquet(version)
@@ -150,8 +149,8 @@ def refresh_warehouse(spark: SparkSession, source_root: str, warehouse_root: str
     p_hist = keep("product_history", p_versions.select(*model.PRODUCT_HISTORY_COLUMNS, "valid_from", "valid_to"))
 
     dims = {
-        "dim_customer": model.dim_customer(c_hist),
-        "dim_product": model.dim_product(p_hist),
+        "dim_customer": model.dim_customer(current_rows(c_hist)),
+        "dim_product": model.dim_product(current_rows(p_hist)),
         "dim_date": model.dim_date(orders),
         "dim_territory": model.dim_territory(territories),
         "dim_salesperson": model.dim_salesperson(orders, persons),

@@ -6,6 +6,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 
@@ -63,3 +64,13 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, kind: str) -> str:
     """A fresh folder below the shared folder, unique to this run."""
     return os.path.join(shared_dir(spark), kind, uuid.uuid4().hex)
+
+
+def has_table(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet table was written to ``path``; only a missing path counts as absent, other errors are raised."""
+    try:
+        return bool(spark.read.parquet(path).columns)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise

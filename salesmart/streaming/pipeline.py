@@ -26,10 +26,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..operators.dedup import latest_per_key
+from ..operators.ranking import top_k_per_group
 from ..operators.quality import all_hold, rejected_rows
 from ..plans.clean import line_rules, type_order_lines
-from ..session import use_utc
+from ..session import has_table, use_utc
 from . import events as ev
 
 c = F.col
@@ -45,10 +45,7 @@ def _write_batch(df: DataFrame, table_dir: str, batch_id: int, partition_by: tup
 
 def _has_data(spark: SparkSession, path: str) -> bool:
     """Whether a batch log already holds at least one batch folder."""
-    try:
-        return BATCH in spark.read.parquet(path).columns
-    except Exception:
-        return False
+    return has_table(spark, path) and BATCH in spark.read.parquet(path).columns
 
 
 def read_log(spark: SparkSession, table_dir: str, schema: str | None = None) -> DataFrame:
@@ -122,13 +119,13 @@ def start_feature_stream(spark: SparkSession, dedup_dir: str, features_dir: str,
 def current_features(spark: SparkSession, features_dir: str) -> DataFrame:
     """The feature table: the last emitted version of every (customer, window)."""
     log = read_log(spark, features_dir)
-    return latest_per_key(log, ["customer_id", "window_start"], [c(BATCH).desc()]).drop(BATCH)
+    return top_k_per_group(log, ["customer_id", "window_start"], [c(BATCH).desc()], 1).drop(BATCH, "position")
 
 
 def current_latest_features(spark: SparkSession, latest_dir: str) -> DataFrame:
     """One row per customer: the greatest window start, last emitted version."""
     log = read_log(spark, latest_dir)
-    return latest_per_key(log, ["customer_id"], [c("window_start").desc(), c(BATCH).desc()]).drop(BATCH)
+    return top_k_per_group(log, ["customer_id"], [c("window_start").desc(), c(BATCH).desc()], 1).drop(BATCH, "position")
 
 
 def current_dedup(spark: SparkSession, dedup_dir: str) -> DataFrame:

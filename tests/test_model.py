@@ -3,6 +3,7 @@
 import datetime as dt
 from decimal import Decimal
 
+from salesmart.operators.history import current_rows
 from salesmart.plans import analytics, model
 
 D1 = dt.date(2025, 1, 1)
@@ -40,7 +41,7 @@ def test_dim_product_labels_and_as_of(spark):
         (1, *base, "R ", "h", "U", 1, "S", 1, "C", None, None, None, None, t(2025, 3, 1), None),
         (2, *base, "M", "L", "M", 1, "S", 1, "C", None, None, None, None, t(2025, 1, 1), t(2025, 2, 1)),
     ], cols)
-    dim = {r["product_key"]: r for r in model.dim_product(hist).collect()}
+    dim = {r["product_key"]: r for r in model.dim_product(current_rows(hist)).collect()}
     assert set(dim) == {1}
     assert (dim[1]["product_line_name"], dim[1]["product_class_name"], dim[1]["style_name"]) == (None, None, "Universal")
     as_of = {r["product_id"]: r["valid_from"] for r in analytics.product_as_of(hist, "2025-01-15 00:00:00").collect()}

@@ -122,8 +122,8 @@ def test_salted_pairs_equal_plain_pairs(spark):
     # Order 1 is "hot" for a threshold of 3: its pairs are produced by several slices.
     rows = [(1, p) for p in range(10, 22)] + [(2, 10), (2, 11), (3, 11), (3, 12), (3, 12)]
     fact = spark.createDataFrame(rows, "sales_order_id bigint, product_key bigint")
-    salted = recommend.pair_counts(fact, hot_threshold=3, slices=4)
-    plain = recommend.pair_counts(fact, hot_threshold=10_000)
+    salted = recommend.pair_counts(fact, slice_products=2)
+    plain = recommend.pair_counts(fact, slice_products=10_000)
     assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0
     assert salted.count() == 12 * 11 // 2
     assert {tuple(r) for r in salted.where("order_count > 1").collect()} == {(10, 11, 2), (11, 12, 2)}
