@@ -18,7 +18,7 @@ from .common import in_small_batches, read_table, text_or_empty
 
 SPACE = "▁"  # how pieces write a blank
 MODEL_FILE = "piece_bpe_32k.model"
-REMEMBERED = 400_000  # words, and pairs of pieces, kept in a process before its memory starts anew
+KNOWN_WORDS, KNOWN_PAIRS = 150_000, 250_000  # kept in a process before its memory starts anew
 
 
 class PieceCodec:
@@ -66,7 +66,7 @@ class PieceCodec:
         """Whether ``left`` and ``right`` stay as they are side by side; an empty ``left`` is the start of the word."""
         known = self.pairs.get((left, right))
         if known is None:
-            if len(self.pairs) >= REMEMBERED:
+            if len(self.pairs) >= KNOWN_PAIRS:
                 self.pairs.clear()
             known = self.pairs[left, right] = self.merge(left + right) == [x for x in (left, right) if x]
         return known
@@ -92,7 +92,7 @@ class PieceCodec:
         for word in regex.findall(f"{SPACE}+[^{SPACE}]*", SPACE + text.replace(" ", SPACE)) if text else ():
             ids = known.get(word)
             if ids is None:
-                if len(known) >= REMEMBERED:
+                if len(known) >= KNOWN_WORDS:
                     known.clear()
                 ids = known[word] = np.array(self.encode_word(word), "<u4").tobytes()
             out.append(ids)
