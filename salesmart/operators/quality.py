@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -76,16 +77,16 @@ def primary_key_violations(df: DataFrame, key: str, dataset: str) -> DataFrame:
     )
 
 
-def orphan_keys(fact: DataFrame, fact_key: str, parent: DataFrame, parent_key: str,
-                reference: str) -> DataFrame:
+def orphan_keys(fact: DataFrame, references: Sequence[tuple[str, str, DataFrame, str]]) -> DataFrame:
     """Non-null fact keys that match no parent row, with the fact rows carrying each.
 
-    The fact is first reduced to one row per key value (partial aggregation
-    before the shuffle), so the anti join compares distinct keys only.
+    ``references`` are ``(name, fact column, parent, parent key)``.  One pass over the fact
+    counts the values of all its keys, so the anti join compares distinct keys only.
     """
-    keys = (fact.where(F.col(fact_key).isNotNull()).groupBy(fact_key)
-            .agg(F.count(F.lit(1)).alias("fact_rows")))
-    parents = parent.select(F.col(parent_key).alias(fact_key)).where(F.col(fact_key).isNotNull())
-    missing = keys.join(parents, on=fact_key, how="left_anti")
-    return missing.select(F.lit(reference).alias("reference"),
-                          F.col(fact_key).cast("bigint").alias("orphan_key"), "fact_rows")
+    carried = F.array(*[F.struct(F.lit(name).alias("reference"), F.col(key).cast("bigint").alias("orphan_key"))
+                        for name, key, _, _ in references])
+    keys = (fact.select(F.inline(carried)).where(F.col("orphan_key").isNotNull())
+            .groupBy("reference", "orphan_key").agg(F.count(F.lit(1)).alias("fact_rows")))
+    parents = [parent.select(F.lit(name).alias("reference"), F.col(key).cast("bigint").alias("orphan_key"))
+               for name, _, parent, key in references]
+    return keys.join(reduce(DataFrame.unionByName, parents), ["reference", "orphan_key"], "left_anti")

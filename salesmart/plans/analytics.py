@@ -269,8 +269,8 @@ def top_products(fact: DataFrame, products: DataFrame, k: int = 10) -> DataFrame
     ``orderBy().limit()`` runs as a per-task top-k followed by a merge of
     ``k`` rows per task, so no task sorts the whole table.
     """
-    per = fact.where(c("product_key").isNotNull()).groupBy("product_key").agg(
-        F.sum("net_sales_amount").cast(DEC).alias("revenue"), F.sum("order_qty").cast(DEC).alias("units"))
+    per = materialise(fact.where(c("product_key").isNotNull()).groupBy("product_key").agg(
+        F.sum("net_sales_amount").cast(DEC).alias("revenue"), F.sum("order_qty").cast(DEC).alias("units")))
     parts = []
     for metric in ("revenue", "units"):
         top = per.select("product_key", c(metric).alias("value")).orderBy(

@@ -76,4 +76,4 @@ FOREIGN_KEYS = (
 
 def foreign_key_audit(dims: dict[str, DataFrame], fact: DataFrame) -> DataFrame:
     """Fact keys pointing at no dimension row; a NULL key is never an orphan."""
-    return _union([orphan_keys(fact, col, dims[dim], key, ref) for ref, col, dim, key in FOREIGN_KEYS])
+    return orphan_keys(fact, [(ref, col, dims[dim], key) for ref, col, dim, key in FOREIGN_KEYS])

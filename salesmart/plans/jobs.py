@@ -15,7 +15,7 @@ from ..operators.profile import column_profile
 from ..sources.records import read_person_records, read_store_records
 from ..sources.tables import ExportTables
 from ..streaming import events as ev
-from . import analytics, audits, clean, marts, model, recommend
+from . import analytics, audits, clean, marts, model, recommend, revenue
 
 
 class SalesModel:
@@ -407,6 +407,21 @@ def foreign_key_audit(spark, root):
     return audits.foreign_key_audit(m.dims(), m.fact)
 
 
+def sales_cube(spark, root):
+    m = SalesModel(spark, root)
+    return revenue.sales_cube(m.fact, m.dim_product, m.dim_territory)
+
+
+def revenue_bridge(spark, root):
+    m = SalesModel(spark, root)
+    return revenue.revenue_bridge(m.raw("sales_order_header"), m.raw("sales_order_detail"))
+
+
+def purchase_reasons(spark, root):
+    m = SalesModel(spark, root)
+    return revenue.purchase_reasons(m.orders, m.lines, m.raw("sales_order_reason"), m.raw("sales_reason"))
+
+
 def copurchase_pairs(spark, root):
     return recommend.copurchase_pairs(SalesModel(spark, root).fact)
 

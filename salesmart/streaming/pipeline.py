@@ -2,7 +2,9 @@
 
 Every sink is written by ``foreachBatch`` into a folder per micro-batch
 (``<table>/batch_id=N``), overwritten if the batch is retried, so a restart
-from the checkpoint never duplicates rows.  Readers reduce the log to the
+from the checkpoint never duplicates rows.  A finished batch of deduplicated
+events is left untouched instead, because the feature stream may have read its
+files already and would count files with new names again.  Readers reduce the log to the
 current rows.
 
 * ``start_event_dedup``: keeps the first arrival of every event id.  Within a
@@ -37,12 +39,18 @@ BATCH = "batch_id"
 
 
 def _write_batch(df: DataFrame, table_dir: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(os.path.join(table_dir, f"{BATCH}={batch_id}"))
 
 
+def _is_finished(spark: SparkSession, table_dir: str, batch_id: int) -> bool:
+    """Whether the write of a batch folder was committed, as its success marker tells."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(os.path.join(table_dir, f"{BATCH}={batch_id}", "_SUCCESS"))
+    return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
+
+
 def _has_data(spark: SparkSession, path: str) -> bool:
     """Whether a batch log already holds at least one batch folder."""
     return has_table(spark, path) and BATCH in spark.read.parquet(path).columns
@@ -69,6 +77,8 @@ def start_event_dedup(spark: SparkSession, source_dir: str, dedup_dir: str, late
               .parquet(source_dir).select(*EVENT_COLUMNS))
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        if _is_finished(spark, dedup_dir, batch_id):
+            return
         first = ev.first_arrivals(batch).withColumn(EVENT_DATE, F.to_date("event_timestamp")).persist()
         # A re-delivered copy has its first copy's event time, so earlier copies
         # can only sit in the event-date partitions present in this batch.
@@ -82,8 +92,9 @@ def start_event_dedup(spark: SparkSession, source_dir: str, dedup_dir: str, late
                     .select("event_id"))
             fresh = first.join(seen, "event_id", "left_anti")
         fresh = fresh.persist()
-        _write_batch(fresh, dedup_dir, batch_id, partition_by=(EVENT_DATE,))
+        # The deduplicated events come last: once they are there, the batch is complete.
         _write_batch(ev.late_events(fresh), late_dir, batch_id)
+        _write_batch(fresh, dedup_dir, batch_id, partition_by=(EVENT_DATE,))
         fresh.unpersist()
         first.unpersist()
 

@@ -64,6 +64,23 @@ def test_event_streams_resume_and_match_batch(spark, tmp_path):
     assert want_f.where("customer_id = 7").count() == 7
 
 
+def test_written_but_uncommitted_batch_counts_once(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    d = {k: str(tmp_path / k) for k in ("dedup", "late", "features", "latest", "c1", "c2")}
+    os.makedirs(landing)
+    _land(_events(spark), landing, "part-1")
+    for _ in range(2):
+        pipeline.start_event_dedup(spark, landing, d["dedup"], d["late"], d["c1"]).awaitTermination()
+        pipeline.start_feature_stream(spark, d["dedup"], d["features"], d["latest"], d["c2"]).awaitTermination()
+        # The stream stopped after writing the batch and before committing it.
+        commits = os.path.join(d["c1"], "commits")
+        for name in os.listdir(commits):
+            os.remove(os.path.join(commits, name))
+    feats = pipeline.current_features(spark, d["features"])
+    want = ev.interaction_features(_events(spark))
+    assert feats.exceptAll(want).count() == 0 and want.exceptAll(feats).count() == 0
+
+
 def test_order_line_ingest_resumes(spark, tmp_path):
     cols = pipeline.LINE_SOURCE_SCHEMA
     rows = [(1, 1, None, "2", 10, 1, "10.00", "0.00", "20.00", None, "exports/2024-01-01/SalesOrderDetail.csv"),
