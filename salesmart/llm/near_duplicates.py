@@ -179,20 +179,20 @@ def link_texts(docs: DataFrame) -> DataFrame:
     """
     texts = in_small_batches(docs).select(F.col("doc_id"), text_or_empty("text").alias("text")).withColumn("node", text_key(F.col("text")))
     sketched = texts.select("node", "doc_id", _sketch(F.col("text")).alias("s")).select("node", "doc_id", "s.*").where("size > 0")
-    sketched = stored(sketched, "near-duplicates")
-    banded = sketched.select("node", F.explode("bands").alias("hub")).distinct()
+    # One document stands for all with its text.  Bands travel with a short key: two texts that
+    # share one are candidates too many, never too few.
+    chosen = sketched.groupBy("node").agg(F.max(F.struct("doc_id", "size", "bands")).alias("d"))
+    chosen = stored(chosen.select("node", F.xxhash64("node").alias("short"), "d.*"), "near-duplicates")
+    banded = chosen.select(F.col("short").alias("node"), F.explode(F.array_distinct("bands")).alias("hub"))
     shared = stored(banded.groupBy("hub").agg(F.count("*").alias("n")).where("n > 1").select("hub"), "near-duplicates")
-    groups = connected(banded.join(shared, "hub"))
+    groups = connected(banded.join(shared, "hub")).withColumnRenamed("node", "short")
 
-    chosen = sketched.groupBy("node").agg(F.max("doc_id").alias("doc_id"), F.max("size").alias("size"))
-    members = stored(groups.join(chosen, "node"), "near-duplicates")
+    members = stored(groups.join(chosen.drop("bands"), "short"), "near-duplicates")
     blocks = members.groupBy("label").agg(F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("size") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
     placed = members.join(stored(blocks, "near-duplicates"), "label").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
     placed = stored(placed.select("node", "doc_id", "label", "block", "blocks"), "near-duplicates")
     same = lambda left, right: (left["node"] == right["node"]) & left["doc_id"].eqNullSafe(right["doc_id"])
-    # Texts are merged with the candidates at every size: a plan that broadcasts the candidates of
-    # a small corpus says nothing about a large one.
-    with_text = texts.join(placed.hint("merge"), same(texts, placed)).select(placed["*"], "text")
+    with_text = texts.join(placed, same(texts, placed)).select(placed["*"], "text")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     dealt = with_text.withColumn("other", other).select(
         "label", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
