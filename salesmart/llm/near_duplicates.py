@@ -192,7 +192,8 @@ def link_texts(docs: DataFrame) -> DataFrame:
     placed = members.join(stored(blocks, "near-duplicates"), "label").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
     placed = stored(placed.select("node", "doc_id", "label", "block", "blocks"), "near-duplicates")
     same = lambda left, right: (left["node"] == right["node"]) & left["doc_id"].eqNullSafe(right["doc_id"])
-    with_text = texts.join(placed, same(texts, placed)).select(placed["*"], "text")
+    # The candidates grow with the documents, so they are merged with the texts and never broadcast.
+    with_text = texts.join(placed.hint("merge"), same(texts, placed)).select(placed["*"], "text")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     dealt = with_text.withColumn("other", other).select(
         "label", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
