@@ -178,11 +178,12 @@ def link_texts(docs: DataFrame) -> DataFrame:
     pairs.
     """
     texts = in_small_batches(docs).select(F.col("doc_id"), text_or_empty("text").alias("text")).withColumn("node", text_key(F.col("text")))
-    sketched = texts.select("node", "doc_id", _sketch(F.col("text")).alias("s")).select("node", "doc_id", "s.*").where("size > 0")
+    sketched = texts.select("node", "doc_id", _sketch(F.col("text")).alias("s")).select("node", "doc_id", "s.*")
     # One document stands for all with its text.  Bands travel with a short key: two texts that
     # share one are candidates too many, never too few.
     chosen = sketched.groupBy("node").agg(F.max(F.struct("doc_id", "size", "bands")).alias("d"))
-    chosen = stored(chosen.select("node", F.xxhash64("node").alias("short"), "d.*"), "near-duplicates")
+    # Short texts go after the grouping: Spark would sketch every text once more to filter before it.
+    chosen = stored(chosen.select("node", F.xxhash64("node").alias("short"), "d.*").where("size > 0"), "near-duplicates")
     banded = chosen.select(F.col("short").alias("node"), F.explode(F.array_distinct("bands")).alias("hub"))
     shared = stored(banded.groupBy("hub").agg(F.count("*").alias("n")).where("n > 1").select("hub"), "near-duplicates")
     groups = connected(banded.join(shared, "hub")).withColumnRenamed("node", "short")
