@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import shared_dir
+from .quantiles import count_above, count_below
 
 Order = tuple[str, bool]  # (column, descending)
 
@@ -27,7 +28,7 @@ def _sort_expr(name: str, descending: bool) -> Column:
 
 
 def _bucket_count(df: DataFrame) -> int:
-    return max(1, min(256, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 def global_dense_rank(df: DataFrame, order: Sequence[Order], rank_col: str,
@@ -54,11 +55,8 @@ def global_dense_rank(df: DataFrame, order: Sequence[Order], rank_col: str,
             "_v", probs, 0.0005)
         cuts = sorted(set(found))
     if cuts:
-        if lead_desc:
-            parts = [F.when(lead_num < F.lit(c), 1).otherwise(0) for c in cuts]
-        else:
-            parts = [F.when(lead_num > F.lit(c), 1).otherwise(0) for c in cuts]
-        bucket = F.when(F.col(lead).isNull(), F.lit(len(cuts) + 1)).otherwise(reduce(lambda a, b: a + b, parts))
+        passed = (count_above if lead_desc else count_below)(F.lit(cuts), lead_num)
+        bucket = F.when(F.col(lead).isNull(), F.lit(len(cuts) + 1)).otherwise(passed)
     else:
         bucket = F.when(F.col(lead).isNull(), F.lit(1)).otherwise(F.lit(0))
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ..functions.amounts import average_order_value
 from ..functions.parsing import parse_timestamp
 from ..operators.history import rows_as_of, snapshot_positions
-from ..operators.quantiles import count_above, count_below, cut_points
+from ..operators.quantiles import count_above, count_below, cut_points, distributed_cut_points
 from ..operators.materialise import materialise
 from ..operators.ranking import top_k_per_group
 from .clean import order_rules, type_orders
@@ -447,9 +447,12 @@ def rfm_measures(fact: DataFrame, as_of_dates: Sequence) -> DataFrame:
 def rfm_scores(measures: DataFrame, exact: bool = True) -> DataFrame:
     """Scores 1..5 from each ``as_of``'s own 20/40/60/80th percentile cut points, and segments."""
     measures = materialise(measures)
+    # Days and order counts take few values; nearly every customer has an amount of their own.
+    amounts = (distributed_cut_points(measures, ["as_of"], "monetary", RFM_PROBS, "_mc") if exact
+               else cut_points(measures, ["as_of"], "monetary", RFM_PROBS, exact, "_mc"))
     cuts = (cut_points(measures, ["as_of"], "recency_days", RFM_PROBS, exact, "_rc")
             .join(cut_points(measures, ["as_of"], "frequency", RFM_PROBS, exact, "_fc"), "as_of", "full_outer")
-            .join(cut_points(measures, ["as_of"], "monetary", RFM_PROBS, exact, "_mc"), "as_of", "full_outer"))
+            .join(amounts, "as_of", "full_outer"))
     scored = measures.join(cuts, "as_of", "left").select(
         "as_of", "customer_key", "recency_days", "frequency", "monetary",
         (1 + count_above(c("_rc"), c("recency_days"))).cast("int").alias("r_score"),

@@ -3,7 +3,7 @@
 Each publication writes a feature set to ``<root>/<feature_set>/version=<v>``
 with the time its values refer to, and a catalog row per feature records its
 description, owner, freshness target and how fresh the stored values are.
-Versions are never rewritten; readers take the newest version of each set.
+A rerun replaces its own version and leaves the others; readers take the newest version of each set.
 """
 
 from __future__ import annotations
@@ -67,9 +67,10 @@ def publish(df: DataFrame, fs: FeatureSet, root: str, version: str) -> str:
 
 
 def read_latest(spark: SparkSession, fs: FeatureSet, root: str) -> DataFrame:
-    """The newest published version of a feature set (version names sort by time)."""
-    all_versions = spark.read.parquet(os.path.join(root, fs.name))
-    newest = all_versions.agg(F.max("version").alias("version"))
+    """The newest published version of a feature set by the number its name ends in, so ``v10`` follows ``v9``."""
+    all_versions = spark.read.parquet(os.path.join(root, fs.name)).withColumn("version", c("version").cast("string"))
+    number = F.regexp_extract("version", r"([0-9]+)$", 1).try_cast("long")
+    newest = all_versions.agg(F.max(F.struct(number, "version"))["version"].alias("version"))
     return all_versions.join(newest, "version", "inner")
 
 

@@ -482,11 +482,13 @@ def customer_geography(spark, root):
     return analytics.customer_geography(m.dim_customer, m.persons, m.dim_territory)
 
 
-def feature_versions(spark, root, version="v1", reference_time="2025-07-01 00:00:00", rfm_as_of="2025-07-01"):
+def feature_versions(spark, root, version="v1", reference_time="2025-07-01 00:00:00", rfm_as_of="2025-07-01",
+                     store=None):
+    """Publish a version in the feature store at ``store``, which keeps earlier ones; without it, in a new store."""
     from ..session import new_run_dir
     from . import feature_store
     m = SalesModel(spark, root)
     interaction = ev.interaction_features(m.events)
     rfm = analytics.customer_rfm(m.fact, rfm_as_of)
-    return feature_store.feature_versions(spark, interaction, rfm, new_run_dir(spark, "features"), version,
+    return feature_store.feature_versions(spark, interaction, rfm, store or new_run_dir(spark, "features"), version,
                                           reference_time, rfm_as_of)

@@ -151,6 +151,15 @@ def test_feature_store_catalog(spark, model, tmp_path):
     assert fs.read_latest(spark, fs.RFM_FEATURES, root).count() == rfm.count()
 
 
+def test_tenth_feature_version_follows_the_ninth(spark, tmp_path):
+    from salesmart.plans import feature_store as fs
+
+    for version in ("v9", "v10"):
+        fs.publish(spark.range(int(version[1:])), fs.RFM_FEATURES, str(tmp_path), version)
+    latest = fs.read_latest(spark, fs.RFM_FEATURES, str(tmp_path))
+    assert latest.count() == 10 and {r["version"] for r in latest.collect()} == {"v10"}
+
+
 def test_publish_analytics_replaces_the_same_as_of(spark, small, tmp_path):
     from salesmart.plans import warehouse
 
