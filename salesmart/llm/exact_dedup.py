@@ -40,14 +40,16 @@ def find_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     every other; of rows that repeat an id, exactly one stays.  An empty table gives an
     empty result.
     """
-    body = fold_ascii_case(text_or_empty(text_col))
     head = F.substring(fold_ascii_case(F.substring(text_or_empty(text_col), 1, FIRST_BYTES)).cast("binary"), 1, FIRST_BYTES)
-    rows = docs.select(F.struct(*(carry or ["*"])).alias("row"), F.col(id_col).alias("id"), head.alias("head"), body.alias("body"))
+    # A text is shuffled once: where the whole row travels, its text is taken from there.
+    text = [F.col(text_col).alias("text")] if carry else []
+    body = fold_ascii_case(text_or_empty("text" if carry else F.col("row")[text_col]))
+    rows = docs.select(F.struct(*(carry or ["*"])).alias("row"), F.col(id_col).alias("id"), head.alias("head"), *text)
     crowded = stored(rows.groupBy("head").agg(F.count("*").alias("n")).where("n > 1"), "exact-dedup")
     rows = stored(
         rows.join(crowded.hint("merge"), "head", "left").select(
             F.monotonically_increasing_id().alias("rid"), "row", "id",
-            F.when(F.col("n") > 1, F.col("body").cast("binary")).alias("rest")),
+            F.when(F.col("n") > 1, body.cast("binary")).alias("rest")),
         "exact-dedup")
     alone = rows.where("rest is null").select("row", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"))
 
