@@ -12,6 +12,7 @@ from ..session import new_run_dir
 
 #: ASCII white space: blank, tab, line feed, vertical tab, form feed, carriage return.
 BLANKS = b" \t\n\v\f\r"
+ROW_GROUP_BYTES = 16 << 20  # of stored tables: a task holds a whole group of long texts when it writes or reads
 _MULTIPLIER = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _INVERSE = pow(_MULTIPLIER, -1, 2**64)
 
@@ -39,7 +40,7 @@ def stored(df: DataFrame, kind: str) -> DataFrame:
     no more than its own tasks, and Spark knows the size when it plans a join.
     """
     path = new_run_dir(df.sparkSession, kind)
-    df.write.parquet(path)
+    df.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
