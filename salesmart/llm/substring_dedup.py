@@ -146,7 +146,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     """
     text = text_or_empty(text_col)
     texts = in_small_batches(docs).select(F.col(id_col), text.alias("text"), F.unhex(F.md5(text)).alias("key"))
-    anchors = stored(texts.select("key", _anchors(F.col("text")).alias("anchors")).where(F.size("anchors") > 0), "substring-dedup")
+    anchors = stored(texts.select("key", _anchors(F.col("text")).alias("anchors")), "substring-dedup")
     single = anchors.select("key", F.explode("anchors").alias("anchor"))
     recurring = stored(single.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "substring-dedup")
     wanted = stored(single.join(recurring, "anchor").groupBy("key").agg(F.collect_set("anchor").alias("anchors")), "substring-dedup")
