@@ -144,12 +144,16 @@ def _sketch(text: Column) -> Column:
     return sketch(text)
 
 
-def _compare(block: pd.DataFrame) -> pd.DataFrame:
-    """Links of the texts of one or two blocks: their number, and a text that each is connected to."""
+def _compare(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
+    """Links of the texts of one or two blocks: their number, and a text that each is connected to.
+
+    ``key`` ends with the numbers of the two blocks.  Few long texts may leave a block empty.
+    """
+    one = key[-2] == key[-1]
     block = block.drop_duplicates(["node", "side"])
-    sides = [block[block["side"] == s] for s in ("a", "b")]
-    one = sides[1].empty
-    a, b = sides[0], sides[0] if one else sides[1]
+    a, b = (block[block["side"] == s] for s in ("a", "b"))
+    if not one and (a.empty or b.empty):
+        return pd.DataFrame(columns=["node", "links", "hub"], dtype=object)
     sets = [[np.unique(shingles(Words([t.lower()]).hashes(), SHINGLE_WORDS)) for t in s["text"]] for s in ([a] if one else [a, b])]
     values = [minhash_of_sets(s) for s in sets]
     found = similar_pairs(sets[0], sets[-1], values[0], values[-1])

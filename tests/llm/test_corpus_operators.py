@@ -94,6 +94,14 @@ def test_near_duplicates_equal_brute_force(table):
     assert near_duplicates.drop_near_duplicates(table([], DOCS)).count() == 0
 
 
+def test_near_duplicates_with_empty_blocks(table, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 80)  # two blocks for each pair of texts
+    rng = random.Random(4)
+    texts = [t for _ in range(12) for t in [prose(rng, 80, 3000)] for t in (t, t + " tail")]
+    found = near_duplicates.near_duplicate_classes(table(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.class_id, r.n_links, r.class_size) for r in found} == {(i, i | 1, 1, 2) for i in range(24)}
+
+
 def test_contaminated_documents(table, texts):
     rng = random.Random(9)
     items = [(i, prose(rng, n, 9000)) for i, n in enumerate((6, 20, 45, 90))] + [(7, None), (8, "too short"), (None, prose(rng, 30, 9000))]
