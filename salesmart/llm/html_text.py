@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -24,7 +25,7 @@ CONTAINERS = set("aside details div dl fieldset figure footer form header menu n
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 MAIN = {"article": 2, "main": 1}
 #: Elements that never hold main text.
-DROPPED = set("aside button dialog footer form head iframe input menu nav noscript object script search select style svg template textarea title".split())
+DROPPED = set("aside button dialog footer head iframe input menu nav noscript object script search select style svg template textarea title".split())
 #: Words in class, id or role that mark page furniture.
 FURNITURE = set("ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie "
                 "cookies disqus footer masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo related share "
@@ -37,12 +38,16 @@ LABELS = {"a", "button", "label", "option"}
 
 
 class _Open:
-    """An open element: where its blocks begin, what its hash covers, and whether its text is kept."""
+    """An open element: where its blocks begin, what its hash covers, whether its text is kept, and at which level.
 
-    __slots__ = ("tag", "begin", "parts", "keep", "main")
+    A level is the number of marked elements and forms around the text, its rank in ``MAIN``
+    within the innermost of them, and the number of the article or main element it is in.
+    """
+
+    __slots__ = ("tag", "begin", "parts", "keep", "level")
 
-    def __init__(self, tag: str, begin: int, mark: str, keep: str, main: int) -> None:
-        self.tag, self.begin, self.parts, self.keep, self.main = tag, begin, [tag, mark], keep, main
+    def __init__(self, tag: str, begin: int, mark: str, keep: str, level: tuple[int, int, int]) -> None:
+        self.tag, self.begin, self.parts, self.keep, self.level = tag, begin, [tag, mark], keep, level
 
 
 class PageText(HTMLParser):
@@ -51,9 +56,10 @@ class PageText(HTMLParser):
     def __init__(self, html: str, templates: frozenset[int] = frozenset()) -> None:
         super().__init__(convert_charrefs=True)
         self.templates, self.subtrees = templates, set()
-        self.blocks: list[tuple[int, str]] = []
+        self.blocks: list[tuple[tuple[int, int, int], str]] = []
+        self.articles = 0
         self.text: list[str] = []
-        self.open = [_Open("", 0, "", "all", 0)]
+        self.open = [_Open("", 0, "", "all", (0, 0, 0))]
         self.feed(html)
         self.close()
         self._close_to(1)
@@ -62,7 +68,7 @@ class PageText(HTMLParser):
     def _end_block(self) -> None:
         if self.text:
             if words := "".join(self.text).split():
-                self.blocks.append((self.open[-1].main, " ".join(words)))
+                self.blocks.append((self.open[-1].level, " ".join(words)))
             self.text = []
 
     def _close_to(self, depth: int) -> None:
@@ -102,14 +108,23 @@ class PageText(HTMLParser):
             return
         marks = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower() if attrs else ""
         above = self.open[-1]
-        keep, main = above.keep, max(above.main, MAIN.get(tag, 0))
-        if tag in DROPPED or marks and tag not in ("html", "body", "main") and not (tag == "article" and not above.main == 2) and not FURNITURE.isdisjoint(re.split(r"[^a-z0-9]+", marks)):
+        keep, (wraps, main, article) = above.keep, above.level
+        marked = marks and tag not in ("html", "body", "main") and not (tag == "article" and main < 2 and not wraps) and not FURNITURE.isdisjoint(re.split(r"[^a-z0-9]+", marks))
+        if tag in DROPPED or tag == "header" and (marked or not main):
             keep = "none"
+        elif marked or tag == "form":
+            wraps, main, article = wraps + 1, 0, 0
+            if tag not in BLOCKS and keep != "none":
+                keep = "articles"
         elif tag == "header" and keep == "all":
-            keep = "headings" if above.main else "none"
+            keep = "headings"
         elif tag in HEADINGS and keep == "headings":
             keep = "all"
-        self.open.append(_Open(tag, len(self.blocks), marks, keep, main))
+        if MAIN.get(tag, 0) > main:
+            self.articles += not main
+            main, article = MAIN[tag], article or self.articles
+            keep = "all" if keep == "articles" else keep
+        self.open.append(_Open(tag, len(self.blocks), marks, keep, (wraps, main, article)))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)  # the slash means nothing in HTML
@@ -126,9 +141,29 @@ class PageText(HTMLParser):
             top.parts.append(" ".join(words))
 
     def main_text(self) -> str:
-        """Blocks of the article; of the main element, or else of the page, where there is none."""
-        best = max((main for main, _ in self.blocks), default=0)
-        return "\n\n".join(text for main, text in self.blocks if main == best)
+        """The main text of the page's blocks."""
+        return main_text(self.blocks)
+
+
+def main_text(blocks: list[tuple[tuple[int, int, int], str]]) -> str:
+    """Blocks of the article; of the main element, or else of the page, where there is none.
+
+    A mark or a form may belong to a wrapper around the whole page.  So an article within
+    them counts where no other is found and it is longer than the text around them, which
+    single comments and teasers hardly are; other text in them, where there is nothing else.
+    """
+    levels: dict[tuple[int, int], list[tuple[int, str]]] = {}
+    for (wraps, main, article), text in blocks:
+        levels.setdefault((wraps, -main), []).append((article, text))
+    best = min(levels, default=None)
+    while best and best[1] > -2 and (inner := min((k for k in levels if k[0] > best[0] and k[1] < 0), default=None)):
+        sizes = Counter()
+        for article, text in levels[inner]:
+            sizes[article] += len(text)
+        if max(sizes.values()) <= sum(len(text) for _, text in levels[best]):
+            break
+        best = inner
+    return "\n\n".join(text for _, text in levels.get(best, []))
 
 
 def host_of(url: Column) -> Column:
@@ -165,7 +200,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """Add ``text``, the main text of each page's ``html``; a column of that name is replaced.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts and comments go by
-    element and by class, id or role; headings of an article's own header stay.  Containers
+    element and by class, id or role, unless they wrap the main text; headings of an article's
+    own header stay.  Containers
     that recur on many pages of a host go wherever they stand; single paragraphs that recur
     are text and stay.  White space in a block becomes one blank, and blocks are parted by an
     empty line.  NULL or empty html gives an empty text; pages without a host have no site

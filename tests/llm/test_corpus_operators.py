@@ -180,6 +180,19 @@ def test_main_text_without_site_templates(table):
     assert got[51] == "a\n\nb" and got[52] == ""
 
 
+def test_wrappers_do_not_hide_the_main_text():
+    article = "<article><h1>Title</h1><p>The story itself.</p><section class=comments><article class=comment>Nice</article></section></article>"
+    want = "Title\n\nThe story itself."
+    read = lambda body: html_text.PageText(f"<html><body>{body}</body></html>").main_text()
+    for wrapper in ("div class=has-sidebar", "div id=content-share", "div class=widget-content", "form", "my-widget class=widget"):
+        wrapped = f"<{wrapper}>{{}}</{wrapper.split()[0]}>"
+        assert read(wrapped.format(f"Search {article}<aside><article>Other</article></aside><div class=related><article>More</article></div>")) == want
+        assert read(f"<a>Skip</a><form>Find{wrapped.format(article)}</form>") == want
+        assert read(wrapped.format("<main><p>The story itself.</p></main>")) == "The story itself."
+    assert read("<form><div>The story itself.</div></form>") == "The story itself."
+    assert read("<p>The story itself.<span class=share>Share</span></p><div class=comments><article>Nice</article><article>Well said</article></div>") == "The story itself."
+
+
 def test_list_entries_hold_for_their_time(table):
     entries = table([("l", "block", "bad.example", "add", "2024-01-10"), ("l", "block", "bad.example", "remove", "2024-02-01"), ("l", "allow", "bad.example/ok", "add", "2024-01-20"), ("l", "block", None, "add", "2024-01-01")],
                     "list_name string, action string, pattern string, change string, changed_at string")
