@@ -11,12 +11,11 @@ import pandas as pd
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructType
 
 from .common import in_small_batches, read_table, stored
 
-MIN_PAGES = 10  # a template recurs on at least this many pages of its host
-MIN_SHARE = 0.1  # and on at least this share of them
+MIN_PAGES = 10  # a template recurs on at least this many different pages of its host
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 BLOCKS = set("address article aside blockquote body caption center dd details dialog dir div dl dt fieldset figcaption figure footer form "
@@ -36,6 +35,14 @@ IMPLIED = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "
 #: Text in these varies between pages that share a menu, so it does not count for a subtree's hash.
 LABELS = {"a", "button", "label", "option"}
 
+#: What is stored of a page.
+READ = (StructType().add("texts", ArrayType(StringType())).add("levels", ArrayType(ArrayType(IntegerType())))
+        .add("containers", ArrayType(ArrayType(LongType()))).add("digest", LongType()))
+
+
+def _digest(parts: list[str]) -> int:
+    return xxhash.xxh3_64_intdigest("\x1f".join(parts).encode("utf-8", "replace")) >> 1
+
 
 class _Open:
     """An open element: where its blocks begin, what its hash covers, whether its text is kept, and at which level.
@@ -51,11 +58,14 @@ class _Open:
 
 
 class PageText(HTMLParser):
-    """Reads a page once, hashing each element's subtree as it ends and dropping subtrees known as templates."""
+    """Reads a page once into blocks of text, and hashes each element's subtree as it ends.
 
-    def __init__(self, html: str, templates: frozenset[int] = frozenset()) -> None:
+    ``containers`` has the hash of every container with text, its first block and the one after its last.
+    """
+
+    def __init__(self, html: str) -> None:
         super().__init__(convert_charrefs=True)
-        self.templates, self.subtrees = templates, set()
+        self.containers: list[tuple[int, int, int]] = []
         self.blocks: list[tuple[tuple[int, int, int], str]] = []
         self.articles = 0
         self.text: list[str] = []
@@ -64,6 +74,7 @@ class PageText(HTMLParser):
         self.close()
         self._close_to(1)
         self._end_block()
+        self.digest = _digest(self.open[0].parts)
 
     def _end_block(self) -> None:
         if self.text:
@@ -77,14 +88,12 @@ class PageText(HTMLParser):
             if done.tag in BLOCKS:
                 self._end_block()
             self.open.pop()
-            subtree = xxhash.xxh3_64_intdigest("\x1f".join(done.parts).encode("utf-8", "replace")) >> 1
+            subtree = _digest(done.parts)
             above = self.open[-1].parts
             if above[-1] != (mark := f"{subtree:x}"):  # a list counts the same however long it is
                 above.append(mark)
-            if done.tag in CONTAINERS:
-                self.subtrees.add(subtree)
-                if subtree in self.templates:
-                    del self.blocks[done.begin :]
+            if done.tag in CONTAINERS and len(self.blocks) > done.begin:
+                self.containers.append((subtree, done.begin, len(self.blocks)))
 
     def _find(self, tags: set[str], within: set[str]) -> int:
         for depth in range(len(self.open) - 1, 0, -1):
@@ -141,7 +150,7 @@ class PageText(HTMLParser):
             top.parts.append(" ".join(words))
 
     def main_text(self) -> str:
-        """The main text of the page's blocks."""
+        """The main text of the page by itself."""
         return main_text(self.blocks)
 
 
@@ -172,47 +181,61 @@ def host_of(url: Column) -> Column:
 
 
 def site_templates(pages: DataFrame) -> DataFrame:
-    """``host`` and the hashes of the subtrees that recur on many of its pages.
+    """``host`` and ``container``: hashes of the containers that recur on different pages of a host.
 
-    Each page counts a subtree once.  A template is on a tenth of its host's pages, so a
-    host has a bounded number of them, however many pages it has.
+    ``pages`` has ``host``, ``digest`` and ``containers``.  Copies of a page under several
+    addresses share a digest and count once, so an article is no template for being copied.
     """
+    different = pages.groupBy("host", "digest").agg(F.any_value("containers").alias("containers"))
+    counts = different.select("host", F.explode("containers").alias("container")).groupBy("host", "container").agg(F.count("*").alias("n"))
+    return stored(counts.where(f"n >= {MIN_PAGES}").select("host", "container"), "site-templates")
 
-    def subtrees(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for f in frames:
-            found = [(host, s) for host, html in zip(f["host"], f["html"]) for s in (-1, *PageText(html).subtrees)]
-            yield pd.DataFrame(found, columns=["host", "subtree"])
 
-    own = in_small_batches(pages).select(host_of(F.col("url")).alias("host"), F.coalesce("html", F.lit("")).alias("html")).where("host <> ''")
-    counts = stored(own.mapInPandas(subtrees, "host string, subtree long").groupBy("host", "subtree").agg(F.count("*").alias("n")).where(f"n >= {MIN_PAGES}"), "site-templates")
-    total = counts.where("subtree = -1").select("host", F.col("n").alias("pages"))
-    many = counts.where("subtree <> -1").join(total, "host").where(F.col("n") >= MIN_SHARE * F.col("pages"))
-    return many.groupBy("host").agg(F.sort_array(F.collect_list("subtree")).alias("templates"))
+@F.pandas_udf(READ)
+def _read(frames: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    for pages in frames:
+        rows = []
+        for page in map(PageText, pages):
+            rows.append(([text for _, text in page.blocks], [level for level, _ in page.blocks], page.containers, page.digest))
+        yield pd.DataFrame(rows, columns=["texts", "levels", "containers", "digest"])
 
 
 @F.pandas_udf(StringType())
-def _main_text(frames: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-    for pages, templates in frames:
-        yield pd.Series([PageText(h, frozenset(() if t is None else map(int, t))).main_text() for h, t in zip(pages, templates)], dtype=object)
+def _main_text(frames: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
+    for columns in frames:
+        found = []
+        for texts, levels, containers, templates in zip(*columns):
+            known, gone = set(() if templates is None else templates), set()
+            for container, begin, end in containers if known else ():
+                if container in known:
+                    gone.update(range(begin, end))
+            found.append(main_text([(tuple(level), text) for i, (level, text) in enumerate(zip(levels, texts)) if i not in gone]))
+        yield pd.Series(found, dtype=object)
 
 
-def extract_main_text(pages: DataFrame) -> DataFrame:
-    """Add ``text``, the main text of each page's ``html``; a column of that name is replaced.
+def extract_main_text(pages: DataFrame, carry: list[str] | None = None) -> DataFrame:
+    """The columns in ``carry``, all by default, and ``text``, the main text of each page's ``html``; a column of that name is replaced.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts and comments go by
     element and by class, id or role, unless they wrap the main text; headings of an article's
-    own header stay.  Containers
-    that recur on many pages of a host go wherever they stand; single paragraphs that recur
-    are text and stay.  White space in a block becomes one blank, and blocks are parted by an
-    empty line.  NULL or empty html gives an empty text; pages without a host have no site
-    templates.
+    own header stay.  Containers that recur on different pages of a host go wherever they
+    stand; single paragraphs that recur are text and stay.  White space in a block becomes one
+    blank, and blocks are parted by an empty line.  NULL or empty html gives an empty text;
+    pages without a host have no site templates.
+
+    Each page is read once, and its own containers are looked up among the templates.
     """
-    found = stored(site_templates(pages), "site-templates").withColumnRenamed("host", "__host").withColumnRenamed("templates", "__templates")
-    joined = in_small_batches(pages).withColumn("__page_host", host_of(F.col("url"))).join(found, F.col("__page_host") == F.col("__host"), "left")
-    return joined.withColumn("text", _main_text(F.coalesce("html", F.lit("")), F.col("__templates"))).drop("__host", "__page_host", "__templates")
+    row = F.struct(*(c for c in carry or pages.columns if c != "text"))
+    read = stored(in_small_batches(pages).select(
+        F.monotonically_increasing_id().alias("rid"), row.alias("row"), host_of(F.col("url")).alias("host"), _read(F.coalesce("html", F.lit(""))).alias("page")), "main-text")
+    hashes = F.array_distinct(F.transform("page.containers", lambda c: c[0]))
+    own = read.where("host <> ''").select("rid", "host", "page.digest", hashes.alias("containers"))
+    found = own.select("rid", "host", F.explode("containers").alias("container")).join(site_templates(own), ["host", "container"])
+    templates = stored(found.groupBy("rid").agg(F.collect_list("container").alias("templates")), "main-text")
+    return read.join(templates, "rid", "left").select("row.*", _main_text("page.texts", "page.levels", "page.containers", "templates").alias("text"))
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every page and its length."""
-    pages = extract_main_text(read_table(spark, folder, "pages").select("page_id", "url", "html"))
+    pages = extract_main_text(read_table(spark, folder, "pages"), carry=["page_id", "url"])
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))

@@ -180,6 +180,14 @@ def test_main_text_without_site_templates(table):
     assert got[51] == "a\n\nb" and got[52] == ""
 
 
+def test_templates_do_not_depend_on_the_size_of_a_host(table):
+    page = "<title>{0}</title><div><p>Story {0}</p></div>{1}"
+    rows = [(i, f"http://site.example/{i}", page.format(i, "<div><p>Notice</p></div>" if i < 12 else "")) for i in range(200)]
+    rows += [(i, f"http://site.example/{i}", page.format("copied", "")) for i in range(200, 215)]
+    got = {r.page_id: r.text for r in html_text.extract_main_text(table(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"Story {i if i < 200 else 'copied'}" for i in range(215)}
+
+
 def test_wrappers_do_not_hide_the_main_text():
     article = "<article><h1>Title</h1><p>The story itself.</p><section class=comments><article class=comment>Nice</article></section></article>"
     want = "Title\n\nThe story itself."
