@@ -208,28 +208,30 @@ def link_texts(docs: DataFrame) -> DataFrame:
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
-    """One row per document: ``doc_id``, ``class_id``, ``n_links``, ``class_size`` and ``text_key``.
+    """One row per document: ``doc_id``, ``class_id``, ``n_links``, ``class_size``, ``text_key`` and ``kept``.
 
     Documents are in one class when a chain of links joins them; a link is a Jaccard
     similarity of at least 0.8 between the sets of five-word shingles, in lower case.  The
     class is named by its largest ``doc_id``.  ``n_links`` counts the different texts that a
     document is linked to; copies are in one class without being links.  Texts under five
     words, and NULL texts, which count as empty, have copies only.  A class whose ids are all
-    NULL has a NULL ``class_id``.
+    NULL has a NULL ``class_id``.  ``kept`` marks the document that stands for its class: the
+    one with the largest id, and of several texts under that id the one with the largest key.
     """
     links = stored(link_texts(docs), "near-duplicates")
     keyed = docs.select("doc_id", text_key(text_or_empty("text")).alias("node"))
     grouped = stored(keyed.join(links, "node", "left").select("doc_id", "node", F.coalesce("links", F.lit(0)).alias("n_links"), F.coalesce("label", "node").alias("label")), "near-duplicates")
-    classes = stored(grouped.groupBy("label").agg(F.max("doc_id").alias("class_id"), F.count("*").alias("class_size")), "near-duplicates")
-    return grouped.join(classes, "label").select("doc_id", "class_id", "n_links", "class_size", F.col("node").alias("text_key"))
+    classes = stored(grouped.groupBy("label").agg(F.max(F.struct("doc_id", "node")).alias("best"), F.count("*").alias("class_size")), "near-duplicates")
+    kept = F.struct("doc_id", "node").eqNullSafe(F.col("best"))
+    return grouped.join(classes, "label").select("doc_id", F.col("best.doc_id").alias("class_id"), "n_links", "class_size", F.col("node").alias("text_key"), kept.alias("kept"))
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """The document with the largest id of each class, with its columns unchanged.
+    """The document that stands for each class, with its columns unchanged.
 
     Rows that repeat both id and text are one document and stay or go together.
     """
-    gone = near_duplicate_classes(docs).where("not doc_id <=> class_id").select("doc_id", "text_key").distinct()
+    gone = near_duplicate_classes(docs).where("not kept").select("doc_id", "text_key").distinct()
     gone = stored(gone, "near-duplicates")
     same = docs["doc_id"].eqNullSafe(gone["doc_id"]) & (text_key(text_or_empty(docs["text"])) == gone["text_key"])
     return docs.join(gone, same, "left_anti")
@@ -237,4 +239,4 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Class, number of links and class size of every document."""
-    return near_duplicate_classes(read_table(spark, folder, "documents").select("doc_id", "text")).drop("text_key")
+    return near_duplicate_classes(read_table(spark, folder, "documents").select("doc_id", "text")).drop("text_key", "kept")

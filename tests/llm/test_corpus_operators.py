@@ -102,6 +102,14 @@ def test_near_duplicates_with_empty_blocks(table, monkeypatch):
     assert {(r.doc_id, r.class_id, r.n_links, r.class_size) for r in found} == {(i, i | 1, 1, 2) for i in range(24)}
 
 
+def test_one_near_duplicate_stays_under_repeated_or_missing_ids(table):
+    rng = random.Random(6)
+    versions, nameless = ([t, t + " tail", t + " end"] for t in (prose(rng, 80, 3000), prose(rng, 80, 3000)))
+    docs = table([*((i, t) for i, t in zip((1, 7, 7), versions)), *((None, t) for t in nameless)], "doc_id long, text string")
+    kept = near_duplicates.drop_near_duplicates(docs).collect()
+    assert sorted(str(r.doc_id) for r in kept) == ["7", "None"]
+
+
 def test_contaminated_documents(table, texts):
     rng = random.Random(9)
     items = [(i, prose(rng, n, 9000)) for i, n in enumerate((6, 20, 45, 90))] + [(7, None), (8, "too short"), (None, prose(rng, 30, 9000))]
