@@ -23,13 +23,15 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     ``entries`` has ``list_name``, ``action`` (``block`` or ``allow``), ``pattern`` (a domain or
     a domain with a path), ``change`` (``add`` or ``remove``) and ``changed_at``.  A change holds
     from its time until the next change of the same entry; of changes at one time a removal
-    counts.  Rows with a NULL pattern or time are left out.
+    counts.  Rows with a NULL pattern or time are left out.  Case counts in a path, not in a host.
     """
     entry = ["list_name", "action", "pattern"]
     order = Window.partitionBy(*entry).orderBy("changed_at")
-    changes = entries.where("pattern is not null and changed_at is not null").groupBy(*entry, "changed_at").agg(F.max("change").alias("change"))
+    host = F.substring_index("pattern", "/", 1)
+    pattern = F.concat(F.lower(host), F.substr("pattern", F.length(host) + 1))
+    changes = entries.where("pattern is not null and changed_at is not null").withColumn("pattern", pattern).groupBy(*entry, "changed_at").agg(F.max("change").alias("change"))
     return changes.withColumn("until", F.lead("changed_at").over(order)).where("change = 'add'").select(
-        "list_name", "action", F.lower("pattern").alias("pattern"), F.col("changed_at").alias("since"), "until")
+        "list_name", "action", "pattern", F.col("changed_at").alias("since"), "until")
 
 
 def filter_captures(captures: DataFrame, entries: DataFrame, url_col: str = "url", time_col: str = "fetched_at") -> DataFrame:

@@ -218,6 +218,14 @@ def test_list_entries_hold_for_their_time(table):
     assert len(got) == 9 and all(r.blocked == r.want for r in got)
 
 
+def test_case_counts_in_the_path_of_an_entry_alone(table):
+    entries = table([("l", "block", "Bad.example/Spam", "add", "2024-01-10"), ("l", "block", "Other.example", "add", "2024-01-10"), ("l", "block", "other.example", "remove", "2024-01-20")],
+                    "list_name string, action string, pattern string, change string, changed_at string")
+    captures = [("http://BAD.example/Spam/1", True), ("http://bad.example/spam/1", False), ("http://other.example/", False)]
+    got = url_filters.filter_captures(table([(u, "2024-02-01", w) for u, w in captures], "url string, fetched_at string, want boolean"), entries).collect()
+    assert len(got) == 3 and all(r.blocked == r.want for r in got)
+
+
 def test_pipeline_keeps_whole_rows(spark, data_dir):
     import corpus_pipeline
 
