@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.amounts import average_order_value
-from ..functions.parsing import parse_timestamp
+from ..functions.parsing import export_date, parse_int, parse_timestamp
 from ..operators.history import rows_as_of, snapshot_positions
 from ..operators.quantiles import count_above, count_below, cut_points, distributed_cut_points
 from ..operators.materialise import materialise
@@ -569,12 +569,21 @@ def trending_comparison(trending: DataFrame) -> DataFrame:
                        "rank_7d", "interactions_30d", "rank_30d")
 
 
-def customer_geography(customers: DataFrame, persons: DataFrame, territories: DataFrame) -> DataFrame:
-    """Current customers with their person (latest export) and territory.
+def customer_geography(customers: DataFrame, persons: DataFrame, territories: DataFrame, addresses: DataFrame,
+                       states: DataFrame) -> DataFrame:
+    """Current customers with their person, address, state and territory.
 
-    The exports carry no address or state tables, so location stops at the
-    territory, its country or region code and its group.
+    Persons and addresses are those of their latest export.  Of several addresses
+    of a customer the one modified last counts, then the one with the largest id.
     """
+    dated = addresses.withColumn("_export", export_date(c("export_file")))
+    current = dated.join(dated.agg(F.max("_export").alias("_export")), "_export")
+    a = top_k_per_group(current, ["customer_id"], [parse_timestamp(c("modified_date")).desc_nulls_last(), c("address_id").desc_nulls_last()], 1)
+    city = F.trim("city")
+    a = a.select(c("customer_id").alias("_cid"), "address_id", "address_line", F.when(city == F.upper(city), F.initcap(city)).otherwise(city).alias("city"),
+                 F.nullif(F.trim("postal_code"), F.lit("")).alias("postal_code"), parse_int(c("state_province_id")).alias("_state"))
+    s = states.select(parse_int(c("state_province_id")).alias("_sid"), F.trim("state_province_code").alias("state_code"),
+                      c("name").alias("state_name")).dropDuplicates(["_sid"])
     latest = persons.agg(F.max("export_date").alias("export_date"))
     p = persons.join(latest, "export_date").select(
         c("business_entity_id").alias("_pid"), "person_type", "email_promotion")
@@ -582,7 +591,8 @@ def customer_geography(customers: DataFrame, persons: DataFrame, territories: Da
     t = territories.select(c("territory_key").alias("_tk"), "territory_name", "country_region_code",
                            "territory_group").dropDuplicates(["_tk"])
     joined = (customers.join(p, c("person_id") == c("_pid"), "left")
+              .join(a, c("customer_id") == c("_cid"), "left").join(s, c("_state") == c("_sid"), "left")
               .join(t, c("territory_id") == c("_tk"), "left"))
     return joined.select("customer_id", "customer_type", "customer_name", "person_id", "person_name", "person_type",
-                         "store_id", "store_name", "territory_id", "territory_name", "country_region_code",
-                         "territory_group")
+                         "store_id", "store_name", "address_id", "address_line", "city", "postal_code", "state_code",
+                         "state_name", "territory_id", "territory_name", "country_region_code", "territory_group")

@@ -479,7 +479,7 @@ def refresh_warehouse(spark, root, ingested_at="2025-07-01 00:00:00"):
 
 def customer_geography(spark, root):
     m = SalesModel(spark, root)
-    return analytics.customer_geography(m.dim_customer, m.persons, m.dim_territory)
+    return analytics.customer_geography(m.dim_customer, m.persons, m.dim_territory, m.raw("address_export"), m.raw("state_province"))
 
 
 def feature_versions(spark, root, version="v1", reference_time="2025-07-01 00:00:00", rfm_as_of="2025-07-01",

@@ -135,6 +135,18 @@ def test_customer_geography_keeps_current_customers(spark, small, model):
     assert geo.select("customer_id").distinct().count() == geo.count()
 
 
+def test_customer_geography_takes_the_latest_address(spark, small, model):
+    first, second = (r.customer_id for r in model.dim_customer.orderBy("customer_id").limit(2).collect())
+    # Invented addresses.
+    rows = [(9, first, "Old Road", "1", "2024-05-01 00:00:00.000", "exports/2024-01-01/Address.csv"), (3, first, "New Road", "2", "2023-02-01 00:00:00.000", "exports/2025-01-01/Address.csv"),
+            (4, first, "Other Road", "1", "2023-01-01 00:00:00.000", "exports/2025-01-01/Address.csv")]
+    addresses = spark.createDataFrame(rows, "address_id long, customer_id long, address_line string, state_province_id string, modified_date string, export_file string").selectExpr("*", "'' as city", "'' as postal_code")
+    states = spark.createDataFrame([("1", "AA ", "A"), ("2", "BB ", "B")], "state_province_id string, state_province_code string, name string")
+    geo = analytics.customer_geography(model.dim_customer, model.persons, model.dim_territory, addresses, states)
+    got = {r.customer_id: (r.address_line, r.state_code) for r in geo.where(geo["customer_id"].isin(first, second)).collect()}
+    assert got == {first: ("New Road", "BB"), second: (None, None)}
+
+
 def test_feature_store_catalog(spark, model, tmp_path):
     from salesmart.plans import feature_store as fs
 
