@@ -1,9 +1,10 @@
 """Whitening of embeddings: projections on the main directions, scaled to unit variance.
 
 The directions come from a Golub-Kahan-Lanczos bidiagonalisation.  Products of the centred
-vectors X with a direction v, and of their transpose with the result u, alternate as Spark
-jobs.  The driver holds a few arrays of the width of a vector; u has an entry per row and is
-never stored: it is computed again from the row wherever it is needed.
+vectors X with a direction v, and of their transpose with the result u, alternate; Spark
+computes both in one pass, as an entry of u needs only its own row.  The driver holds a few
+arrays of the width of a vector.  u has an entry per row and is never stored: it is computed
+again from the row wherever it is needed.
 """
 
 from __future__ import annotations
@@ -67,7 +68,8 @@ def summed(blocks: DataFrame, width: int, function: Callable[[np.ndarray], np.nd
             yield pd.DataFrame({"sums": [total.tobytes()], "kind": total.dtype.str})
 
     kind = "sums binary, kind string"
-    row = blocks.select("entries").mapInPandas(partial, kind).repartition(1).mapInPandas(added, kind).first()
+    # collect, not first: Python workers that are stopped early are not used again.
+    (row,) = blocks.select("entries").mapInPandas(partial, kind).repartition(1).mapInPandas(added, kind).collect()
     return np.frombuffer(row["sums"], row["kind"])
 
 
@@ -98,15 +100,15 @@ def main_directions(sums: Sums, width: int, wanted: int) -> tuple[np.ndarray, np
         while True:
             v = v / np.linalg.norm(v)
             to_u = np.linalg.solve(b.T, v_all.T).T  # X times this is U
-            along = sums(lambda x: (x @ to_u).T @ (x @ v))
+            along = back.T @ v  # of X v along every earlier u
             k = len(b)
 
-            def backwards(x: np.ndarray) -> np.ndarray:
+            def products(x: np.ndarray) -> np.ndarray:
                 u_all = x @ to_u
                 u = x @ v - u_all @ along
                 return np.concatenate([[u @ u], u_all.T @ u, x.T @ u])
 
-            result = sums(backwards)
+            result = sums(products)
             squares, left_over, product = result[0], result[1 : k + 1], result[k + 1 :]
             length = np.sqrt(squares - left_over @ left_over)
             b = np.block([[b, (along + left_over)[:, None]], [np.zeros((1, k)), np.array([[length]])]])
