@@ -9,6 +9,7 @@ on; small ones are compared exhaustively on whole sets of shingles.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain, groupby, islice
 
 import numpy as np
 import pandas as pd
@@ -30,14 +31,13 @@ TOKENS = 128
 LEAST_AGREEMENT = 0.69  # of minwise tokens; five standard deviations below the threshold
 
 
-def shingle_sets(texts: list[str]) -> Iterator[np.ndarray]:
-    """The distinct shingles of each text as sorted hashes; of fewer than five words, all of them as one."""
+def shingle_sets(texts: list[str]) -> Iterator[list[np.ndarray]]:
+    """The distinct shingles of each text as sorted hashes, some texts at a time; of fewer than five words, all of them as one."""
     for begin, end in batches(texts):
         words = Words(texts[begin:end])
         hashes = words.hashes()
-        for first, last in zip(words.first, words.first[1:]):
-            own = hashes[first:last]
-            yield np.unique(shingles(own, min(SHINGLE_WORDS, len(own)))) if len(own) else own
+        each = (hashes[first:last] for first, last in zip(words.first, words.first[1:]))
+        yield [np.unique(shingles(own, min(SHINGLE_WORDS, len(own)))) if len(own) else own for own in each]
 
 
 def set_key(members: np.ndarray) -> bytes:
@@ -60,8 +60,10 @@ def _tokens(column: pd.Series) -> np.ndarray:
 def _sketch(frames: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
     for texts in frames:
         rows = []
-        for members in shingle_sets(list(texts)):
-            rows.append((set_key(members), len(members), minhash_of_sets([members]).astype(np.uint16).tobytes()) if len(members) else (None, 0, None))
+        for sets in shingle_sets(list(texts)):
+            full = [members for members in sets if len(members)]
+            tokens = iter(minhash_of_sets(full).astype(np.uint16) if full else [])
+            rows += [(set_key(members), len(members), next(tokens).tobytes()) if len(members) else (None, 0, None) for members in sets]
         yield pd.DataFrame(rows, columns=["key", "size", "tokens"])
 
 
@@ -75,7 +77,7 @@ def _further_nodes(tokens: pd.Series, node: pd.Series) -> pd.Series:
 
 
 def _members(texts: pd.Series) -> pd.Series:
-    return pd.Series([members.tobytes() for members in shingle_sets(list(texts))])
+    return pd.Series([members.tobytes() for sets in shingle_sets(list(texts)) for members in sets])
 
 
 def similar(a: np.ndarray, b: np.ndarray) -> bool:
@@ -92,19 +94,27 @@ def _are_similar(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([similar(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)) for x, y in zip(a, b)], dtype=bool)
 
 
-def _compare(block: pd.DataFrame) -> pd.DataFrame:
+def _compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Links in every pair of blocks; the rows of a pair follow each other."""
+    rows = (row for frame in frames for row in frame.itertuples(index=False))
+    pairs = (new_links(list(block)) for _, block in groupby(rows, key=lambda row: (row.node, row.low, row.high)))
+    links = chain.from_iterable(pairs)
+    while batch := list(islice(links, 10_000)):
+        yield pd.DataFrame(batch, columns=["node", "hub"])
+
+
+def new_links(block: list) -> list[tuple[bytes, bytes]]:
     """Links between the documents of two blocks that no known link joins yet.
 
     Those most like the others come first.  A link joins two groups, whose other pairs then
     need no comparison.
     """
-    sides = [block[block["side"] == s].reset_index(drop=True) for s in (0, 1)]
-    if sides[0].empty or sides[1].empty:
-        return pd.DataFrame(columns=["node", "hub"], dtype=object)
-    sets = [[np.frombuffer(m, np.uint64) for m in side["members"]] for side in sides]
-    left, right = (minhash_of_sets(s) for s in sets)
-    agreement = np.stack([(right == row).mean(1) for row in left])
-    group = {label: label for label in block["label"]}
+    left, right = ([row for row in block if row.side == side] for side in (0, 1))
+    if not left or not right:
+        return []
+    tokens, others = (np.frombuffer(b"".join(row.tokens for row in side), np.uint16).reshape(-1, TOKENS) for side in (left, right))
+    agreement = np.stack([(others == own).mean(1) for own in tokens])
+    group = {row.label: row.label for row in block}
 
     def top(x: bytes) -> bytes:
         while group[x] != x:
@@ -115,11 +125,12 @@ def _compare(block: pd.DataFrame) -> pd.DataFrame:
     for i in np.argsort(-agreement.sum(1), kind="stable"):
         likely = np.flatnonzero(agreement[i] >= LEAST_AGREEMENT)
         for j in likely[np.argsort(-agreement[i, likely], kind="stable")]:
-            one, other = top(sides[0]["label"][i]), top(sides[1]["label"][j])
-            if one != other and similar(sets[0][i], sets[1][j]):
+            a, b = left[i], right[j]
+            one, other = top(a.label), top(b.label)
+            if one != other and similar(np.frombuffer(a.members, np.uint64), np.frombuffer(b.members, np.uint64)):
                 group[one] = other
-                links += [(sides[0]["key"][i], sides[1]["key"][j]), (sides[1]["key"][j], sides[1]["key"][j])]
-    return pd.DataFrame(links, columns=["node", "hub"])
+                links += [(a.key, b.key), (b.key, b.key)]
+    return links
 
 
 def _shared(placed: DataFrame) -> DataFrame:
@@ -161,10 +172,10 @@ def link_sets(docs: DataFrame, sketches: DataFrame) -> DataFrame:
     """
     first_nodes, are_similar, members = F.pandas_udf(_first_nodes, "array<long>"), F.pandas_udf(_are_similar, "boolean"), F.pandas_udf(_members, "binary")
     shared = _shared(sketches.select("key", F.explode(first_nodes("tokens")).alias("node")))
-    wanted = shared.select("key").distinct().join(sketches.select("key", "doc"), "key").select("key", F.col("doc.doc_id").alias("id"), F.col("doc.digest").alias("of"))
+    wanted = shared.select("key").distinct().join(sketches, "key").select("key", "tokens", F.col("doc.doc_id").alias("id"), F.col("doc.digest").alias("of"))
     same = (docs["digest"] == F.col("of")) & docs["doc_id"].eqNullSafe(F.col("id"))
-    sets = docs.join(wanted.hint("merge"), same).groupBy("key").agg(F.first("text").alias("text"))
-    sets = stored(sets.select("key", members("text").alias("members")), "chosen-path")
+    sets = docs.join(wanted.hint("merge"), same).groupBy("key").agg(F.first("text").alias("text"), F.first("tokens").alias("tokens"))
+    sets = stored(sets.select("key", "tokens", members("text").alias("members")), "chosen-path")
 
     # Most groups are found by comparing each document with one other, the leader of most of its nodes.
     votes = shared.where("key <> leader").groupBy("key", "leader").agg(F.count("*").alias("nodes"))
@@ -182,7 +193,8 @@ def link_sets(docs: DataFrame, sketches: DataFrame) -> DataFrame:
         F.explode(F.sequence(F.lit(0), blocks(F.col(across)) - 1)).alias("across"))
     a, b = side(leaves.where("other"), 0, "others", "n"), side(leaves, 1, "n", "others")
     dealt = a.withColumnsRenamed({"own": "low", "across": "high"}).unionByName(b.withColumnsRenamed({"own": "high", "across": "low"}))
-    more = dealt.join(sets, "key").groupBy("node", "low", "high").applyInPandas(_compare, "node binary, hub binary")
+    pair = ["node", "low", "high"]
+    more = dealt.join(sets, "key").repartition(*pair).sortWithinPartitions(*pair).mapInPandas(_compare, "node binary, hub binary")
     return connected(found.union(stored(more, "chosen-path")))
 
 
