@@ -506,39 +506,25 @@ def customer_segment_transitions(fact: DataFrame, first="2025-02-01", last="2025
 
 # ---------------------------------------------------------------- trending
 
-def interactions(fact: DataFrame, reviews: DataFrame, cart: DataFrame, since=None, until=None) -> DataFrame:
-    """Product interactions with their time: order lines, reviews and cart items.
-
-    ``since`` and ``until`` (dates, exclusive and inclusive) bound order lines
-    by their integer date key before the date is rebuilt, which keeps the
-    filter cheap where it is pushed below the fact's join.
-    """
-    lines = fact
-    if since is not None:
-        lines = lines.where(c("order_date_key") > int(_as_date(since).strftime("%Y%m%d")))
-    if until is not None:
-        lines = lines.where(c("order_date_key") <= int(_as_date(until).strftime("%Y%m%d")))
-    sales = lines.select(c("product_key").alias("product_id"), key_date("order_date_key").cast("timestamp").alias("t"))
+def interactions(lines: DataFrame, orders: DataFrame, reviews: DataFrame, cart: DataFrame) -> DataFrame:
+    """Product interactions with their time: lines of known orders, reviews and cart items."""
+    sales = lines.join(orders.select("sales_order_id", "order_date"), "sales_order_id").select("product_id", c("order_date").alias("t"))
     rev = reviews.select("product_id", c("review_date").alias("t"))
     carts = cart.select(c("product_id").cast("bigint").alias("product_id"),
                         parse_timestamp("date_created").alias("t"))
     return sales.unionByName(rev).unionByName(carts).where(c("product_id").isNotNull() & c("t").isNotNull())
 
 
-def trending_products(fact: DataFrame, reviews: DataFrame, cart: DataFrame, products: DataFrame,
+def trending_products(lines: DataFrame, orders: DataFrame, reviews: DataFrame, cart: DataFrame, products: DataFrame,
                       as_of="2025-07-01 00:00:00", window_days: Sequence[int] = (7, 30)) -> DataFrame:
-    """Products ranked by interactions in each look-back window ``(as_of - days, as_of]``.
+    """Products ranked by interactions in each look-back window ``(as_of - days, as_of]``, to the second.
 
     The dense rank is computed over the distinct interaction totals of each
     window (a handful of values), then joined back, so no task ranks every
     product.
     """
     t_as_of = F.lit(as_of).cast("timestamp")
-    as_of_ts = dt.datetime.fromisoformat(str(as_of))
-    horizon = as_of_ts - dt.timedelta(days=max(window_days))
-    # Order lines carry a date; as_of is midnight, so their day bounds are exact.
-    rows = interactions(fact, reviews, cart, since=horizon.date() if horizon.time() == dt.time() else None,
-                        until=as_of_ts.date() if as_of_ts.time() == dt.time() else None).where(
+    rows = interactions(lines, orders, reviews, cart).where(
         (c("t") <= t_as_of) & (c("t") > t_as_of - F.expr(f"INTERVAL {max(window_days)} DAYS")))
     days = F.explode(F.array(*[F.lit(int(d)) for d in window_days]))
     windowed = rows.withColumn("window_days", days).where(

@@ -387,10 +387,10 @@ FROM v GROUP BY {key}, ver"""
 PRODUCT_VERSIONS_SQL = _history_sql(CLEAN_PRODUCTS_SQL, "product_id", _PRODUCT_TRACKED, ("modified_date",))
 
 PRODUCT_HISTORY_SQL = f"""
-SELECT product_id, product_name, product_number, make_flag, finished_goods_flag, color, list_price, standard_cost,
-       size, weight, days_to_manufacture, product_line, product_class, style, product_subcategory_id,
-       product_subcategory_name, product_category_id, product_category_name, sell_start_date, sell_end_date,
-       discontinued_date, modified_date, valid_from, valid_to
+SELECT product_id, product_name, product_number, make_flag, finished_goods_flag, color, safety_stock_level, reorder_point,
+       standard_cost, list_price, size, size_unit_measure_code, weight_unit_measure_code, weight, days_to_manufacture,
+       product_line, product_class, style, product_subcategory_id, product_subcategory_name, product_category_id,
+       product_category_name, sell_start_date, sell_end_date, discontinued_date, modified_date, valid_from, valid_to
 FROM ({PRODUCT_VERSIONS_SQL})"""
 
 
@@ -666,8 +666,7 @@ SELECT segment, count(*) AS customer_count, count(*) / sum(count(*)) OVER () AS
 
 TRENDING_PRODUCTS_SQL = _with_fact(f"""
 , d AS ({DIM_PRODUCT_SQL}),
-i AS (SELECT product_key AS product_id, CAST(make_date(order_date_key // 10000, (order_date_key // 100) % 100,
-                                                       order_date_key % 100) AS TIMESTAMP) AS t FROM fact
+i AS (SELECT l.product_id, o.order_date AS t FROM ({CLEAN_ORDER_LINES_SQL}) l JOIN ({CLEAN_ORDERS_SQL}) o USING (sales_order_id)
       UNION ALL SELECT product_id, review_date FROM ({CLEAN_REVIEWS_SQL})
       UNION ALL SELECT product_id, {_ts('date_created')} FROM cart_item),
 w AS (SELECT i.product_id, wd.window_days FROM i, (VALUES (7), (30)) wd(window_days)

@@ -123,7 +123,7 @@ class SalesModel:
         return names
 
     def trending(self, as_of="2025-07-01 00:00:00") -> DataFrame:
-        return analytics.trending_products(self.fact, self.reviews, self.raw("cart_item"), self.dim_product, as_of)
+        return analytics.trending_products(self.lines, self.orders, self.reviews, self.raw("cart_item"), self.dim_product, as_of)
 
 
 def clean_orders(spark, root):

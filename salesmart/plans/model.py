@@ -22,13 +22,6 @@ SNAPSHOT_COLUMNS = (
     "customer_id", "customer_type", "account_number", "person_id", "store_id", "territory_id",
     "customer_name", "person_name", "store_name",
 )
-PRODUCT_HISTORY_COLUMNS = (
-    "product_id", "product_name", "product_number", "make_flag", "finished_goods_flag", "color",
-    "list_price", "standard_cost", "size", "weight", "days_to_manufacture", "product_line",
-    "product_class", "style", "product_subcategory_id", "product_subcategory_name",
-    "product_category_id", "product_category_name", "sell_start_date", "sell_end_date",
-    "discontinued_date", "modified_date",
-)
 
 
 def person_display_name(prefix: str = "") -> F.Column:
@@ -72,19 +65,9 @@ def customer_history(snapshots: DataFrame) -> DataFrame:
                                   keys=["customer_id"], at="export_date")
 
 
-def product_versions(products: DataFrame) -> DataFrame:
-    """Type 2 versions of every cleaned product column; ``modified_date`` is untracked.
-
-    Every cleaned column is compared, including stock levels and unit codes
-    that the published history does not show, so two consecutive versions may
-    look alike in ``product_history``.
-    """
-    return history_from_snapshots(products, keys=["product_id"], at="export_date", untracked=["modified_date"])
-
-
 def product_history(products: DataFrame) -> DataFrame:
-    """Type 2 product history; a change of ``modified_date`` alone opens no version."""
-    return product_versions(products).select(*PRODUCT_HISTORY_COLUMNS, "valid_from", "valid_to")
+    """Type 2 product history over every cleaned column; a change of ``modified_date`` alone opens no version."""
+    return history_from_snapshots(products, keys=["product_id"], at="export_date", untracked=["modified_date"])
 
 
 def dim_customer(current: DataFrame) -> DataFrame:

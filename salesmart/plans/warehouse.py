@@ -145,8 +145,7 @@ def refresh_warehouse(spark: SparkSession, source_root: str, warehouse_root: str
                                                    "star", "customer_snapshot"))
     snap_cols = snapshots.select("export_date", *model.SNAPSHOT_COLUMNS)
     c_hist = keep("customer_history", wh.refresh_history("customer", snap_cols, "customer_id"))
-    p_versions = wh.refresh_history("product", products, "product_id", ("modified_date",))
-    p_hist = keep("product_history", p_versions.select(*model.PRODUCT_HISTORY_COLUMNS, "valid_from", "valid_to"))
+    p_hist = keep("product_history", wh.refresh_history("product", products, "product_id", ("modified_date",)))
 
     dims = {
         "dim_customer": model.dim_customer(current_rows(c_hist)),
@@ -236,7 +235,7 @@ def publish_analytics(spark: SparkSession, source_root: str, warehouse_root: str
     put("customer_rfm", analytics.customer_rfm(fact, as_of_date).withColumn(
         "as_of", F.lit(as_of_date).cast("date")), ("as_of",))
     trending = put("trending_products", analytics.trending_products(
-        fact, reviews, tables.table("cart_item"), products, as_of), ("computed_at",))
+        lines, orders, reviews, tables.table("cart_item"), products, as_of), ("computed_at",))
     current = trending.where(c("computed_at") == F.lit(as_of).cast("timestamp"))
     put("recommendations", recommend.recommend_products(fact, customers, current).withColumn(
         "computed_at", F.lit(as_of).cast("timestamp")), ("computed_at",))
