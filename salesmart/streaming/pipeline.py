@@ -38,7 +38,7 @@ c = F.col
 BATCH = "batch_id"
 
 
-def _write_batch(df: DataFrame, table_dir: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
+def write_batch(df: DataFrame, table_dir: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -93,8 +93,8 @@ def start_event_dedup(spark: SparkSession, source_dir: str, dedup_dir: str, late
             fresh = first.join(seen, "event_id", "left_anti")
         fresh = fresh.persist()
         # The deduplicated events come last: once they are there, the batch is complete.
-        _write_batch(ev.late_events(fresh), late_dir, batch_id)
-        _write_batch(fresh, dedup_dir, batch_id, partition_by=(EVENT_DATE,))
+        write_batch(ev.late_events(fresh), late_dir, batch_id)
+        write_batch(fresh, dedup_dir, batch_id, partition_by=(EVENT_DATE,))
         fresh.unpersist()
         first.unpersist()
 
@@ -117,8 +117,8 @@ def start_feature_stream(spark: SparkSession, dedup_dir: str, features_dir: str,
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        _write_batch(batch, features_dir, batch_id)
-        _write_batch(ev.latest_features(batch), latest_dir, batch_id)
+        write_batch(batch, features_dir, batch_id)
+        write_batch(ev.latest_features(batch), latest_dir, batch_id)
         batch.unpersist()
 
     writer = (windows.writeStream.outputMode("update").foreachBatch(write)
@@ -159,8 +159,8 @@ def start_order_line_ingest(spark: SparkSession, landing_dir: str, lines_dir: st
     def write(batch: DataFrame, batch_id: int) -> None:
         typed = type_order_lines(batch, extra=("export_file",)).persist()
         rules = line_rules()
-        _write_batch(typed.where(all_hold(rules)), lines_dir, batch_id)
-        _write_batch(rejected_rows(typed, rules), quarantine_dir, batch_id)
+        write_batch(typed.where(all_hold(rules)), lines_dir, batch_id)
+        write_batch(rejected_rows(typed, rules), quarantine_dir, batch_id)
         typed.unpersist()
 
     writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
