@@ -18,12 +18,15 @@ from __future__ import annotations
 import datetime as dt
 import os
 import uuid
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.history import apply_snapshot, current_rows, history_from_snapshots
 from ..sources.lineage import INGESTED_AT, SOURCE_FILE, with_lineage
+from ..sources.records import TERMINATED, read_delimited, read_terminated
 from ..sources.tables import WAREHOUSE_SOURCES, ExportTables
 from ..session import has_table, use_utc
 from . import audits, clean, marts, model
@@ -35,7 +38,12 @@ def land_source(spark: SparkSession, df: DataFrame, raw_path: str, ingested_at)
     """Append the rows of source files not yet landed in ``raw_path``; return its row count."""
     source = c("export_file") if "export_file" in df.columns else c("_metadata.file_path")
     stamped = with_lineage(df, source, ingested_at)
-    text = stamped.select(*[c(x).cast("string").alias(x) for x in df.columns], INGESTED_AT, SOURCE_FILE)
+    return append_new_files(stamped.select(*[c(x).cast("string").alias(x) for x in df.columns], INGESTED_AT, SOURCE_FILE), raw_path)
+
+
+def append_new_files(text: DataFrame, raw_path: str) -> int:
+    """Append the rows of source files that ``raw_path`` does not hold yet; return its row count."""
+    spark = text.sparkSession
     if has_table(spark, raw_path):
         landed = spark.read.parquet(raw_path).select(SOURCE_FILE).distinct()
         text = text.join(landed, SOURCE_FILE, "left_anti")
@@ -52,6 +60,31 @@ def ingest_raw_exports(spark: SparkSession, source_root: str, warehouse_root: st
     return spark.createDataFrame(counts, "source_table string, rows_landed bigint")
 
 
+def land_text_files(spark: SparkSession, folder: str, columns: dict[str, Sequence[str]], warehouse_root: str,
+                    ingested_at="2025-07-01 00:00:00") -> DataFrame:
+    """Land delimited text files as raw all-text tables, one per source, and profile what they hold.
+
+    ``folder`` has a folder of files per source and ``columns`` the names of its fields by
+    position.  Persons and stores come as records with an end marker, the others tab-separated;
+    a tab-separated file whose first record has another width fails the run before its
+    source is landed.  A file that is in a raw table already is not landed again.
+
+    Returns per source and column the landed rows, how many hold a value, and their characters.
+    """
+    profiles = []
+    for source, names in columns.items():
+        read = read_terminated if source in TERMINATED else read_delimited
+        rows, raw_path = read(spark, os.path.join(folder, source), names), os.path.join(warehouse_root, "raw", source)
+        append_new_files(rows.withColumn(INGESTED_AT, F.lit(ingested_at).cast("timestamp")), raw_path)
+        length = lambda name: F.coalesce(F.length(c(f"`{name}`")), F.lit(0))
+        landed = spark.read.parquet(raw_path).agg(F.count("*").alias("rows"), *(
+            F.struct(F.count_if(length(n) > 0).alias("filled"), F.coalesce(F.sum(length(n)), F.lit(0)).cast("bigint").alias("characters")).alias(n) for n in names))
+        profiles.append(landed.select(F.lit(source).alias("source_table"), "rows", F.inline(F.array(*(
+            F.struct(F.lit(n).alias("column_name"), c(f"`{n}`.filled"), c(f"`{n}`.characters")) for n in names)))))
+    return reduce(DataFrame.unionByName, profiles).select(
+        "source_table", "column_name", c("rows").alias("rows_landed"), c("filled").alias("filled_values"), c("characters").alias("total_characters"))
+
+
 def _raw(spark: SparkSession, warehouse_root: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(warehouse_root, "raw", name)).drop(INGESTED_AT, SOURCE_FILE)
 

@@ -11,7 +11,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from .lineage import SOURCE_FILE
 
@@ -27,6 +26,9 @@ STORE_FIELDS = (
     "modified_date",
 )
 
+# Exports whose records have the long separator and an end marker; all others are tab-separated.
+TERMINATED = {"person_lines": PERSON_FIELDS, "store_lines": STORE_FIELDS}
+
 FIELD_SEPARATOR = "+|"
 RECORD_END = "&|"
 
@@ -61,39 +63,67 @@ def read_store_records(store_lines: DataFrame) -> DataFrame:
     return parse_records(store_lines, STORE_FIELDS)
 
 
-def _all_text(names: Sequence[str]) -> StructType:
-    return StructType([StructField(n, StringType(), True) for n in names])
+# In tab-separated files these characters of a field are written as a backslash and a letter, and a
+# backslash as two, so that a line is a record and a tab ends a field whatever a field holds.
+ESCAPES = (("\t", "\\t"), ("\n", "\\n"), ("\r", "\\r"))
+
+
+def escaped(field: Column) -> Column:
+    """A field as it stands in a tab-separated file; NULL is an empty field."""
+    text = F.replace(F.coalesce(field.cast("string"), F.lit("")), F.lit("\\"), F.lit("\\\\"))
+    for character, code in ESCAPES:
+        text = F.replace(text, F.lit(character), F.lit(code))
+    return text
+
+
+def unescaped(field: Column) -> Column:
+    """The text of a field: double backslashes part it, so the codes between them are plain."""
+    def decoded(part: Column) -> Column:
+        for character, code in ESCAPES:
+            part = F.replace(part, F.lit(code), F.lit(character))
+        return part
+
+    return F.array_join(F.transform(F.split(field, r"\\\\", -1), decoded), "\\")
+
+
+def write_delimited(df: DataFrame, path: str) -> None:
+    """Write all columns to tab-separated UTF-8 files without a header, one record a line."""
+    df.select(F.concat_ws("\t", *(escaped(F.col(f"`{name}`")) for name in df.columns))).write.text(path)
+
+
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.option("lineSep", "\n").text(path).select("value", F.col("_metadata.file_path").alias(SOURCE_FILE), F.col("_metadata.file_block_start").alias("_start"))
 
 
 def check_width(spark: SparkSession, path: str, expected: int, sep: str) -> None:
-    """Fail when the first record of a delimited file has the wrong width.
+    """Fail when the first record of any file has the wrong width.
 
-    Reading with a schema would silently pad or cut every row, so the first
-    line is checked explicitly; later rows follow the schema.
+    Naming fields by position would silently pad or cut every row of such a file.  The first
+    record is the first row of the file's first block, which a task reads in order.
     """
-    first = spark.read.text(path).limit(1).collect()
-    if not first:
-        return
-    width = len(first[0][0].split(sep))
-    if width != expected:
-        raise ValueError(f"{path}: first record has {width} fields, expected {expected}")
+    record = F.struct(F.monotonically_increasing_id(), F.size(F.split("value", _regex_literal(sep), -1)).alias("width"))
+    firsts = _lines(spark, path).where("_start = 0").withColumn("record", record).groupBy(SOURCE_FILE).agg(F.min("record").alias("first"))
+    wrong = firsts.where(F.col("first.width") != expected).select(SOURCE_FILE, "first.width").first()
+    if wrong:
+        raise ValueError(f"{wrong[0]}: first record has {wrong[1]} fields, expected {expected}")
+
 
+def read_delimited(spark: SparkSession, path: str, names: Sequence[str], sep: str = "\t", check: bool = True) -> DataFrame:
+    """Headerless delimited files as all-text columns named by position.
 
-def read_delimited(spark: SparkSession, path: str, names: Sequence[str], sep: str = "\t",
-                   check: bool = True) -> DataFrame:
-    """A headerless delimited file as all-text columns named by position."""
+    Quotes and blanks are part of a field, and backslash codes are those of ``write_delimited``.  Empty
+    fields are NULL, as are those that a short record lacks; what is beyond the names is left out.
+    """
     if check:
         check_width(spark, path, len(names), sep)
-    return (spark.read.schema(_all_text(names)).option("sep", sep).option("header", "false")
-            .option("mode", "PERMISSIVE").csv(path)
-            .withColumn(SOURCE_FILE, F.col("_metadata.file_path")))
+    parts = F.split("value", _regex_literal(sep), -1)
+    return _lines(spark, path).select(*(F.nullif(unescaped(F.get(parts, i)), F.lit("")).alias(name) for i, name in enumerate(names)), SOURCE_FILE)
 
 
 def read_terminated(spark: SparkSession, path: str, names: Sequence[str],
                     sep: str = FIELD_SEPARATOR, end: str = RECORD_END) -> DataFrame:
     """Records with a multi-character separator and end marker, one per line."""
-    lines = spark.read.text(path).withColumn(SOURCE_FILE, F.col("_metadata.file_path"))
-    return lines.select(*split_record(F.col("value"), names, sep, end), F.col(SOURCE_FILE))
+    return _lines(spark, path).select(*split_record(F.col("value"), names, sep, end), F.col(SOURCE_FILE))
 
 
 def read_inferred(spark: SparkSession, path: str) -> DataFrame:
