@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators.history import latest_snapshot, newest
 from ..operators.profile import column_profile
+from ..session import new_run_dir
 from ..sources.records import read_person_records, read_store_records
 from ..sources.tables import ExportTables
 from ..streaming import events as ev
@@ -432,8 +433,12 @@ def recommend_products(spark, root):
 
 
 def learned_recommendations(spark, root):
+    """Learned picks; the report of their recall against popularity is written below the shared folder."""
     m = SalesModel(spark, root)
-    picks, _ = recommend.learned_recommendations(m.events, m.fact)
+    picks, report = recommend.learned_recommendations(m.events, m.fact)
+    schema = ("picks string, validation_recall_open double, validation_recall_popular double, recall_model double, "
+              "recall_popularity double, coefficients map<string,double>")
+    spark.createDataFrame([report], schema).write.parquet(new_run_dir(spark, "learned-recommendations-report"))
     return picks
 
 
@@ -466,13 +471,11 @@ def approx_product_reach(spark, root):
 
 
 def ingest_raw_exports(spark, root, ingested_at="2025-07-01 00:00:00"):
-    from ..session import new_run_dir
     from . import warehouse
     return warehouse.ingest_raw_exports(spark, root, new_run_dir(spark, "warehouse"), ingested_at)
 
 
 def refresh_warehouse(spark, root, ingested_at="2025-07-01 00:00:00"):
-    from ..session import new_run_dir
     from . import warehouse
     return warehouse.refresh_warehouse(spark, root, new_run_dir(spark, "warehouse"), ingested_at)
 
@@ -485,7 +488,6 @@ def customer_geography(spark, root):
 def feature_versions(spark, root, version="v1", reference_time="2025-07-01 00:00:00", rfm_as_of="2025-07-01",
                      store=None):
     """Publish a version in the feature store at ``store``, which keeps earlier ones; without it, in a new store."""
-    from ..session import new_run_dir
     from . import feature_store
     m = SalesModel(spark, root)
     interaction = ev.interaction_features(m.events)
