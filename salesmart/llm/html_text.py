@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from itertools import accumulate
 
 import pandas as pd
 import xxhash
@@ -151,28 +152,52 @@ class PageText(HTMLParser):
 
     def main_text(self) -> str:
         """The main text of the page by itself."""
-        return main_text(self.blocks)
+        return joined(self.blocks, main_blocks(self.blocks))
 
 
-def main_text(blocks: list[tuple[tuple[int, int, int], str]]) -> str:
-    """Blocks of the article; of the main element, or else of the page, where there is none.
+Blocks = list[tuple[tuple[int, int, int], str]]
+
+
+def joined(blocks: Blocks, places: list[int]) -> str:
+    return "\n\n".join(blocks[i][1] for i in places)
+
+
+def main_blocks(blocks: Blocks) -> list[int]:
+    """Where the blocks of the article are; of the main element, or else of the page, where there is none.
 
     A mark or a form may belong to a wrapper around the whole page.  So an article within
     them counts where no other is found and it is longer than the text around them, which
     single comments and teasers hardly are; other text in them, where there is nothing else.
     """
-    levels: dict[tuple[int, int], list[tuple[int, str]]] = {}
-    for (wraps, main, article), text in blocks:
-        levels.setdefault((wraps, -main), []).append((article, text))
+    levels: dict[tuple[int, int], list[int]] = {}
+    for i, ((wraps, main, _), _) in enumerate(blocks):
+        levels.setdefault((wraps, -main), []).append(i)
     best = min(levels, default=None)
     while best and best[1] > -2 and (inner := min((k for k in levels if k[0] > best[0] and k[1] < 0), default=None)):
         sizes = Counter()
-        for article, text in levels[inner]:
-            sizes[article] += len(text)
-        if max(sizes.values()) <= sum(len(text) for _, text in levels[best]):
+        for i in levels[inner]:
+            sizes[blocks[i][0][2]] += len(blocks[i][1])
+        if max(sizes.values()) <= sum(len(blocks[i][1]) for i in levels[best]):
             break
         best = inner
-    return "\n\n".join(text for _, text in levels.get(best, []))
+    return levels.get(best, [])
+
+
+def without_templates(blocks: Blocks, containers: list[tuple[int, int, int]], templates: set[int]) -> Blocks:
+    """The blocks outside the given templates.
+
+    A container with more than half of the page's main text is the article, not a template: a story
+    under many addresses recurs like one where each copy differs in a line.
+    """
+    sizes = [0] * (len(blocks) + 1)  # characters of main text before each block
+    for i in main_blocks(blocks):
+        sizes[i + 1] = len(blocks[i][1])
+    sizes = list(accumulate(sizes))
+    gone = set()
+    for container, begin, end in containers:
+        if container in templates and 2 * (sizes[end] - sizes[begin]) <= sizes[-1]:
+            gone.update(range(begin, end))
+    return [block for i, block in enumerate(blocks) if i not in gone]
 
 
 def host_of(url: Column) -> Column:
@@ -205,11 +230,10 @@ def _main_text(frames: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
     for columns in frames:
         found = []
         for texts, levels, containers, templates in zip(*columns):
-            known, gone = set(() if templates is None else templates), set()
-            for container, begin, end in containers if known else ():
-                if container in known:
-                    gone.update(range(begin, end))
-            found.append(main_text([(tuple(level), text) for i, (level, text) in enumerate(zip(levels, texts)) if i not in gone]))
+            blocks = [(tuple(level), text) for level, text in zip(levels, texts)]
+            if templates is not None:
+                blocks = without_templates(blocks, containers, set(templates))
+            found.append(joined(blocks, main_blocks(blocks)))
         yield pd.Series(found, dtype=object)
 
 
@@ -218,8 +242,8 @@ def extract_main_text(pages: DataFrame, carry: list[str] | None = None) -> DataF
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts and comments go by
     element and by class, id or role, unless they wrap the main text; headings of an article's
-    own header stay.  Containers that recur on different pages of a host go wherever they
-    stand; single paragraphs that recur are text and stay.  White space in a block becomes one
+    own header stay.  Containers that recur on different pages of a host go, unless they hold
+    most of the page's main text; single paragraphs that recur are text and stay.  White space in a block becomes one
     blank, and blocks are parted by an empty line.  NULL or empty html gives an empty text;
     pages without a host have no site templates.
 

@@ -196,6 +196,13 @@ def test_templates_do_not_depend_on_the_size_of_a_host(table):
     assert got == {i: f"Story {i if i < 200 else 'copied'}" for i in range(215)}
 
 
+def test_a_story_under_many_addresses_is_no_template(table):
+    story = "<div><div><p>The whole story, told in a few words.</p></div><p>Printed at {0}</p></div><div><p>Read our notice</p></div>"
+    rows = [(i, f"http://site.example/{i}", story.format(i)) for i in range(12)]
+    got = {r.page_id: r.text for r in html_text.extract_main_text(table(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"The whole story, told in a few words.\n\nPrinted at {i}" for i in range(12)}
+
+
 def test_wrappers_do_not_hide_the_main_text():
     article = "<article><h1>Title</h1><p>The story itself.</p><section class=comments><article class=comment>Nice</article></section></article>"
     want = "Title\n\nThe story itself."
