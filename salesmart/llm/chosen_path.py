@@ -24,9 +24,10 @@ SHINGLE_WORDS = 5
 SIMILARITY = 85  # in hundredths: shingles in common, of all that two documents have
 TREES = 8  # with the branches below, two documents at the threshold miss each other in all trees 5 times in 100,000
 FIRST_BRANCHES = (1, 2, 1, 1, 2)  # tokens chosen at each level before nodes are counted
-NEXT_BRANCHES = (2, 1, 2)
-DEEPEST = 8  # times that crowded nodes branch on; what is still crowded then is compared block by block
-SMALL = 256
+NEXT_BRANCHES = (1, 1, 1, 2)  # so that documents at the threshold meet about as often as before
+DEEPEST = 8  # times that crowded nodes branch on
+CROWDED = 2048  # documents of a node that are not in its largest group
+BLOCK = 256  # documents that a task compares with as many others
 TOKENS = 128
 LEAST_AGREEMENT = 0.69  # of minwise tokens; five standard deviations below the threshold
 
@@ -107,13 +108,18 @@ def new_links(block: list) -> list[tuple[bytes, bytes]]:
     """Links between the documents of two blocks that no known link joins yet.
 
     Those most like the others come first.  A link joins two groups, whose other pairs then
-    need no comparison.
+    need no comparison.  Two documents that share several nodes are compared in the first alone.
     """
     left, right = ([row for row in block if row.side == side] for side in (0, 1))
     if not left or not right:
         return []
     tokens, others = (np.frombuffer(b"".join(row.tokens for row in side), np.uint16).reshape(-1, TOKENS) for side in (left, right))
     agreement = np.stack([(others == own).mean(1) for own in tokens])
+    most = max(len(row.nodes) for row in right)
+    nodes = np.stack([np.pad(row.nodes, (0, most - len(row.nodes)), "edge") for row in right])
+    for i, row in enumerate(left):
+        first = np.isin(nodes, row.nodes).argmax(1)
+        agreement[i, nodes[np.arange(len(right)), first] != row.node] = 0
     group = {row.label: row.label for row in block}
 
     def top(x: bytes) -> bytes:
@@ -156,10 +162,10 @@ def _leaves(shared: DataFrame, labels: DataFrame, sketches: DataFrame) -> DataFr
     leaves = None
     for _ in range(DEEPEST):
         nodes = _mixed_nodes(shared, labels)
-        crowded = nodes.where(F.col("others") > SMALL)
+        crowded = nodes.where(F.col("others") > CROWDED)
         if crowded.isEmpty():
             return nodes if leaves is None else leaves.union(nodes)
-        small = nodes.where(F.col("others") <= SMALL)
+        small = nodes.where(F.col("others") <= CROWDED)
         leaves = small if leaves is None else leaves.union(small)
         shared = _shared(crowded.select("node", "key").join(sketches, "key").select("key", F.explode(further("tokens", "node")).alias("node")))
     return leaves.union(_mixed_nodes(shared, labels))
@@ -187,14 +193,15 @@ def link_sets(docs: DataFrame, sketches: DataFrame) -> DataFrame:
 
     # What is left are nodes with several groups: all that are not of the most frequent one are compared with everything else.
     leaves = _leaves(shared, labels, sketches.select("key", "tokens"))
-    blocks = lambda n: F.ceil(n / SMALL).cast("int")
+    blocks = lambda n: F.ceil(n / BLOCK).cast("int")
     side = lambda rows, s, own, across: rows.select(
         "node", "key", "label", F.lit(s).alias("side"), F.pmod(F.xxhash64("key"), blocks(F.col(own))).cast("int").alias("own"),
         F.explode(F.sequence(F.lit(0), blocks(F.col(across)) - 1)).alias("across"))
     a, b = side(leaves.where("other"), 0, "others", "n"), side(leaves, 1, "n", "others")
     dealt = a.withColumnsRenamed({"own": "low", "across": "high"}).unionByName(b.withColumnsRenamed({"own": "high", "across": "low"}))
     pair = ["node", "low", "high"]
-    more = dealt.join(sets, "key").repartition(*pair).sortWithinPartitions(*pair).mapInPandas(_compare, "node binary, hub binary")
+    nodes = leaves.groupBy("key").agg(F.sort_array(F.collect_set("node")).alias("nodes"))
+    more = dealt.join(sets.join(nodes, "key"), "key").repartition(*pair).sortWithinPartitions(*pair).mapInPandas(_compare, "node binary, hub binary")
     return connected(found.union(stored(more, "chosen-path")))
 
 

@@ -40,9 +40,10 @@ def docs():
     return list(enumerate(texts + texts[20:25], 7))
 
 
-@pytest.mark.parametrize("small", [256, 3])
-def test_groups_equal_a_comparison_of_all_pairs(spark, docs, monkeypatch, small):
-    monkeypatch.setattr(chosen_path, "SMALL", small)
+@pytest.mark.parametrize("block, crowded", [(256, 2048), (3, 4)])
+def test_groups_equal_a_comparison_of_all_pairs(spark, docs, monkeypatch, block, crowded):
+    monkeypatch.setattr(chosen_path, "BLOCK", block)
+    monkeypatch.setattr(chosen_path, "CROWDED", crowded)
     rows = spark.createDataFrame([(*d, "x", 1) for d in docs], "doc_id long, text string, key string, node int")
     found = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in chosen_path.similar_documents(rows).collect()}
     assert found == expected(docs)
