@@ -19,6 +19,8 @@ BANDS, ROWS = 25, 5  # a pair at the threshold shares no band with a probability
 HASHES = 128
 STEP = 32  # MinHash values compared before each decision
 TOLERANCE = 1e-6  # a pair goes when the probability that it reaches the threshold is lower
+BAND_TEXTS = 4096  # with one band in common, compared by one call
+PART_ROWS = 50_000
 BLOCK_TEXTS = 256
 BLOCK_SHINGLES = 1_000_000
 MULTIPLIERS = mixed(np.arange(1, HASHES + 1, dtype=np.uint64)) | np.uint64(1)
@@ -135,15 +137,48 @@ def text_key(text: Column) -> Column:
 
 
 def _sketch(text: Column) -> Column:
-    @F.pandas_udf("bands array<long>, size int")
+    @F.pandas_udf("bands array<long>, size int, sketch binary")
     def sketch(frames: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in frames:
             values, sizes = signatures(list(texts))
-            yield pd.DataFrame({"bands": list(band_keys(values)), "size": sizes.astype(np.int32)})
+            yield pd.DataFrame({"bands": list(band_keys(values)), "size": sizes.astype(np.int32), "sketch": [v.tobytes() for v in values.astype(np.uint8)]})
 
     return sketch(text)
 
 
+def likely_groups(sketches: np.ndarray) -> np.ndarray:
+    """For every row of MinHash values, the first row that a chain of likely links joins it to.
+
+    A pair is left as soon as it hardly can reach the threshold.  Eight bits of each value are
+    enough: unequal values that look equal add candidates and lose none.
+    """
+    root, left = np.arange(len(sketches)), np.arange(len(sketches))
+    while len(left):
+        first, left = left[0], left[1:]
+        todo = [first]
+        while todo and len(left):
+            own, near, agree = sketches[todo.pop()], np.arange(len(left)), 0
+            for k in range(0, HASHES, STEP):
+                agree = agree + (sketches[left[near], k : k + STEP] == own[k : k + STEP]).sum(1)
+                likely = agree >= least_agreement(k + STEP)
+                near, agree = near[likely], agree[likely]
+            root[left[near]] = first
+            todo.extend(left[near])
+            left = np.delete(left, near)
+    return root
+
+
+def _candidates(rows: pd.DataFrame) -> pd.DataFrame:
+    """Texts with a likely near duplicate among those that share a band with them, each with one that it is connected to."""
+    rows = rows.sort_values(["hub", "low", "high"], ignore_index=True)
+    sketches = np.frombuffer(b"".join(rows["sketch"]), np.uint8).reshape(-1, HASHES)
+    names, place = rows["node"].to_numpy(), rows[["hub", "low", "high"]].to_numpy()
+    starts = np.flatnonzero(np.r_[True, (place[1:] != place[:-1]).any(1)])
+    root = np.concatenate([begin + likely_groups(sketches[begin:end]) for begin, end in zip(starts, [*starts[1:], len(rows)])])
+    found = np.bincount(root)[root] > 1
+    return pd.DataFrame({"node": names[found], "hub": names[root[found]]}).drop_duplicates()
+
+
 def _compare(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
     """Links of the texts of one or two blocks: their number, and a text that each is connected to.
 
@@ -176,30 +211,37 @@ def _compare(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
 def link_texts(docs: DataFrame) -> DataFrame:
     """For every text with a near duplicate: ``node`` (its key), ``links`` and the ``label`` of its group.
 
-    ``docs`` has ``doc_id`` and ``text``.  Texts that share a band of MinHash values are
-    gathered into candidate groups, and each group is compared in blocks of bounded size, every
-    pair of blocks in a task of its own.  Counts and one connection per text leave a task, not
-    pairs.
+    ``docs`` has ``doc_id`` and ``text``.  The MinHash values of texts that share a band are
+    compared first.  Only texts with a likely near duplicate are gathered into candidate groups,
+    so pages that share a template but little else never travel.  Each group is compared in
+    blocks of bounded size, every pair of blocks in a task of its own.  Counts and one connection
+    per text leave a task, not pairs.
     """
     texts = in_small_batches(docs).select(F.col("doc_id"), text_or_empty("text").alias("text")).withColumn("node", text_key(F.col("text")))
     sketched = texts.select("node", "doc_id", _sketch(F.col("text")).alias("s")).select("node", "doc_id", "s.*")
     # One document stands for all with its text.  Bands travel with a short key: two texts that
     # share one are candidates too many, never too few.
-    chosen = sketched.groupBy("node").agg(F.max(F.struct("doc_id", "size", "bands")).alias("d"))
+    chosen = sketched.groupBy("node").agg(F.max(F.struct("doc_id", "size", "bands", "sketch")).alias("d"))
     # Short texts go after the grouping: Spark would sketch every text once more to filter before it.
     chosen = stored(chosen.select("node", F.xxhash64("node").alias("short"), "d.*").where("size > 0"), "near-duplicates")
     banded = chosen.select(F.col("short").alias("node"), F.explode(F.array_distinct("bands")).alias("hub"))
-    shared = stored(banded.groupBy("hub").agg(F.count("*").alias("n")).where("n > 1").select("hub"), "near-duplicates")
-    groups = connected(banded.join(shared, "hub")).withColumnRenamed("node", "short")
+    shared = banded.groupBy("hub").agg(F.count("*").alias("n")).where("n > 1").withColumn("blocks", F.ceil(F.col("n") / BAND_TEXTS).cast("int"))
+    shared = stored(shared, "near-duplicates")
+    parts = 1 + (shared.agg(F.sum(F.col("n") * F.col("blocks"))).first()[0] or 0) // PART_ROWS
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    met = banded.join(shared, "hub").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")).withColumn("other", other)
+    met = met.select("node", "hub", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    sketches = met.join(chosen.select(F.col("short").alias("node"), "sketch"), "node")
+    likely = sketches.groupBy(F.pmod(F.xxhash64("hub", "low", "high"), F.lit(parts))).applyInPandas(_candidates, "node long, hub long")
+    groups = connected(likely).withColumnRenamed("node", "short")
 
-    members = stored(groups.join(chosen.drop("bands"), "short"), "near-duplicates")
+    members = stored(groups.join(chosen.drop("bands", "sketch"), "short"), "near-duplicates")
     blocks = members.groupBy("label").agg(F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("size") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
     placed = members.join(stored(blocks, "near-duplicates"), "label").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
     placed = stored(placed.select("node", "doc_id", "label", "block", "blocks"), "near-duplicates")
     same = lambda left, right: (left["node"] == right["node"]) & left["doc_id"].eqNullSafe(right["doc_id"])
     # The candidates grow with the documents, so they are merged with the texts and never broadcast.
     with_text = texts.join(placed.hint("merge"), same(texts, placed)).select(placed["*"], "text")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     dealt = with_text.withColumn("other", other).select(
         "label", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
         F.when(F.col("block") <= F.col("other"), "a").otherwise("b").alias("side"), "node", "text")
