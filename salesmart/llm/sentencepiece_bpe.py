@@ -19,6 +19,8 @@ from .common import in_small_batches, read_table, text_or_empty
 SPACE = "▁"  # how pieces write a blank
 MODEL_FILE = "piece_bpe_32k.model"
 KNOWN_WORDS, KNOWN_PAIRS = 150_000, 250_000  # kept in a process before its memory starts anew
+KNOWN_LETTERS = 32  # longer words are not kept: texts without blanks are one word
+PROBE = " ﬁ①  Ａe\u0301 \t x "  # model normalisers change such letters and blanks
 
 
 class PieceCodec:
@@ -51,6 +53,8 @@ class PieceCodec:
         self.automaton.make_automaton()
         self.pairs: dict[tuple[str, str], bool] = {}
         self.words: dict[str, bytes] = {}
+        if self.encode(PROBE).tolist() != library.encode(PROBE, add_bos=True, add_eos=True):
+            raise ValueError("the model must take texts as they are, without a normaliser")
 
     def merge(self, text: str) -> list[str]:
         """Merge the best-scored neighbours, the leftmost first, until none is left; for the short texts of pair tests."""
@@ -92,9 +96,11 @@ class PieceCodec:
         for word in regex.findall(f"{SPACE}+[^{SPACE}]*", SPACE + text.replace(" ", SPACE)) if text else ():
             ids = known.get(word)
             if ids is None:
-                if len(known) >= KNOWN_WORDS:
-                    known.clear()
-                ids = known[word] = np.array(self.encode_word(word), "<u4").tobytes()
+                ids = np.array(self.encode_word(word), "<u4").tobytes()
+                if len(word) <= KNOWN_LETTERS:
+                    if len(known) >= KNOWN_WORDS:
+                        known.clear()
+                    known[word] = ids
             out.append(ids)
         return np.frombuffer(b"".join([*out, np.uint32(self.eos).tobytes()]), "<u4")
 
