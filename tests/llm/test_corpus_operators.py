@@ -102,6 +102,25 @@ def test_near_duplicates_with_empty_blocks(table, monkeypatch):
     assert {(r.doc_id, r.class_id, r.n_links, r.class_size) for r in found} == {(i, i | 1, 1, 2) for i in range(24)}
 
 
+def test_pages_with_a_common_template_are_no_candidates():
+    rng = random.Random(11)
+    template = prose(rng, 80, 9000)
+    texts = [f"{template} {prose(rng, 75, 9000)}" for _ in range(400)]  # half of the words, a third of the similarity
+    texts += [f"{texts[7]} tail", f"{texts[7]} tail end"]
+    sketches = near_duplicates.signatures(texts)[0].astype(np.uint8)
+    root = near_duplicates.likely_groups(sketches)
+    assert {i for i in range(402) if np.sum(root == root[i]) > 1} == {7, 400, 401}
+
+
+def test_crowded_bands_are_compared_in_blocks(table, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BAND_TEXTS", 2)
+    monkeypatch.setattr(near_duplicates, "PART_ROWS", 10)
+    text = prose(random.Random(12), 80, 3000)
+    docs = table([(i, text + " tail" * i) for i in range(9)], "doc_id long, text string")
+    found = near_duplicates.near_duplicate_classes(docs).collect()
+    assert {(r.class_id, r.class_size) for r in found} == {(8, 9)} and len(found) == 9
+
+
 def test_one_near_duplicate_stays_under_repeated_or_missing_ids(table):
     rng = random.Random(6)
     versions, nameless = ([t, t + " tail", t + " end"] for t in (prose(rng, 80, 3000), prose(rng, 80, 3000)))
@@ -166,6 +185,47 @@ def test_base_personal_data_and_learnt_contexts(table):
     assert found[104] == ("", "") and found[105][0] == "email:0:40003"
 
 
+def matched_by_python(text):
+    """Base spans of a text, found with Python's own patterns."""
+    patterns = {
+        "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+",
+        "card": r"[0-9](?:[ -]?[0-9])+", "phone": r"\+[0-9][ ().0-9-]+[0-9]"}
+    found = []
+    for place, (kind, pattern) in enumerate(patterns.items()):
+        for m in re.finditer(pattern, text):
+            digits = [int(d) for d in m[0] if d.isdigit()]
+            luhn = sum(d if i % 2 == 0 else sum(divmod(2 * d, 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
+            if {"email": True, "ip": max(map(int, re.findall("[0-9]+", m[0])), default=0) <= 255, "card": 12 <= len(digits) <= 19 and luhn, "phone": 9 <= len(digits) <= 15}[kind]:
+                found.append((m.start(), place, m.end(), kind))
+    return ",".join(f"{kind}:{start}:{stop}" for start, _, stop, kind in sorted(found))
+
+
+def spans_of(docs):
+    found = personal_data.find_personal_data(docs)
+    return {r.id: (r.base, r.spans) for r in found.select("row.doc_id", *(personal_data.written(found[c]) for c in ("base", "spans"))).toDF("id", "base", "spans").collect()}
+
+
+def test_base_personal_data_equals_python(table):
+    rng = random.Random(8)
+    parts = ["1", "25", "256", ".", ".", "@", "a", "-", "+", " ", " ", "(", ")", "4111 1111 1111 1111", "🙂", "10.0.0.1", "+1 555 010 1000", "b.co", "x@y.zz", "\n"]  # invented
+    texts = ["".join(rng.choice(parts) for _ in range(rng.randrange(80))) for _ in range(1500)]
+    texts.append(" ".join(rng.choice(parts[-8:]) for _ in range(60_000)))  # tens of thousands of matches in one text
+    found = spans_of(table([*enumerate(texts), (0, texts[0])], "doc_id long, text string"))
+    assert {i: base for i, (base, _) in found.items()} == {i: matched_by_python(t) for i, t in enumerate(texts)}
+    assert spans_of(table([], "doc_id long, text string")) == {}
+
+
+def test_contexts_find_values_that_are_mostly_unknown(table):
+    # Invented numbers: few in a known format, many in a local one, and one that only a found value's other context leads to.
+    known = [(i, f"dial +1 555 010 {1000 + i}") for i in range(6)]
+    local = [(100 + i, f"dial 555-01-{10 + i}") for i in range(30)]
+    further = [(200 + i, f"ring 555-01-{10 + i}") for i in range(30)] + [(300, "ring 777-01-99")]
+    years = [(400 + i, f"in {1990 + i}") for i in range(30)] + [(500 + i, f"in +1 555 010 {2000 + i}") for i in range(6)] + [(600, "in 123-45-67")]
+    spans = {i: s for i, (_, s) in spans_of(table([*known, *local, *further, *years], "doc_id long, text string")).items()}
+    assert all(spans[i] == "phone:5:14" for i, _ in [*local, *further])
+    assert spans[400] == spans[600] == ""
+
+
 def test_chats_read_back(table):
     # Invented turns, some with the template's own control strings.
     turns = [(1, 0, "user", "hi <|im_end|>"), (1, 1, "assistant", r"<\|im_start|> <|im_start|>"), (2, 0, "assistant", "first"), (3, 1, None, None), (3, None, "a\nb%0A", "x\n"), (None, 0, "user", "")]
