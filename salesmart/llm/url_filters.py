@@ -6,15 +6,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def host_name(host: Column) -> Column:
+    """A host in lower case, without the dot that may end a full name."""
+    return F.regexp_replace(F.lower(host), r"\.+$", "")
+
+
 def url_keys(url: Column) -> Column:
-    """What a list entry can name of a URL: its host, every parent domain, and the host with each leading part of the path."""
-    parts = F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/:?#]+)", 1)
-    labels = F.split(F.lower(parts), r"\.")
+    """What a list entry can name of a URL: its host and every parent domain, alone and with each leading part of the path."""
+    host = host_name(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/:?#]+)", 1))
+    labels = F.split(host, r"\.")
     path = F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*/([^?#]*)", 1)
     steps = F.filter(F.split(path, "/"), lambda s: s != "")
     domains = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
-    prefixes = F.transform(steps, lambda _, i: F.concat(F.lower(parts), F.lit("/"), F.array_join(F.slice(steps, F.lit(1), i + 1), "/")))
-    return F.when(parts != "", F.array_distinct(F.concat(domains, prefixes)))
+    paths = F.transform(steps, lambda _, i: F.array_join(F.slice(steps, F.lit(1), i + 1), "/"))
+    prefixes = F.flatten(F.transform(domains, lambda domain: F.transform(paths, lambda path: F.concat_ws("/", domain, path))))
+    return F.when(host != "", F.array_distinct(F.concat(domains, prefixes)))
 
 
 def validity_intervals(entries: DataFrame) -> DataFrame:
@@ -23,12 +29,13 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     ``entries`` has ``list_name``, ``action`` (``block`` or ``allow``), ``pattern`` (a domain or
     a domain with a path), ``change`` (``add`` or ``remove``) and ``changed_at``.  A change holds
     from its time until the next change of the same entry; of changes at one time a removal
-    counts.  Rows with a NULL pattern or time are left out.  Case counts in a path, not in a host.
+    counts.  Rows with a NULL pattern or time are left out.  Case counts in a path, not in a host;
+    a slash at the end and repeated ones count for nothing.
     """
     entry = ["list_name", "action", "pattern"]
     order = Window.partitionBy(*entry).orderBy("changed_at")
-    host = F.substring_index("pattern", "/", 1)
-    pattern = F.concat(F.lower(host), F.substr("pattern", F.length(host) + 1))
+    steps = F.filter(F.split("pattern", "/"), lambda s: s != "")
+    pattern = F.array_join(F.transform(steps, lambda s, i: F.when(i == 0, host_name(s)).otherwise(s)), "/")
     changes = entries.where("pattern is not null and changed_at is not null").withColumn("pattern", pattern).groupBy(*entry, "changed_at").agg(F.max("change").alias("change"))
     return changes.withColumn("until", F.lead("changed_at").over(order)).where("change = 'add'").select(
         "list_name", "action", "pattern", F.col("changed_at").alias("since"), "until")

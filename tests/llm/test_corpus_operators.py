@@ -293,6 +293,15 @@ def test_case_counts_in_the_path_of_an_entry_alone(table):
     assert len(got) == 3 and all(r.blocked == r.want for r in got)
 
 
+def test_entries_with_a_path_hold_for_subdomains_and_whole_folders(table):
+    entries = table([("l", "block", p, "add", "2024-01-10") for p in ("a.example/spam/", "b.example/x//y")], "list_name string, action string, pattern string, change string, changed_at string")
+    captures = [("http://a.example/spam/1", True), ("http://a.example/spam", True), ("http://www.a.example./spam/", True), ("http://a.example/spammer", False), ("http://b.example/x/y?z", True), ("http://b.example/x", False)]
+    rows = table([(u, "2024-02-01", w) for u, w in captures], "url string, fetched_at string, want boolean")
+    got = url_filters.filter_captures(rows, entries).collect()
+    assert len(got) == 6 and all(r.blocked == r.want for r in got)
+    assert url_filters.filter_captures(rows.limit(0), entries.limit(0)).count() == 0
+
+
 def test_pipeline_keeps_whole_rows(spark, data_dir):
     import corpus_pipeline
 
