@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ..operators.materialise import materialise
 from ..operators.ranking import top_k_per_group
+from ..plans.recommend import best_together, partners
 from ..session import use_utc
 from .pipeline import BATCH, current_latest_features, read_log, write_batch
 
@@ -22,12 +24,6 @@ PICKS_SCHEMA = f"customer_id bigint, feature_time timestamp, picks {PICK}, {BATC
 FEATURE_SCHEMA = f"customer_id bigint, window_start timestamp, {BATCH} bigint"
 
 
-def partners(pairs: DataFrame) -> DataFrame:
-    """Both directions of product pairs: ``recent``, ``product_id`` and the number of orders with both."""
-    one = lambda a, b: pairs.select(c(a).alias("recent"), c(b).alias("product_id"), "order_count")
-    return one("product_a", "product_b").unionByName(one("product_b", "product_a"))
-
-
 def picks_for(features: DataFrame, together: DataFrame, trending: DataFrame, k: int = PICKS) -> DataFrame:
     """One row per customer with its picks in order.
 
@@ -35,10 +31,9 @@ def picks_for(features: DataFrame, together: DataFrame, trending: DataFrame, k:
     customers touched the same products, so every set of recent products is scored once.
     Where nothing was bought together with them, the ``k`` leading products of 30 days are taken.
     """
-    sets = features.select(c("recent_product_ids").alias("recents")).distinct()
-    scores = (sets.select("recents", F.explode("recents").alias("recent")).join(together, "recent")
-              .where(~F.array_contains("recents", c("product_id"))).groupBy("recents", "product_id").agg(F.sum("order_count").alias("score")))
-    best = top_k_per_group(scores, ["recents"], [("score", True), ("product_id", False)], k)
+    features = materialise(features)
+    sets = materialise(features.groupBy(c("recent_product_ids").alias("products")).agg(F.min("customer_id").alias("set_id")))
+    best = best_together(sets, together, k).join(sets.select("set_id", c("products").alias("recents")), "set_id")
     pick = F.struct("position", "product_id", F.lit("personal").alias("source"), "score")
     best = best.groupBy("recents").agg(F.sort_array(F.collect_list(pick)).alias("best"))
     best = best.withColumn("best", F.transform("best", lambda p: F.struct(p["product_id"], p["source"], p["score"])).cast(PICK))
