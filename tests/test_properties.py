@@ -92,8 +92,11 @@ def test_recommendations_shape(spark, small, model):
                      "left_anti").count() == 0
 
 
-def test_learned_recommendations_beat_popularity(model):
+def test_learned_recommendations_beat_popularity(model, monkeypatch):
+    cleaned = []
+    monkeypatch.setattr(recommend, "first_arrivals", lambda events: cleaned.append(1) or ev.first_arrivals(events))
     picks, report = recommend.learned_recommendations(model.events, model.fact)
+    assert len(cleaned) == 1  # every step reads the stored interactions
     assert report["recall_model"] >= report["recall_popularity"]
     per = picks.groupBy("customer_id").agg(F.count("*").alias("n"), F.count_distinct("product_id").alias("d"))
     assert per.where("n != 10 OR d != 10").count() == 0
