@@ -67,6 +67,17 @@ def test_rfm_matches_numpy(model):
     assert set(rfm["segment"]) <= {"Champion", "Loyal", "At-Risk", "Lost"}
 
 
+def test_rfm_of_several_dates_copies_no_orders(spark):
+    # Made-up sales: order 2 was sent with two dates, order 3 has no amount and no customer 8 before June.
+    fact = spark.createDataFrame([(7, 1, 20250110, 5), (7, 2, 20250220, 1), (7, 2, 20250520, 2), (8, 3, 20250520, None), (None, 4, 20250101, 1)],
+                                 "customer_key long, sales_order_id long, order_date_key int, net_sales_amount int")
+    measures = analytics.rfm_measures(fact, ["2025-02-01", "2025-03-01", "2025-06-01"])
+    plan = measures._jdf.queryExecution().executedPlan().toString()
+    assert 0 < plan.index("Generate") < plan.index("HashAggregate")  # the last step comes first
+    got = {(str(r.as_of), r.customer_key, r.recency_days, r.frequency, r.monetary) for r in measures.collect()}
+    assert got == {("2025-02-01", 7, 22, 1, 5), ("2025-03-01", 7, 9, 2, 6), ("2025-06-01", 7, 12, 2, 8), ("2025-06-01", 8, 12, 1, None)}
+
+
 def test_approximations_within_bounds(model):
     approx = {r[0]: r[1] for r in analytics.approx_monthly_active_customers(model.fact).collect()}
     exact = {r[0]: r[1] for r in model.fact.where("customer_key IS NOT NULL").groupBy(
