@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from functools import reduce
+from itertools import product
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.parsing import parse_int
+from ..operators.materialise import materialise
 from ..operators.quality import all_hold
 from .clean import line_rules, order_rules, type_order_lines, type_orders
 
@@ -23,18 +28,39 @@ def sales_cube(fact: DataFrame, products: DataFrame, territories: DataFrame) ->
     group = territories.groupBy("territory_key").agg(F.min("territory_group").alias("territory_group"))
     dims = ["order_year", "product_category_name", "territory_group"]
     labelled = (fact.withColumn("order_year", (c("order_date_key") / 10000).cast("int"))
-                .join(category, "product_key", "left").join(group, "territory_key", "left"))
-    # One row per order first: every row is copied for each of the eight groupings.
-    per_order = labelled.groupBy(*dims, "sales_order_id", "customer_key").agg(
-        F.sum("order_qty").alias("qty"), F.sum("net_sales_amount").alias("net"))
-    flags = [(F.grouping(d) == 1).alias(name) for d, name in zip(dims, ("all_years", "all_categories", "all_groups"))]
-    cube = per_order.cube(*dims).agg(
-        *flags, F.count_distinct("sales_order_id").alias("order_count"), F.count_distinct("customer_key").alias("customer_count"),
+                .join(F.broadcast(category), "product_key", "left").join(F.broadcast(group), "territory_key", "left"))
+    per_order = materialise(labelled.groupBy(*dims, "sales_order_id", "customer_key").agg(
+        F.sum("order_qty").alias("qty"), F.sum("net_sales_amount").alias("net")))
+    flags = ("all_years", "all_categories", "all_groups")
+    sums = per_order.groupBy(*dims).agg(F.sum("qty").alias("qty"), F.sum("net").alias("net")).cube(*dims).agg(
+        *[(F.grouping(d) == 1).alias(name) for d, name in zip(dims, flags)], F.sum("qty").alias("qty"), F.sum("net").alias("net"))
+    parts = [sums, _distinct_per_group(per_order, "sales_order_id", dims, flags, "orders"),
+             _distinct_per_group(per_order, "customer_key", dims, flags, "customers")]
+    cube = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts).groupBy(*dims, *flags).agg(
+        F.coalesce(F.sum("orders"), F.lit(0)).alias("order_count"), F.coalesce(F.sum("customers"), F.lit(0)).alias("customer_count"),
         F.sum("qty").alias("total_order_qty"), F.sum("net").cast(DEC).alias("net_revenue"))
     # Without any sales there is no group, so no grand total either.
     return cube.where(c("order_count") > 0)
 
 
+def _distinct_per_group(rows: DataFrame, key: str, dims: Sequence[str], flags: Sequence[str], name: str) -> DataFrame:
+    """Distinct values of ``key`` in every group of the cube over ``dims``.
+
+    Each value's few combinations of dimensions are gathered first.  Values with the same
+    combinations are then counted together, so no row is copied for each grouping.
+    """
+    cells = rows.where(c(key).isNotNull()).groupBy(key).agg(F.sort_array(F.collect_set(F.struct(*dims))).alias("cells"))
+    cells = cells.groupBy("cells").agg(F.count(F.lit(1)).alias(name))
+
+    def summed_over(out: Sequence[bool]) -> Column:
+        group = lambda x: F.struct(*[(F.nullif(x[d], x[d]) if o else x[d]).alias(d) for d, o in zip(dims, out)],
+                                   *[F.lit(o).alias(f) for f, o in zip(flags, out)])
+        return F.array_distinct(F.transform("cells", group))
+
+    groups = F.flatten(F.array(*[summed_over(out) for out in product([False, True], repeat=len(dims))]))
+    return cells.select(name, F.explode(groups).alias("g")).groupBy("g").agg(F.sum(name).alias(name)).select("g.*", name)
+
+
 def revenue_bridge(raw_orders: DataFrame, raw_lines: DataFrame) -> DataFrame:
     """Lines and revenue from the export to the reported fact, step by step.
 

@@ -15,7 +15,11 @@ def test_cube_has_every_subtotal(spark):
     got = revenue.sales_cube(
         spark.createDataFrame(fact, columns),
         spark.createDataFrame(list(products.items()), "product_key bigint, product_category_name string"),
-        spark.createDataFrame([*territories.items(), (1, "Europe")], "territory_key bigint, territory_group string")).collect()
+        spark.createDataFrame([*territories.items(), (1, "Europe")], "territory_key bigint, territory_group string"))
+    # Orders are not copied for each of the eight groupings.
+    copied = [line for line in got._jdf.queryExecution().executedPlan().toString().splitlines() if "Expand" in line]
+    assert copied and not any("sales_order_id" in line for line in copied)
+    got = got.collect()
     want = set()
     for over in product([False, True], repeat=3):
         groups = {}
