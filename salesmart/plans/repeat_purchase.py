@@ -13,7 +13,6 @@ import os
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -56,7 +55,10 @@ def fitted(training: DataFrame) -> PipelineModel:
 
 
 def with_probability(model: PipelineModel, customers: DataFrame) -> DataFrame:
-    return model.transform(customers).withColumn("probability", vector_to_array("probability")[1])
+    """By the model's coefficients: a fitted model holds its session, which tasks cannot receive once it has observed metrics."""
+    fit = model.stages[-1]
+    margin = sum((c(name) * float(x) for name, x in zip(FEATURES, fit.coefficients)), F.lit(float(fit.intercept)))
+    return customers.withColumn("probability", 1 / (1 + F.exp(-margin)))
 
 
 def repeat_purchase(fact: DataFrame, folder: str, scored_at: str = "2025-04-01") -> DataFrame:

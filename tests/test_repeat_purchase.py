@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from salesmart.operators.materialise import materialise
@@ -18,6 +19,7 @@ def fact(spark, data_dir):
 
 
 def test_beats_the_base_rate_and_ignores_later_orders(spark, fact, tmp_path):
+    fact.observe(Observation(), F.count("*").alias("rows")).count()  # a session that has observed metrics can still score
     scored = materialise(repeat_purchase(fact, str(tmp_path)))
     known = fact.where("customer_key IS NOT NULL")
     between = lambda first, last: known.where(F.col("order_date_key").between(first, last)).select("customer_key").distinct()
