@@ -13,7 +13,7 @@ from itertools import chain, groupby, islice
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .common import Words, batches, in_small_batches, mixed, read_table, shingles, stored, text_or_empty
@@ -27,7 +27,7 @@ FIRST_BRANCHES = (1, 2, 1, 1, 2)  # tokens chosen at each level before nodes are
 NEXT_BRANCHES = (1, 1, 1, 2)  # so that documents at the threshold meet about as often as before
 DEEPEST = 8  # times that crowded nodes branch on
 CROWDED = 2048  # documents of a node that are not in its largest group
-BLOCK = 256  # documents that a task compares with as many others
+BLOCK = 256  # documents that a task holds and compares with others
 TOKENS = 128
 LEAST_AGREEMENT = 0.69  # of minwise tokens; five standard deviations below the threshold
 
@@ -96,21 +96,30 @@ def _are_similar(a: pd.Series, b: pd.Series) -> pd.Series:
 
 
 def _compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Links in every pair of blocks; the rows of a pair follow each other."""
+    """Links in every block; its rows follow each other, those held first."""
     rows = (row for frame in frames for row in frame.itertuples(index=False))
-    pairs = (new_links(list(block)) for _, block in groupby(rows, key=lambda row: (row.node, row.low, row.high)))
-    links = chain.from_iterable(pairs)
+    links = chain.from_iterable(_block_links(block) for _, block in groupby(rows, key=lambda row: (row.node, row.block)))
     while batch := list(islice(links, 10_000)):
         yield pd.DataFrame(batch, columns=["node", "hub"])
 
 
-def new_links(block: list) -> list[tuple[bytes, bytes]]:
-    """Links between the documents of two blocks that no known link joins yet.
+def _block_links(block: Iterator) -> Iterator[tuple[bytes, bytes]]:
+    """Links between the documents held, and from them to those that pass by, of which a few are in memory at a time."""
+    held: list = []
+    for first, part in groupby(block, key=lambda row: row.held):
+        if first:
+            held = list(part)
+            yield from new_links([row for row in held if row.other], held)
+        while held and (some := list(islice(part, BLOCK))):
+            yield from new_links(held, some)
+
+
+def new_links(left: list, right: list) -> list[tuple[bytes, bytes]]:
+    """Links between the documents of two lists that no known link joins yet.
 
     Those most like the others come first.  A link joins two groups, whose other pairs then
     need no comparison.  Two documents that share several nodes are compared in the first alone.
     """
-    left, right = ([row for row in block if row.side == side] for side in (0, 1))
     if not left or not right:
         return []
     tokens, others = (np.frombuffer(b"".join(row.tokens for row in side), np.uint16).reshape(-1, TOKENS) for side in (left, right))
@@ -120,7 +129,7 @@ def new_links(block: list) -> list[tuple[bytes, bytes]]:
     for i, row in enumerate(left):
         first = np.isin(nodes, row.nodes).argmax(1)
         agreement[i, nodes[np.arange(len(right)), first] != row.node] = 0
-    group = {row.label: row.label for row in block}
+    group = {row.label: row.label for row in chain(left, right)}
 
     def top(x: bytes) -> bytes:
         while group[x] != x:
@@ -171,6 +180,25 @@ def _leaves(shared: DataFrame, labels: DataFrame, sketches: DataFrame) -> DataFr
     return leaves.union(_mixed_nodes(shared, labels))
 
 
+def _blocks(n: str) -> Column:
+    return F.ceil(F.col(n) / BLOCK).cast("int")
+
+
+def _block_of(n: str) -> Column:
+    return F.pmod(F.xxhash64("key"), _blocks(n)).cast("int")
+
+
+def dealt_across(nodes: DataFrame) -> DataFrame:
+    """Members of nodes with several groups, dealt so that any two of different groups meet.
+
+    Blocks hold those that are not of the most frequent group; the other members pass by each
+    block.  So a document is copied once per block of these, however large the node is.
+    """
+    nodes = nodes.withColumn("own", F.when(F.col("other"), _block_of("others")))
+    passed = F.explode(F.sequence(F.coalesce("own", F.lit(0)), _blocks("others") - 1))
+    return nodes.withColumn("block", passed).select("node", "key", "label", "other", "block", F.col("own").eqNullSafe(F.col("block")).alias("held"))
+
+
 def link_sets(docs: DataFrame, sketches: DataFrame) -> DataFrame:
     """The group (``label``) of every set (``node``) that is similar to another.
 
@@ -191,18 +219,20 @@ def link_sets(docs: DataFrame, sketches: DataFrame) -> DataFrame:
     found = stored(pairs.select(F.explode(F.array("key", "leader")).alias("node"), F.col("leader").alias("hub")).distinct(), "chosen-path")
     labels = connected(found).withColumnRenamed("node", "key")
 
-    # What is left are nodes with several groups: all that are not of the most frequent one are compared with everything else.
+    # What is left are nodes with several groups.  First their documents are dealt into blocks that are compared within themselves.
     leaves = _leaves(shared, labels, sketches.select("key", "tokens"))
-    blocks = lambda n: F.ceil(n / BLOCK).cast("int")
-    side = lambda rows, s, own, across: rows.select(
-        "node", "key", "label", F.lit(s).alias("side"), F.pmod(F.xxhash64("key"), blocks(F.col(own))).cast("int").alias("own"),
-        F.explode(F.sequence(F.lit(0), blocks(F.col(across)) - 1)).alias("across"))
-    a, b = side(leaves.where("other"), 0, "others", "n"), side(leaves, 1, "n", "others")
-    dealt = a.withColumnsRenamed({"own": "low", "across": "high"}).unionByName(b.withColumnsRenamed({"own": "high", "across": "low"}))
-    pair = ["node", "low", "high"]
     nodes = leaves.groupBy("key").agg(F.sort_array(F.collect_set("node")).alias("nodes"))
-    more = dealt.join(sets.join(nodes, "key"), "key").repartition(*pair).sortWithinPartitions(*pair).mapInPandas(_compare, "node binary, hub binary")
-    return connected(found.union(stored(more, "chosen-path")))
+    compared = lambda dealt: stored(
+        dealt.join(sets.join(nodes, "key"), "key").repartition("node", "block").sortWithinPartitions("node", "block", F.desc("held"))
+        .mapInPandas(_compare, "node binary, hub binary"), "chosen-path")
+    found = found.union(compared(leaves.select("node", "key", "label", "other", _block_of("n").alias("block"), F.lit(True).alias("held"))))
+    large = leaves.where(F.col("n") > BLOCK)
+    if large.isEmpty():
+        return connected(found)
+
+    # That joins most groups of larger nodes; what it leaves apart is compared across blocks.
+    rest = _mixed_nodes(large, connected(found).withColumnRenamed("node", "key"))
+    return connected(found.union(compared(dealt_across(rest))))
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:

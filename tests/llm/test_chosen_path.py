@@ -49,6 +49,15 @@ def test_groups_equal_a_comparison_of_all_pairs(spark, docs, monkeypatch, block,
     assert found == expected(docs)
 
 
+def test_a_large_group_is_not_copied_for_the_few_documents_beside_it(spark, monkeypatch):
+    monkeypatch.setattr(chosen_path, "BLOCK", 10)
+    members = [(1, b"%d" % i, b"%d" % i if i < 10 else b"usual", 500, 10, i < 10) for i in range(500)]
+    nodes = spark.createDataFrame(members, "node long, key binary, label binary, n long, others long, other boolean")
+    dealt = chosen_path.dealt_across(nodes).collect()
+    assert sorted(r.key for r in dealt) == sorted(m[1] for m in members)
+    assert all(r.held == r.other for r in dealt)
+
+
 def test_missing_ids_and_empty_tables(spark):
     rows = [(None, "a b c d e f g"), (4, "a b c d e f g"), (None, "other words"), (4, "a b c d e f g")]
     found = chosen_path.similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
