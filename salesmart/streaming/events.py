@@ -68,6 +68,16 @@ def feature_windows(events: DataFrame, size: str = WINDOW, slide: str = SLIDE) -
                       "recent_product_ids", "view_count", "add_to_cart_count", "purchase_count")
 
 
+def added_features(new: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The windows of ``new`` with what ``earlier`` has for the same ones; the two must come from different events."""
+    old = earlier.select("customer_id", "window_start", F.struct("*").alias("old"))
+    counts = [f"{name}_count" for name in COUNTED_TYPES]
+    products = F.array_union("recent_product_ids", F.coalesce("old.recent_product_ids", F.array().cast("array<bigint>")))
+    return new.join(old, ["customer_id", "window_start"], "left").select(
+        "customer_id", "window_start", "window_end", F.sort_array(products).alias("recent_product_ids"),
+        *((c(n) + F.coalesce(f"old.{n}", F.lit(0))).alias(n) for n in counts))
+
+
 def interaction_features(events: DataFrame) -> DataFrame:
     """Batch form of the streaming feature job."""
     return feature_windows(counted(first_arrivals(events)))

@@ -12,10 +12,12 @@ current rows.
   the deduplicated table itself, which is partitioned by event date so the
   lookup reads only the dates present in the batch.  State therefore never
   depends on a redelivery horizon.  Late events also go to a quarantine table.
-* ``start_feature_stream``: sliding 5-minute windows in update mode, so a
-  window is re-emitted whenever an event changes it.  The 10-minute watermark
-  on event time never drops a counted event, because a counted event arrives
-  at most 10 minutes after it happened.
+* ``start_feature_stream``: sliding 5-minute windows, re-emitted whenever an
+  event changes them.  A micro-batch counts its own events and adds what earlier
+  batches had written for the same windows.  The feature log is thus the only
+  state: nothing is held in memory between batches, a batch may be as large as
+  the whole history, and no event is dropped for its age.  The log is partitioned by
+  window date, so that only the dates present in the batch are looked up.
 * ``start_order_line_ingest``: one export file per trigger, typed and validated
   like the cleaned lines table, with rejected rows quarantined per file.
 """
@@ -23,6 +25,7 @@ current rows.
 from __future__ import annotations
 
 import os
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -103,34 +106,45 @@ def start_event_dedup(spark: SparkSession, source_dir: str, dedup_dir: str, late
     return writer.start()
 
 
+WINDOW_DATE = "window_date"
+WINDOW_SCHEMA = ("customer_id bigint, window_start timestamp, window_end timestamp, recent_product_ids array<bigint>, "
+                 f"view_count bigint, add_to_cart_count bigint, purchase_count bigint, {BATCH} bigint, {WINDOW_DATE} date")
+
+
 def start_feature_stream(spark: SparkSession, dedup_dir: str, features_dir: str, latest_dir: str,
                          checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Sliding-window features from the deduplicated events, emitted in update mode.
+    """Sliding-window features from the deduplicated events.
 
     Each micro-batch's updated windows are appended to the feature log; the
     per-customer latest window is upserted into ``latest_dir`` the same way.
     """
     use_utc(spark)
     stream = spark.readStream.schema(EVENT_SCHEMA + f", {BATCH} bigint, {EVENT_DATE} date").parquet(dedup_dir)
-    counted = ev.counted(stream.drop(BATCH, EVENT_DATE)).withWatermark("event_timestamp", ev.LATENESS)
-    windows = ev.feature_windows(counted)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        write_batch(batch, features_dir, batch_id)
-        write_batch(ev.latest_features(batch), latest_dir, batch_id)
-        batch.unpersist()
+        windows = ev.feature_windows(ev.counted(batch.drop(BATCH, EVENT_DATE)))
+        if batch_id > 0:
+            # The windows of an event shortly after midnight begin on the day before.
+            days = [r[0] for r in batch.where(c(EVENT_DATE).isNotNull()).select(EVENT_DATE).distinct().collect()]
+            dates = sorted({*days, *(day - timedelta(days=1) for day in days)})
+            log = read_log(spark, features_dir, WINDOW_SCHEMA).where((c(BATCH) < batch_id) & c(WINDOW_DATE).isin(dates))
+            windows = ev.added_features(windows, _last_versions(log))
+        write_batch(windows.withColumn(WINDOW_DATE, F.to_date("window_start")), features_dir, batch_id, partition_by=(WINDOW_DATE,))
+        written = read_log(spark, features_dir, WINDOW_SCHEMA).where(c(BATCH) == batch_id).drop(BATCH, WINDOW_DATE)
+        write_batch(ev.latest_features(written), latest_dir, batch_id)
 
-    writer = (windows.writeStream.outputMode("update").foreachBatch(write)
-              .option("checkpointLocation", checkpoint))
+    writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
+def _last_versions(log: DataFrame) -> DataFrame:
+    return top_k_per_group(log, ["customer_id", "window_start"], [c(BATCH).desc()], 1).drop(BATCH, WINDOW_DATE, "position")
+
+
 def current_features(spark: SparkSession, features_dir: str) -> DataFrame:
     """The feature table: the last emitted version of every (customer, window)."""
-    log = read_log(spark, features_dir)
-    return top_k_per_group(log, ["customer_id", "window_start"], [c(BATCH).desc()], 1).drop(BATCH, "position")
+    return _last_versions(read_log(spark, features_dir, WINDOW_SCHEMA))
 
 
 def current_latest_features(spark: SparkSession, latest_dir: str) -> DataFrame:

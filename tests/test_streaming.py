@@ -81,6 +81,27 @@ def test_written_but_uncommitted_batch_counts_once(spark, tmp_path):
     assert feats.exceptAll(want).count() == 0 and want.exceptAll(feats).count() == 0
 
 
+def test_features_count_old_events_and_keep_no_state(spark, tmp_path):
+    """Made-up exports that land in the wrong order: windows across midnight get their events from three batches."""
+    landing = str(tmp_path / "landing")
+    d = {k: str(tmp_path / k) for k in ("dedup", "late", "features", "latest", "c1", "c2")}
+    os.makedirs(landing)
+    midnight, second = dt.datetime(2025, 6, 2), dt.timedelta(seconds=1)
+    rows = [[(1, 7, 102, "view", 70), (2, 7, 100, "purchase", 90), (3, 8, 100, "view", 7200)],
+            [(4, 7, 101, "view", -50), (5, 7, 100, "view", -20)],
+            [(6, 7, 103, "add_to_cart", 10), (7, 9, 100, "view", -90_000)]]
+    exports = [[(*event, midnight + at * second, midnight + (at + 1) * second) for *event, at in part] for part in rows]
+    for i, part in enumerate(exports):
+        _land(spark.createDataFrame(part, pipeline.EVENT_SCHEMA), landing, f"part-{i}")
+        pipeline.start_event_dedup(spark, landing, d["dedup"], d["late"], d["c1"]).awaitTermination()
+        pipeline.start_feature_stream(spark, d["dedup"], d["features"], d["latest"], d["c2"]).awaitTermination()
+        want = ev.interaction_features(spark.createDataFrame(sum(exports[:i + 1], []), pipeline.EVENT_SCHEMA))
+        feats, latest = pipeline.current_features(spark, d["features"]), pipeline.current_latest_features(spark, d["latest"])
+        assert sorted(feats.collect()) == sorted(want.collect())
+        assert sorted(latest.collect()) == sorted(ev.latest_features(want).collect())
+    assert not os.path.exists(os.path.join(d["c2"], "state"))
+
+
 def test_order_line_ingest_resumes(spark, tmp_path):
     cols = pipeline.LINE_SOURCE_SCHEMA
     rows = [(1, 1, None, "2", 10, 1, "10.00", "0.00", "20.00", None, "exports/2024-01-01/SalesOrderDetail.csv"),
