@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import ahocorasick
 import numpy as np
 import pandas as pd
-import regex
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from .common import in_small_batches, read_table, text_or_empty
 
 SPACE = "▁"  # how pieces write a blank
 MODEL_FILE = "piece_bpe_32k.model"
-KNOWN_WORDS, KNOWN_PAIRS = 150_000, 250_000  # kept in a process before its memory starts anew
+KNOWN_WORDS, KNOWN_PAIRS = 150_000, 250_000  # kept in a process at most
 KNOWN_LETTERS = 32  # longer words are not kept: texts without blanks are one word
 PROBE = " ﬁ①  Ａe\u0301 \t x "  # model normalisers change such letters and blanks
 
@@ -26,11 +26,11 @@ PROBE = " ﬁ①  Ａe\u0301 \t x "  # model normalisers change such letters and
 class PieceCodec:
     """Encoder and decoder for a byte-pair SentencePiece model with byte fallback.
 
-    The last piece of the encoding of a text's prefix is unique.  Going through a word
-    once, an automaton lists the pieces that end at each character; the last piece there
-    is the one that can follow the last piece of what stands before it.  Two pieces can
-    stand side by side when merging their joined text gives the same two back.  The ids
-    are then read off the table from the end of the word.
+    Two pieces can stand side by side when merging their joined text gives the same two
+    back.  The encoding of a word is its only cut into pieces that can all stand so, and
+    the same holds for each of its prefixes.  Going through a word, the longest piece that
+    can follow the last one is taken.  Where none can, the last piece gives way to a shorter
+    one, and no piece ends there again, so that each place is left once at most.
     """
 
     def __init__(self, model: bytes) -> None:
@@ -47,12 +47,22 @@ class PieceCodec:
             self.written[i] = p.replace(SPACE, " ").encode()
         for b, i in enumerate(self.bytes):
             self.written[i] = bytes([b])
-        self.automaton = ahocorasick.Automaton()
+        self.packed = {p: np.uint32(i).tobytes() for p, i in self.ids.items()}
+        self.width = max(map(len, self.ids))
+        self.beginnings = ahocorasick.Automaton()
+        self.longest: dict[str, str] = {}  # the longest piece, or single letter, that a beginning of a piece starts with
+        self.shorter: dict[str, str] = {}  # the same for a piece without its last letter; none for a single letter
         for p in self.ids:
-            self.automaton.add_word(p, p)
-        self.automaton.make_automaton()
+            self.beginnings.add_word(p, p)
+            best = ""
+            for n in range(1, len(p) + 1):
+                start = p[:n]
+                if start in self.ids or n == 1:
+                    self.shorter[start], best = best, start
+                self.longest[start] = best
         self.pairs: dict[tuple[str, str], bool] = {}
         self.words: dict[str, bytes] = {}
+        self.older_words: dict[str, bytes] = {}
         if self.encode(PROBE).tolist() != library.encode(PROBE, add_bos=True, add_eos=True):
             raise ValueError("the model must take texts as they are, without a normaliser")
 
@@ -75,34 +85,53 @@ class PieceCodec:
             known = self.pairs[left, right] = self.merge(left + right) == [x for x in (left, right) if x]
         return known
 
-    def encode_word(self, word: str) -> list[int]:
-        """Ids of a run of blanks and the letters after it."""
-        last = [""] * (len(word) + 1)  # "" after a character that no piece has: it stands for itself
-        for end, piece in self.automaton.iter(word):
-            before = end + 1 - len(piece)
-            if not last[end + 1] and self.can_follow(last[before] or word[max(before - 1, 0) : before], piece):
-                last[end + 1] = piece
-        ids: list[int] = []
-        end = len(word)
-        while end:
-            piece = last[end] or word[end - 1]
-            ids.extend([self.ids[piece]] if piece in self.ids else [self.bytes[b] for b in reversed(piece.encode())])
-            end -= len(piece)
-        return ids[::-1]
+    def encode_word(self, word: str) -> bytes:
+        """Packed ids of a run of blanks and the letters after it."""
+        longest, shorter, known, reach, width = self.longest, self.shorter, self.pairs.get, self.beginnings.longest_prefix, self.width
+        pieces, closed, end, last, size = [""], set(), 0, "", len(word)
+        while end < size:
+            ahead = word[end : end + width]
+            piece = longest.get(ahead[: reach(ahead)]) or ahead[0]  # a letter that no piece has stands for itself
+            while True:
+                follows = known((last, piece))
+                if follows is None:
+                    follows = self.can_follow(last, piece)
+                if follows and not (closed and end + len(piece) in closed):
+                    break
+                piece = shorter.get(piece)
+                while not piece:
+                    closed.add(end)
+                    end -= len(last)
+                    piece = shorter.get(pieces.pop())
+                    last = pieces[-1]
+            pieces.append(piece)
+            end += len(piece)
+            last = piece
+        packed = self.packed.get
+        return b"".join([packed(p) or np.array([self.bytes[b] for b in p.encode()], "<u4").tobytes() for p in pieces[1:]])
+
+    def encode_new(self, word: str) -> bytes:
+        """Packed ids of a word, given without its first blank, that is not among the latest; short words are kept.
+
+        When half of the memory is full, the latest words take the place of the older half.
+        """
+        ids = self.older_words.get(word) or self.encode_word(SPACE + word.replace(" ", SPACE))
+        if len(word) < KNOWN_LETTERS:
+            if len(self.words) >= KNOWN_WORDS // 2:
+                self.older_words, self.words = self.words, {}
+            self.words[word] = ids
+        return ids
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of a whole text, with the begin and end ids."""
-        known, out = self.words, [np.uint32(self.bos).tobytes()]
-        for word in regex.findall(f"{SPACE}+[^{SPACE}]*", SPACE + text.replace(" ", SPACE)) if text else ():
-            ids = known.get(word)
-            if ids is None:
-                ids = np.array(self.encode_word(word), "<u4").tobytes()
-                if len(word) <= KNOWN_LETTERS:
-                    if len(known) >= KNOWN_WORDS:
-                        known.clear()
-                    known[word] = ids
-            out.append(ids)
-        return np.frombuffer(b"".join([*out, np.uint32(self.eos).tobytes()]), "<u4")
+        text = text.replace(SPACE, " ")
+        if text.startswith(" ") or "  " in text:
+            words = [w[1:] for w in re.findall(" +[^ ]*", " " + text)]
+        else:
+            words = text.split(" ") if text else []
+        known = self.words.get
+        ids = [known(w) or self.encode_new(w) for w in words]
+        return np.frombuffer(b"".join([np.uint32(self.bos).tobytes(), *ids, np.uint32(self.eos).tobytes()]), "<u4")
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text of a sequence of ids; control ids have none, and the blank put before the text goes."""

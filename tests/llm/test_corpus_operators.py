@@ -154,6 +154,30 @@ def test_codec_equals_the_library():
         assert codec.encode(text).tolist() == ids and codec.decode(ids) == library.decode(ids)
 
 
+def test_encoding_tries_few_pieces_for_each_id():
+    class Counted(dict):
+        asked = 0
+
+        def get(self, *key):
+            self.asked += 1
+            return super().get(*key)
+
+    codec = sentencepiece_bpe.PieceCodec(sentencepiece_bpe.read_model())
+    text = "understanding international transportation " * 2 + "abetnabetn" * 20
+    codec.encode(text)
+    codec.words, codec.older_words, codec.pairs = {}, {}, Counted(codec.pairs)
+    assert len(codec.encode(text)) * 1.5 > codec.pairs.asked > 0
+
+
+def test_frequent_words_stay_in_memory(monkeypatch):
+    monkeypatch.setattr(sentencepiece_bpe, "KNOWN_WORDS", 6)
+    codec = sentencepiece_bpe.PieceCodec(sentencepiece_bpe.read_model())
+    encode_word, encoded = codec.encode_word, []
+    monkeypatch.setattr(codec, "encode_word", lambda word: encoded.append(word) or encode_word(word))
+    codec.encode(" ".join(f"the w{i}" for i in range(50)))
+    assert len(encoded) == 51 and len(codec.words) <= 3
+
+
 def test_encoded_documents_keep_their_columns(table, texts):
     rows = sentencepiece_bpe.encode_documents(docs_of(table, texts)).collect()
     assert all(r.decoded == (r.text or "") and len(r.token_ids) == 4 * r.n_tokens and r.asDict().keys() >= {"kept", "row"} for r in rows)
